@@ -58,7 +58,7 @@ def peer_transfers(typed: DataFrame, tainted: DataFrame,
     ``tainted`` is :func:`tainted_tids` of the full ledger; the row filters
     run first so the anti-join shuffles as little as possible.
     """
-    return peer_filter(typed, exclude_to).join(tainted, "tid", "left_anti")
+    return peer_filter(typed, exclude_to).join(tainted, "tid", "left_anti").select(*typed.columns)
 
 
 def merge_split_transactions(peer: DataFrame) -> DataFrame:

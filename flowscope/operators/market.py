@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowscope.functions.parsing import epoch_seconds_to_date
 from flowscope.operators.common import attach_one_row
 from flowscope.operators.matrix import CORES
+from flowscope.operators.spectral import expand_u
 
 
 def daily_price(candles: DataFrame, start: dt.date | str | None = None,
@@ -51,10 +52,26 @@ def demean_price(aligned: DataFrame) -> DataFrame:
 
 
 def price_projection(u: DataFrame, aligned: DataFrame) -> DataFrame:
-    """Per core and component: ``coef = sum_t price(t) * U[t, component]``."""
-    return (u.join(F.broadcast(aligned.select("day_idx", "price")), "day_idx")
-            .groupBy("core", "component")
-            .agg(F.sum(F.col("price") * F.col("weight")).alias("coef")))
+    """Per core and component: ``coef = sum_t price(t) * U[t, component]``.
+
+    ``u`` is the compact U (rows for days with edges plus one shared row for
+    all empty days), so the sum is taken as the explicit days' terms plus
+    the shared value times the price summed over that core's empty days.
+    """
+    price = F.broadcast(aligned.select("day_idx", "price"))
+    explicit = u.where(F.col("day_idx") >= 0)
+    active_sum = (explicit.select("core", "day_idx").distinct().join(price, "day_idx")
+                  .groupBy("core").agg(F.sum("price").alias("_active")))
+    total = aligned.agg(F.sum("price").alias("_total"))
+    empty_sum = attach_one_row(active_sum, total).select(
+        "core", (F.col("_total") - F.col("_active")).alias("_empty"))
+    direct = (explicit.join(price, "day_idx").groupBy("core", "component")
+              .agg(F.sum(F.col("price") * F.col("weight")).alias("_direct")))
+    shared = (u.where(F.col("day_idx") < 0).join(F.broadcast(empty_sum), "core")
+              .select("core", "component", (F.col("weight") * F.col("_empty")).alias("_shared")))
+    return (direct.join(shared, ["core", "component"], "full")
+            .select("core", "component",
+                    (F.coalesce("_direct", F.lit(0.0)) + F.coalesce("_shared", F.lit(0.0))).alias("coef")))
 
 
 def rank_components(coefs: DataFrame, by: str = "abs") -> DataFrame:
@@ -70,7 +87,8 @@ def _fit(u: DataFrame, chosen: DataFrame, aligned: DataFrame, spine: DataFrame,
          cores: tuple[str, ...] = CORES) -> DataFrame:
     """``mean(p) + sum over chosen components of coef * U[t, component]`` per core and day."""
     mean = aligned.agg(F.avg("price").alias("_mean"))
-    terms = (u.join(F.broadcast(chosen.select("core", "component", "coef")), ["core", "component"])
+    dense = expand_u(u, spine, components=chosen, cores=cores)
+    terms = (dense.join(F.broadcast(chosen.select("core", "component", "coef")), ["core", "component"])
              .groupBy("core", "day_idx").agg(F.sum(F.col("coef") * F.col("weight")).alias("_sum")))
     days = spine.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "day_idx", "date")
     fit = days.join(terms, ["core", "day_idx"], "left")

@@ -16,8 +16,8 @@ from flowscope.functions.indexing import dense_index
 from flowscope.operators.common import attach_one_row
 
 CORES = ("LT", "AU")
-# Largest number of days a snapshot decomposition accepts: the T x T Gram
-# matrix of each core is handled inside one task.
+# Largest number of days with edges a snapshot decomposition accepts: the Gram
+# matrix over those days is decomposed inside one task.
 MAX_DAYS = 5000
 
 

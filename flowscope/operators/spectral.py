@@ -4,18 +4,26 @@ X (T days x L columns, per core) is short and wide: T grows with the
 calendar, L with the graph.  Everything proportional to L stays on the
 executors:
 
-1. The Gram matrix G0 = P P^T is a self-join of the sparse cells on the
-   column, aggregated per (day, day) pair; partial aggregation keeps the
-   shuffle at most T^2 rows per task.
-2. Each core's T x T Gram matrix is centred (G = H G0 H, H = I - 11^T/T),
-   since X = H P, and decomposed with ``numpy.linalg.eigh`` inside one
-   ``applyInPandas`` task per core.  T is checked against ``MAX_DAYS``.
+1. The Gram matrix G0 = P P^T over the days that have cells is a self-join
+   of the sparse cells on the column, aggregated per (day, day) pair;
+   partial aggregation keeps the shuffle at most D^2 rows per task.
+2. X = H P (H = I - 11^T/T) lies in the span of the D non-empty days plus
+   one vector for the block of empty days (they are all equal in X).  In
+   that orthonormal basis the (D+1) x (D+1) Gram matrix of X follows from
+   G0 and T alone, so a long calendar with few active days costs nothing.
+   Each core's small matrix is decomposed with ``numpy.linalg.eigh`` inside
+   one ``applyInPandas`` task; D is checked against ``MAX_DAYS``.
 3. Singular values are sqrt(eigenvalues); components below 1e-6 of the
    largest are dropped.  Each left singular vector is signed so that its
    largest-magnitude entry (compared at 9 decimals, earliest day on a tie)
    is positive.
 4. V = P^T U S^-1 by a join of the cells with U; no centring term is needed
    because every kept u is orthogonal to the ones vector.
+
+The decomposition is kept compact: U rows for the non-empty days, plus one
+row per component with ``day_idx = -1`` holding the value shared by every
+empty day.  :func:`expand_u` produces the dense daily series when a job
+needs them.
 """
 
 from __future__ import annotations
@@ -29,6 +37,8 @@ from flowscope.functions.joins import broadcast_if_small
 from flowscope.operators.matrix import CORES, MAX_DAYS, _core_columns
 
 RANK_TOLERANCE = 1e-6
+# day_idx of the compact U row that stands for every empty day.
+EMPTY_DAYS = -1
 
 _EIG_SCHEMA = "core string, component int, sigma double, day_idx int, weight double"
 
@@ -41,11 +51,77 @@ def gram_matrix(cells_idx: DataFrame) -> DataFrame:
             .groupBy("core", "i", "j").agg(F.sum(F.col("vi") * F.col("vj")).alias("g")))
 
 
-def sign_fix(u: np.ndarray) -> np.ndarray:
-    """Flip each column so its largest-magnitude entry is positive.
+def reduced_gram(g0: np.ndarray, num_days: int) -> np.ndarray:
+    """Gram matrix of X = H P in the basis (non-empty days, normalized empty-day block).
 
-    Magnitudes are compared at 9 decimals and the earliest row wins a tie.
+    ``g0`` is P P^T over the D non-empty days of a T-day matrix.  With
+    E = T - D empty days the result is (D+1) x (D+1), or D x D when E = 0.
     """
+    d = g0.shape[0]
+    e = num_days - d
+    s = g0.sum(axis=1)
+    tot = s.sum()
+    t = float(num_days)
+    ones = np.ones(d)
+    a = g0 - np.outer(s / t, ones) - np.outer(ones, s / t) + (tot / t ** 2) * np.outer(ones, ones)
+    if e == 0:
+        return a
+    b = -np.sqrt(e) * (s / t - (tot / t ** 2) * ones)
+    m = np.empty((d + 1, d + 1))
+    m[:d, :d] = a
+    m[:d, d] = b
+    m[d, :d] = b
+    m[d, d] = e * tot / t ** 2
+    return m
+
+
+def _first_missing(days: np.ndarray, num_days: int) -> int:
+    """Smallest day index in [0, num_days) that is not in the sorted ``days``."""
+    expected = np.arange(days.size)
+    gaps = np.flatnonzero(days != expected)
+    return int(expected[gaps[0]]) if gaps.size else int(days.size) if days.size < num_days else -1
+
+
+def decompose_gram(days: np.ndarray, g0: np.ndarray, num_days: int,
+                   tolerance: float = RANK_TOLERANCE) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """SVD of X from P P^T over its non-empty days.
+
+    ``days`` are the sorted day indexes of the rows of ``g0``.  Returns the
+    singular values, U on those days (D x r) and U's common value on the
+    empty days (length r, ``None`` when every day has cells), sign-fixed.
+    """
+    d = days.size
+    e = num_days - d
+    m = reduced_gram(g0, num_days)
+    evals, evecs = np.linalg.eigh((m + m.T) / 2.0)
+    order = np.argsort(evals)[::-1]
+    evals, evecs = evals[order], evecs[:, order]
+    sigma = np.sqrt(np.clip(evals, 0.0, None))
+    if sigma.size == 0 or sigma[0] <= 0.0:
+        return np.zeros(0), np.zeros((d, 0)), (np.zeros(0) if e else None)
+    keep = sigma >= tolerance * sigma[0]
+    sigma, w = sigma[keep], evecs[:, keep]
+    u_days = w[:d, :].copy()
+    u_empty = w[d, :] / np.sqrt(e) if e else None
+    first_empty = _first_missing(days, num_days) if e else -1
+    for c in range(sigma.size):
+        mags = np.round(np.abs(u_days[:, c]), 9)
+        best_mag = mags.max() if d else -1.0
+        best_day = int(days[np.flatnonzero(mags == best_mag)[0]]) if d else num_days
+        value = u_days[np.flatnonzero(days == best_day)[0], c] if d else 0.0
+        if e:
+            m_empty = round(abs(float(u_empty[c])), 9)
+            if m_empty > best_mag or (m_empty == best_mag and first_empty < best_day):
+                value = u_empty[c]
+        if value < 0:
+            u_days[:, c] = -u_days[:, c]
+            if e:
+                u_empty[c] = -u_empty[c]
+    return sigma, u_days, u_empty
+
+
+def sign_fix(u: np.ndarray) -> np.ndarray:
+    """Flip each column so its largest-magnitude entry is positive (9 decimals, earliest row wins)."""
     u = u.copy()
     for c in range(u.shape[1]):
         mags = np.round(np.abs(u[:, c]), 9)
@@ -55,67 +131,86 @@ def sign_fix(u: np.ndarray) -> np.ndarray:
     return u
 
 
-def decompose_gram(g0: np.ndarray, tolerance: float = RANK_TOLERANCE) -> tuple[np.ndarray, np.ndarray]:
-    """Singular values and sign-fixed left singular vectors of X from G0 = P P^T."""
-    t = g0.shape[0]
-    h = np.eye(t) - np.full((t, t), 1.0 / t)
-    g = h @ g0 @ h
-    g = (g + g.T) / 2.0
-    evals, evecs = np.linalg.eigh(g)
-    order = np.argsort(evals)[::-1]
-    evals, evecs = evals[order], evecs[:, order]
-    sigma = np.sqrt(np.clip(evals, 0.0, None))
-    if sigma.size == 0 or sigma[0] <= 0.0:
-        return np.zeros(0), np.zeros((t, 0))
-    keep = sigma >= tolerance * sigma[0]
-    return sigma[keep], sign_fix(evecs[:, keep])
-
-
 def _eig_task(num_days: int, tolerance: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         core = pdf["core"].iloc[0]
-        g0 = np.zeros((num_days, num_days))
-        g0[pdf["i"].to_numpy(), pdf["j"].to_numpy()] = pdf["g"].to_numpy()
-        sigma, u = decompose_gram(g0, tolerance)
+        days = np.unique(np.concatenate([pdf["i"].to_numpy(), pdf["j"].to_numpy()]))
+        pos = {int(dd): k for k, dd in enumerate(days)}
+        g0 = np.zeros((days.size, days.size))
+        g0[[pos[int(x)] for x in pdf["i"]], [pos[int(x)] for x in pdf["j"]]] = pdf["g"].to_numpy()
+        sigma, u_days, u_empty = decompose_gram(days, g0, num_days, tolerance)
         r = sigma.size
-        comp = np.repeat(np.arange(1, r + 1, dtype=np.int32), num_days)
-        days = np.tile(np.arange(num_days, dtype=np.int32), r)
-        return pd.DataFrame({"core": core, "component": comp, "sigma": np.repeat(sigma, num_days),
-                             "day_idx": days, "weight": u.T.reshape(-1)})
+        rows_days = np.append(days, EMPTY_DAYS) if u_empty is not None else days
+        weights = np.vstack([u_days, u_empty[None, :]]) if u_empty is not None else u_days
+        n = rows_days.size
+        return pd.DataFrame({
+            "core": core,
+            "component": np.repeat(np.arange(1, r + 1, dtype=np.int32), n),
+            "sigma": np.repeat(sigma, n),
+            "day_idx": np.tile(rows_days.astype(np.int32), r),
+            "weight": weights.T.reshape(-1),
+        })
     return run
 
 
 def snapshot_decomposition(cells_idx: DataFrame, num_days: int,
-                           tolerance: float = RANK_TOLERANCE) -> DataFrame:
-    """Singular values and left singular vectors of each core's centred matrix X.
-
-    ``cells_idx`` holds ``(core, day_idx, col_idx, value)`` of P.  Returns
-    ``(core, component, sigma, day_idx, weight)``: one row per component and
-    day, ``weight`` being U[day, component].  Stage the result before using
-    it twice, since it runs Python tasks.
+                           tolerance: float = RANK_TOLERANCE, max_active_days: int = MAX_DAYS) -> DataFrame:
+    """Singular values and compact left singular vectors of each core's centred matrix X.
+
+    ``cells_idx`` holds ``(core, day_idx, col_idx, value)`` of P over a
+    ``num_days``-day spine.  Returns ``(core, component, sigma, day_idx,
+    weight)``: U[day, component] for every day with cells, plus a row with
+    ``day_idx = -1`` carrying the value of every empty day.  Stage the
+    result before using it twice, since it runs Python tasks.
     """
-    if num_days > MAX_DAYS:
-        raise ValueError(f"{num_days} days exceed the supported {MAX_DAYS} for one Gram matrix")
+    active = cells_idx.select("core", "day_idx").distinct().groupBy("core").count()
+    most = active.agg(F.max("count")).first()[0] or 0
+    if most > max_active_days:
+        raise ValueError(f"{most} days with edges exceed the supported {max_active_days} for one Gram matrix")
     return (gram_matrix(cells_idx).groupBy("core")
             .applyInPandas(_eig_task(num_days, tolerance), _EIG_SCHEMA))
 
 
 def factors(eig: DataFrame, cells_idx: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split :func:`snapshot_decomposition` rows into U and S, and derive V = P^T U S^-1.
+    """Split :func:`snapshot_decomposition` rows into compact U and S, and derive V = P^T U S^-1.
 
-    Returns ``u (core, day_idx, component, weight)``, ``s (core, component,
-    sigma)`` and ``v (core, col_idx, component, loading)``; V has rows only
-    for columns with cells in that core (the other loadings are 0).
+    Returns ``u (core, day_idx, component, weight)`` in compact form (see
+    :func:`expand_u`), ``s (core, component, sigma)`` and ``v (core, col_idx,
+    component, loading)``; V has rows only for columns with cells in that
+    core (the other loadings are 0).
     """
     u = eig.select("core", "day_idx", "component", "weight")
-    s = eig.where(F.col("day_idx") == 0).select("core", "component", "sigma")
-    us = eig.select("core", "day_idx", "component", (F.col("weight") / F.col("sigma")).alias("_w"))
+    s = eig.groupBy("core", "component").agg(F.first("sigma").alias("sigma"))
+    us = eig.where(F.col("day_idx") >= 0).select(
+        "core", "day_idx", "component", (F.col("weight") / F.col("sigma")).alias("_w"))
     v = (cells_idx.join(broadcast_if_small(us), ["core", "day_idx"])
          .groupBy("core", "col_idx", "component")
          .agg(F.sum(F.col("value") * F.col("_w")).alias("loading")))
     return u, s, v
 
 
+def expand_u(u: DataFrame, spine: DataFrame, components: DataFrame | None = None,
+             partitions: int | None = None, cores: tuple[str, ...] = CORES) -> DataFrame:
+    """Dense U ``(core, day_idx, component, weight)`` for every spine day.
+
+    ``components`` optionally restricts the expansion to ``(core,
+    component)`` pairs.  Empty days take their component's shared value
+    from the broadcast compact rows; the empty-day list is spread over
+    ``partitions`` tasks first, so the dense rows are produced in parallel.
+    Its size is days x components, independent of the number of edges.
+    """
+    if components is not None:
+        u = u.join(F.broadcast(components.select("core", "component")), ["core", "component"])
+    explicit = u.where(F.col("day_idx") >= 0)
+    shared = u.where(F.col("day_idx") == EMPTY_DAYS).select("core", "component", "weight")
+    n = partitions or int(u.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_days = spine.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "day_idx")
+    empty_days = (all_days.join(explicit.select("core", "day_idx").distinct(), ["core", "day_idx"], "left_anti")
+                  .repartition(n, "day_idx"))
+    filled = empty_days.join(F.broadcast(shared), "core").select("core", "day_idx", "component", "weight")
+    return explicit.unionByName(filled)
+
+
 def factor_shapes(s: DataFrame, num_days: int, num_columns: int,
                   cores: tuple[str, ...] = CORES) -> DataFrame:
     """Per core: U is T x r, s has r values, V is L x r."""
@@ -152,9 +247,13 @@ def reconstruction_error_curve(s: DataFrame) -> DataFrame:
 
 def component_weights(u: DataFrame, spine: DataFrame, k: int = 6,
                       cores: tuple[str, ...] = CORES) -> DataFrame:
-    """The first ``k`` left singular vectors as daily series ``u1..uk`` (NULL past the rank)."""
+    """The first ``k`` left singular vectors as daily series ``u1..uk`` (NULL past the rank).
+
+    ``u`` is the compact U of :func:`factors`.
+    """
     days = spine.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "day_idx", "date")
-    wide = (u.where(F.col("component") <= k).groupBy("core", "day_idx")
+    dense = expand_u(u.where(F.col("component") <= k), spine, cores=cores)
+    wide = (dense.groupBy("core", "day_idx")
             .agg(*[F.max(F.when(F.col("component") == i, F.col("weight"))).alias(f"u{i}")
                    for i in range(1, k + 1)]))
     return (days.join(wide, ["core", "day_idx"], "left")
@@ -166,11 +265,12 @@ def low_rank_reconstruction(u: DataFrame, s: DataFrame, v: DataFrame, columns: D
     """Best rank-min(k, r) approximation of each core's X as dense cells.
 
     Each day carries its ``k`` values of sigma * u (a bounded, broadcast
-    side of T rows per core); each column carries a map of its ``k``
+    side of T rows per core, from the compact ``u``); each column carries a map of its ``k``
     loadings.  The broadcast join on core emits exactly one row per output
     cell, spread over the column side's partitions.
     """
-    su = (u.where(F.col("component") <= k).join(F.broadcast(s), ["core", "component"])
+    dense = expand_u(u.where(F.col("component") <= k), spine, cores=cores)
+    su = (dense.join(F.broadcast(s), ["core", "component"])
           .groupBy("core", "day_idx")
           .agg(F.collect_list(F.struct("component", (F.col("sigma") * F.col("weight")).alias("w")))
                .alias("_su")))

@@ -160,6 +160,7 @@ class LedgerRun:
 
     @cached_property
     def factors(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Compact U, singular values and V (see :func:`spectral.factors`)."""
         u, s, v = spectral.factors(self.decomposition, self.cells_idx)
         return u, s, self.workspace.stage(v, "v_by_index")
 
@@ -177,7 +178,7 @@ class LedgerRun:
 
     def write_factors(self) -> None:
         """Write U by date, V by node pair and the singular values as tables."""
-        u_by_date = self.u.join(F.broadcast(self.spine), "day_idx").select(
+        u_by_date = spectral.expand_u(self.u, self.spine).join(F.broadcast(self.spine), "day_idx").select(
             "core", "date", "component", "weight")
         v_by_pair = self.v.join(self.columns, "col_idx").select(
             "core", "from_id", "to_id", "component", "loading")
