@@ -97,15 +97,15 @@ def _fit(u: DataFrame, chosen: DataFrame, aligned: DataFrame, spine: DataFrame,
 
 
 def price_fit_svd_order(u: DataFrame, coefs: DataFrame, aligned: DataFrame, spine: DataFrame,
-                        k: int = 4) -> DataFrame:
+                        k: int = 4, cores: tuple[str, ...] = CORES) -> DataFrame:
     """Price estimate from the first ``k`` components in singular-value order."""
-    return _fit(u, coefs.where(F.col("component") <= k), aligned, spine)
+    return _fit(u, coefs.where(F.col("component") <= k), aligned, spine, cores)
 
 
 def price_fit_ranked(u: DataFrame, ranked: DataFrame, aligned: DataFrame, spine: DataFrame,
-                     k: int = 4) -> DataFrame:
+                     k: int = 4, cores: tuple[str, ...] = CORES) -> DataFrame:
     """Price estimate from the ``k`` components that project most strongly onto price."""
-    return _fit(u, ranked.where(F.col("rank") <= k), aligned, spine)
+    return _fit(u, ranked.where(F.col("rank") <= k), aligned, spine, cores)
 
 
 def price_fit_report(svd_fit: DataFrame, ranked_fit: DataFrame, aligned: DataFrame,

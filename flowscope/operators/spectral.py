@@ -28,8 +28,11 @@ needs them.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,6 +170,8 @@ def snapshot_decomposition(cells_idx: DataFrame, num_days: int,
     most = active.agg(F.max("count")).first()[0] or 0
     if most > max_active_days:
         raise ValueError(f"{most} days with edges exceed the supported {max_active_days} for one Gram matrix")
+    # Ship this module's task code with the task, so Python workers need only NumPy and pandas.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return (gram_matrix(cells_idx).groupBy("core")
             .applyInPandas(_eig_task(num_days, tolerance), _EIG_SCHEMA))
 

@@ -30,8 +30,9 @@ class LedgerRun:
     def __init__(self, spark: SparkSession, folder: str, workspace: Workspace | None = None,
                  min_tx: int = 100, min_days: int = 250, k_active: int = 1000,
                  price_start: dt.date | str | None = None, price_end: dt.date | str | None = None,
-                 price_fill: float = 1.0):
+                 price_fill: float = 1.0, write_typed: bool = False):
         self.spark = spark
+        self.write_typed = write_typed
         self.raw = TableSet(spark, folder)
         self._workspace = workspace
         self.min_tx, self.min_days, self.k_active = min_tx, min_days, k_active
@@ -65,8 +66,10 @@ class LedgerRun:
 
     @cached_property
     def typed(self) -> DataFrame:
-        return self.workspace.stage(labels.typed_transfers(self.transfers, self.account_types),
-                                    "typed_transfers")
+        """Transfers with both account types; written only when asked for (it is a full
+        copy of the ledger, read once by the peer filter)."""
+        typed = labels.typed_transfers(self.transfers, self.account_types)
+        return self.workspace.stage(typed, "typed_transfers") if self.write_typed else typed
 
     # -- peer graph and cores ------------------------------------------------
     @cached_property
@@ -313,7 +316,8 @@ def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    return LedgerRun(spark, folder).typed
+    """Every transfer with both account types and its date; the table is written."""
+    return LedgerRun(spark, folder, write_typed=True).typed
 
 
 def contract_free_tids(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,7 +334,7 @@ def ambiguous_tids(spark: SparkSession, folder: str) -> DataFrame:
 
 def peer_edges(spark: SparkSession, folder: str) -> DataFrame:
     """One edge per contract-free transaction; typed transfers and edges are written."""
-    return LedgerRun(spark, folder).edges
+    return LedgerRun(spark, folder, write_typed=True).edges
 
 
 def subgraph_retention(spark: SparkSession, folder: str) -> DataFrame:
