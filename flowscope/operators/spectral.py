@@ -177,21 +177,52 @@ def snapshot_decomposition(cells_idx: DataFrame, num_days: int,
 
 
 def factors(eig: DataFrame, cells_idx: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split :func:`snapshot_decomposition` rows into compact U and S, and derive V = P^T U S^-1.
+    """Split :func:`snapshot_decomposition` rows into compact U and S, and derive V.
 
     Returns ``u (core, day_idx, component, weight)`` in compact form (see
     :func:`expand_u`), ``s (core, component, sigma)`` and ``v (core, col_idx,
-    component, loading)``; V has rows only for columns with cells in that
-    core (the other loadings are 0).
+    component, loading)`` from :func:`right_vectors`.
     """
-    u = eig.select("core", "day_idx", "component", "weight")
-    s = eig.groupBy("core", "component").agg(F.first("sigma").alias("sigma"))
-    us = eig.where(F.col("day_idx") >= 0).select(
-        "core", "day_idx", "component", (F.col("weight") / F.col("sigma")).alias("_w"))
-    v = (cells_idx.join(broadcast_if_small(us), ["core", "day_idx"])
-         .groupBy("core", "col_idx", "component")
-         .agg(F.sum(F.col("value") * F.col("_w")).alias("loading")))
-    return u, s, v
+    return compact_u(eig), singular_values(eig), right_vectors(eig, cells_idx)
+
+
+def compact_u(eig: DataFrame) -> DataFrame:
+    """U rows for days with edges plus one shared row per component for all empty days."""
+    return eig.select("core", "day_idx", "component", "weight")
+
+
+def singular_values(eig: DataFrame) -> DataFrame:
+    return eig.groupBy("core", "component").agg(F.first("sigma").alias("sigma"))
+
+
+# Largest number of per-day weight rows (days with edges, both cores) that
+# are broadcast into the V computation; each row holds r <= D doubles.
+MAX_BROADCAST_DAYS = 4000
+
+
+def right_vectors(eig: DataFrame, cells_idx: DataFrame) -> DataFrame:
+    """V = P^T U S^-1 as ``(core, col_idx, component, loading)``.
+
+    Each day's row of U S^-1 is one array (r values); every cell scales its
+    day's array, and each column sums the arrays of its at most D cells.
+    So the shuffle carries one row per cell rather than one per cell and
+    component.  V has rows only for columns with cells in that core (the
+    other loadings are 0); no centring term is needed because every kept u
+    is orthogonal to the ones vector.
+    """
+    per_day = (eig.where(F.col("day_idx") >= 0)
+               .groupBy("core", "day_idx")
+               .agg(F.array_sort(F.collect_list(F.struct(
+                   "component", (F.col("weight") / F.col("sigma")).alias("w")))).alias("_ws"))
+               .select("core", "day_idx", F.transform("_ws", lambda e: e["w"]).alias("_w")))
+    scaled = (cells_idx.join(broadcast_if_small(per_day, MAX_BROADCAST_DAYS), ["core", "day_idx"])
+              .select("core", "col_idx", F.transform("_w", lambda w: w * F.col("value")).alias("_c")))
+    summed = (scaled.groupBy("core", "col_idx").agg(F.collect_list("_c").alias("_cs"))
+              .select("core", "col_idx", F.aggregate(
+                  F.slice("_cs", 2, F.greatest(F.size("_cs") - 1, F.lit(1))), F.col("_cs")[0],
+                  lambda acc, a: F.zip_with(acc, a, lambda x, y: x + y)).alias("_v")))
+    return (summed.select("core", "col_idx", F.posexplode("_v").alias("_pos", "loading"))
+            .select("core", "col_idx", (F.col("_pos") + 1).cast("int").alias("component"), "loading"))
 
 
 def expand_u(u: DataFrame, spine: DataFrame, components: DataFrame | None = None,

@@ -161,23 +161,19 @@ class LedgerRun:
         eig = spectral.snapshot_decomposition(self.cells_idx, self.num_days)
         return self.workspace.stage(eig, "decomposition")
 
-    @cached_property
-    def factors(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Compact U, singular values and V (see :func:`spectral.factors`)."""
-        u, s, v = spectral.factors(self.decomposition, self.cells_idx)
-        return u, s, self.workspace.stage(v, "v_by_index")
-
     @property
     def u(self) -> DataFrame:
-        return self.factors[0]
+        """Compact U (see :func:`spectral.expand_u`)."""
+        return spectral.compact_u(self.decomposition)
 
     @property
     def s(self) -> DataFrame:
-        return self.factors[1]
+        return spectral.singular_values(self.decomposition)
 
-    @property
+    @cached_property
     def v(self) -> DataFrame:
-        return self.factors[2]
+        """V by column index, written once (it has L x r rows)."""
+        return self.workspace.stage(spectral.right_vectors(self.decomposition, self.cells_idx), "v_by_index")
 
     def write_factors(self) -> None:
         """Write U by date, V by node pair and the singular values as tables."""
