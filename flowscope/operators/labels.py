@@ -155,16 +155,23 @@ def label_coverage(types: DataFrame, transfers: DataFrame) -> DataFrame:
         F.when(n > 0, F.lit(100.0) * F.col("_matched") / n).alias("matched_pct"))
 
 
-def typed_transfers(transfers: DataFrame, types: DataFrame, types_bounded: bool = False) -> DataFrame:
+def typed_transfers(transfers: DataFrame, types: DataFrame, types_bounded: bool = False,
+                    sender_types: bool = True) -> DataFrame:
     """Every transfer with the account types of both ends and its calendar date.
 
     ``types`` is broadcast when its checked size allows (``types_bounded``
     means the caller already knows it is small); otherwise both lookups are
     shuffle joins and adaptive execution splits the hot receiver partitions.
+    With ``sender_types=False`` only the receiver is looked up and
+    ``from_type`` is NULL, which saves a join where the sender type is unused.
     """
     lookup = F.broadcast(types) if types_bounded else broadcast_if_small(types)
-    senders = lookup.select(F.col("address").alias("from_account"), F.col("user_type").alias("from_type"))
     receivers = lookup.select(F.col("address").alias("to_account"), F.col("user_type").alias("to_type"))
-    return (transfers.join(senders, "from_account", "left").join(receivers, "to_account", "left")
+    if sender_types:
+        senders = lookup.select(F.col("address").alias("from_account"), F.col("user_type").alias("from_type"))
+        typed = transfers.join(senders, "from_account", "left")
+    else:
+        typed = transfers.withColumn("from_type", F.lit(None).cast("string"))
+    return (typed.join(receivers, "to_account", "left")
             .select(F.to_date("ts").alias("date"), "block_num", "tid", "transfer_type", "from_type",
                     "from_account", "to_account", "to_type", "value"))

@@ -78,7 +78,17 @@ class LedgerRun:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return self.workspace.stage(graph.merge_split_transactions(self.peer), "edges")
+        """One edge per peer transaction, written once.
+
+        Unless the typed table is written anyway, the edges are built from
+        receiver types only: the peer filter never looks at the sender type.
+        """
+        if self.write_typed:
+            peer = self.peer
+        else:
+            receivers_typed = labels.typed_transfers(self.transfers, self.account_types, sender_types=False)
+            peer = graph.peer_transfers(receivers_typed, graph.tainted_tids(self.transfers))
+        return self.workspace.stage(graph.merge_split_transactions(peer), "edges")
 
     @cached_property
     def stats(self) -> DataFrame:
