@@ -29,8 +29,11 @@ def _col(c) -> Column:
 
 
 def epoch_ntz() -> Column:
-    """The 1970-01-01 00:00:00 wall-clock timestamp, the fallback for bad times."""
-    return F.lit(EPOCH).cast("timestamp_ntz")
+    """The 1970-01-01 00:00:00 wall-clock timestamp, the fallback for bad times.
+
+    Built from text so that neither the Python nor the session time zone applies.
+    """
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def whole_int(c) -> Column:

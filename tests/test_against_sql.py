@@ -1,10 +1,13 @@
-"""Compare jobs with their reference SQL (run in DuckDB) on the sf0.01 tables.
+"""Compare jobs with their reference SQL (run in DuckDB) on the sf0.01 tables, and on the
+small table set with nulls, repeated rows and repeated keys when it is present.
 
 Report jobs run through their public ``(spark, folder)`` functions.  The
 ledger chain is compared step by step from one shared run, so the expensive
 prefix (cleaning, labels, edges, cores) is computed once.
 """
 
+import os
+
 import pytest
 
 from compare import compare, data_dir, duck_frame, spark_frame
@@ -14,23 +17,24 @@ from flowscope.plans import ledger as ledger_jobs
 from flowscope.plans import ledger_sql
 from flowscope.plans.ledger import LedgerRun
 
-SCALE = "sf0.01"
+SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
 
 REPORT_JOBS = [(mod, sql, name.lower())
                for mod, sql in ((repositories, repositories_sql), (trips, trips_sql), (crashes, crashes_sql))
                for name in dir(sql) if name.isupper() and not name.startswith("_")]
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("mod,sql,name", REPORT_JOBS, ids=[n for _, _, n in REPORT_JOBS])
-def test_report_job(spark, mod, sql, name):
-    folder = data_dir(SCALE)
+def test_report_job(spark, mod, sql, name, scale):
+    folder = data_dir(scale)
     got = spark_frame(getattr(mod, name)(spark, folder))
     assert compare(got, duck_frame(folder, getattr(sql, name.upper()))) == []
 
 
-@pytest.fixture(scope="module")
-def run(spark):
-    return LedgerRun(spark, data_dir(SCALE))
+@pytest.fixture(scope="module", params=SCALES)
+def run(spark, request):
+    return LedgerRun(spark, data_dir(request.param))
 
 
 LEDGER_STEPS = {
@@ -82,11 +86,11 @@ LEDGER_STEPS = {
 @pytest.mark.parametrize("name", sorted(LEDGER_STEPS))
 def test_ledger_step(run, name):
     got = spark_frame(LEDGER_STEPS[name](run))
-    assert compare(got, duck_frame(data_dir(SCALE), getattr(ledger_sql, name.upper()))) == []
+    assert compare(got, duck_frame(run.raw.folder, getattr(ledger_sql, name.upper()))) == []
 
 
 def test_account_history_job(spark):
-    folder = data_dir(SCALE)
+    folder = data_dir("sf0.01")
     got = spark_frame(ledger_jobs.account_history(spark, folder))
     assert compare(got, duck_frame(folder, ledger_sql.ACCOUNT_HISTORY)) == []
 
