@@ -130,3 +130,41 @@ def price_fit_report(svd_fit: DataFrame, ranked_fit: DataFrame, aligned: DataFra
     if before is not None:
         report = report.where(F.col("date") < F.lit(before).cast("date"))
     return report.orderBy("date")
+
+
+def price_fit_as_written(u: DataFrame, coefs: DataFrame, aligned: DataFrame, spine: DataFrame,
+                         k: int = 4, order: str = "svd", reference_core: str = "LT",
+                         cores: tuple[str, ...] = CORES) -> DataFrame:
+    """The notebook's literal fit formula, kept for side-by-side comparison.
+
+    Components are ordered by signed coefficient (``o``), every core uses
+    the coefficients of ``reference_core`` (``c``), and the demeaned target
+    itself is the starting point, so a close fit is no evidence of
+    prediction:
+
+    * ``order="svd"``:    ``p(t) - mean(p) + sum_i c[i]   * U[t, o_i]``
+    * ``order="ranked"``: ``p(t) - mean(p) + sum_i c[o_i] * U[t, i]``
+
+    for i = 1..k.  Unlike :func:`price_fit_svd_order` the result depends on
+    the component signs.
+    """
+    if order not in ("svd", "ranked"):
+        raise ValueError("order must be 'svd' or 'ranked'")
+    signed = rank_components(coefs, by="signed").where(F.col("rank") <= k)
+    ref = coefs.where(F.col("core") == reference_core).select(F.col("component").alias("_ref_component"),
+                                                              F.col("coef").alias("_ref_coef"))
+    if order == "svd":
+        chosen = signed.join(F.broadcast(ref), F.col("rank") == F.col("_ref_component")).select(
+            "core", "component", F.col("_ref_coef").alias("coef"))
+    else:
+        chosen = signed.join(F.broadcast(ref), F.col("component") == F.col("_ref_component")).select(
+            "core", F.col("rank").alias("component"), F.col("_ref_coef").alias("coef"))
+    dense = expand_u(u, spine, components=chosen, cores=cores)
+    terms = (dense.join(F.broadcast(chosen), ["core", "component"])
+             .groupBy("core", "day_idx").agg(F.sum(F.col("coef") * F.col("weight")).alias("_sum")))
+    mean = aligned.agg(F.avg("price").alias("_mean"))
+    days = spine.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "day_idx", "date")
+    fit = (days.join(terms, ["core", "day_idx"], "left")
+           .join(F.broadcast(aligned.select("day_idx", "price")), "day_idx"))
+    return (attach_one_row(fit, mean)
+            .select("core", "date", (F.col("price") - F.col("_mean") + F.coalesce("_sum", F.lit(0.0))).alias("fit")))

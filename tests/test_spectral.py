@@ -54,7 +54,7 @@ def test_worked_matrix_example(spark):
     assert x[("AU", 1, 0)] == pytest.approx(0.25) and x[("AU", 1, 1)] == pytest.approx(-0.25)
     assert x[("AU", 2, 0)] == pytest.approx(0.0) and x[("AU", 3, 0)] == pytest.approx(-0.25)
 
-    eig = spectral.snapshot_decomposition(cells_idx, 3)
+    eig = spectral.snapshot_decomposition(cells_idx, 3).cache()
     u, s, v = spectral.factors(eig, cells_idx)
     assert [(r.component, round(r.sigma, 9)) for r in s.collect()] == [(1, 0.5)]
     weights = {r.day_idx: r.weight for r in u.collect()}
@@ -71,6 +71,8 @@ def test_worked_matrix_example(spark):
     assert [round(r.coef, 6) for r in coefs.collect()] == [-1.414214]
     fit = market.price_fit_svd_order(u, coefs, aligned, spine, k=4, cores=("AU",))
     assert sorted((r.date.day, round(r.fit, 9)) for r in fit.collect()) == [(1, 1.0), (2, 2.0), (3, 3.0)]
+    literal = market.price_fit_as_written(u, coefs, aligned, spine, k=1, reference_core="AU", cores=("AU",))
+    assert sorted((r.date.day, round(r.fit, 9)) for r in literal.collect()) == [(1, -2.0), (2, 0.0), (3, 2.0)]
 
 
 def test_empty_days_in_spark_decomposition(spark):
