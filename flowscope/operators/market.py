@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowscope.functions.parsing import epoch_seconds_to_date
 from flowscope.operators.common import attach_one_row
 from flowscope.operators.matrix import CORES
-from flowscope.operators.spectral import expand_u
+from flowscope.operators.spectral import spread_to_days
 
 
 def daily_price(candles: DataFrame, start: dt.date | str | None = None,
@@ -85,13 +85,16 @@ def rank_components(coefs: DataFrame, by: str = "abs") -> DataFrame:
 
 def _fit(u: DataFrame, chosen: DataFrame, aligned: DataFrame, spine: DataFrame,
          cores: tuple[str, ...] = CORES) -> DataFrame:
-    """``mean(p) + sum over chosen components of coef * U[t, component]`` per core and day."""
+    """``mean(p) + sum over chosen components of coef * U[t, component]`` per core and day.
+
+    The sum is linear in U, so it is taken on the compact U (one row per
+    active day plus one shared row for all empty days) and then spread to
+    every day of the spine.
+    """
     mean = aligned.agg(F.avg("price").alias("_mean"))
-    dense = expand_u(u, spine, components=chosen, cores=cores)
-    terms = (dense.join(F.broadcast(chosen.select("core", "component", "coef")), ["core", "component"])
+    terms = (u.join(F.broadcast(chosen.select("core", "component", "coef")), ["core", "component"])
              .groupBy("core", "day_idx").agg(F.sum(F.col("coef") * F.col("weight")).alias("_sum")))
-    days = spine.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "day_idx", "date")
-    fit = days.join(terms, ["core", "day_idx"], "left")
+    fit = spread_to_days(terms, spine, ["_sum"], cores)
     return (attach_one_row(fit, mean)
             .select("core", "date", (F.col("_mean") + F.coalesce("_sum", F.lit(0.0))).alias("fit")))
 
@@ -159,12 +162,10 @@ def price_fit_as_written(u: DataFrame, coefs: DataFrame, aligned: DataFrame, spi
     else:
         chosen = signed.join(F.broadcast(ref), F.col("component") == F.col("_ref_component")).select(
             "core", F.col("rank").alias("component"), F.col("_ref_coef").alias("coef"))
-    dense = expand_u(u, spine, components=chosen, cores=cores)
-    terms = (dense.join(F.broadcast(chosen), ["core", "component"])
+    terms = (u.join(F.broadcast(chosen), ["core", "component"])
              .groupBy("core", "day_idx").agg(F.sum(F.col("coef") * F.col("weight")).alias("_sum")))
     mean = aligned.agg(F.avg("price").alias("_mean"))
-    days = spine.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "day_idx", "date")
-    fit = (days.join(terms, ["core", "day_idx"], "left")
+    fit = (spread_to_days(terms, spine, ["_sum"], cores)
            .join(F.broadcast(aligned.select("day_idx", "price")), "day_idx"))
     return (attach_one_row(fit, mean)
             .select("core", "date", (F.col("price") - F.col("_mean") + F.coalesce("_sum", F.lit(0.0))).alias("fit")))

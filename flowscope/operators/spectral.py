@@ -247,6 +247,26 @@ def expand_u(u: DataFrame, spine: DataFrame, components: DataFrame | None = None
     return explicit.unionByName(filled)
 
 
+def spread_to_days(per_day: DataFrame, spine: DataFrame, value_cols: list[str],
+                   cores: tuple[str, ...] = CORES) -> DataFrame:
+    """Give every spine day of every core the values computed per compact U row.
+
+    ``per_day`` holds ``(core, day_idx, *value_cols)`` aggregated over the
+    compact U: days with edges have their own row, ``day_idx = -1`` holds
+    the value shared by all empty days.  Active days take their own row and
+    empty days the shared one, via one join with a table of at most two rows
+    per core and day.  Returns ``(core, day_idx, date, *value_cols)``.
+    """
+    days = spine.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "day_idx", "date")
+    explicit = per_day.where(F.col("day_idx") >= 0)
+    shared = per_day.where(F.col("day_idx") == EMPTY_DAYS).select(
+        "core", *[F.col(c).alias(f"_shared_{c}") for c in value_cols])
+    marked = explicit.withColumn("_active", F.lit(True))
+    joined = days.join(marked, ["core", "day_idx"], "left").join(F.broadcast(shared), "core", "left")
+    return joined.select("core", "day_idx", "date", *[
+        F.when(F.col("_active"), F.col(c)).otherwise(F.col(f"_shared_{c}")).alias(c) for c in value_cols])
+
+
 def factor_shapes(s: DataFrame, num_days: int, num_columns: int,
                   cores: tuple[str, ...] = CORES) -> DataFrame:
     """Per core: U is T x r, s has r values, V is L x r."""
@@ -267,17 +287,22 @@ def singular_spectrum(s: DataFrame) -> DataFrame:
             .orderBy("component"))
 
 
-def reconstruction_error_curve(s: DataFrame) -> DataFrame:
+def reconstruction_error_curve(s: DataFrame, cores: tuple[str, ...] = CORES) -> DataFrame:
     """Frobenius error of the best rank-k approximation, k = 0..r, per core.
 
     The error is the square root of the tail sum of sigma^2, computed with a
-    window per core over at most T components.
+    window per core over at most D components.  A core without components
+    (r = 0) has the single row k = 0 with error 0.
     """
     tail = Window.partitionBy("core").orderBy("component").rowsBetween(Window.currentRow,
                                                                         Window.unboundedFollowing)
     rows = s.select("core", (F.col("component") - 1).alias("k"),
                     F.sqrt(F.sum(F.col("sigma") * F.col("sigma")).over(tail)).alias("error"))
-    last = s.groupBy("core").agg(F.max("component").alias("k")).select("core", "k", F.lit(0.0).alias("error"))
+    ranks = s.groupBy("core").agg(F.max("component").alias("k"))
+    every = s.agg(F.count(F.lit(1)).alias("_n")).select(
+        F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"))
+    last = (every.join(ranks, "core", "left")
+            .select("core", F.coalesce("k", F.lit(0)).alias("k"), F.lit(0.0).alias("error")))
     return rows.unionByName(last).select("core", F.col("k").cast("int").alias("k"), "error")
 
 
@@ -285,15 +310,14 @@ def component_weights(u: DataFrame, spine: DataFrame, k: int = 6,
                       cores: tuple[str, ...] = CORES) -> DataFrame:
     """The first ``k`` left singular vectors as daily series ``u1..uk`` (NULL past the rank).
 
-    ``u`` is the compact U of :func:`factors`.
+    ``u`` is the compact U of :func:`factors`; the pivot runs on it and the
+    result is spread to every day of the spine.
     """
-    days = spine.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "day_idx", "date")
-    dense = expand_u(u.where(F.col("component") <= k), spine, cores=cores)
-    wide = (dense.groupBy("core", "day_idx")
+    names = [f"u{i}" for i in range(1, k + 1)]
+    wide = (u.where(F.col("component") <= k).groupBy("core", "day_idx")
             .agg(*[F.max(F.when(F.col("component") == i, F.col("weight"))).alias(f"u{i}")
                    for i in range(1, k + 1)]))
-    return (days.join(wide, ["core", "day_idx"], "left")
-            .select("core", "date", *[f"u{i}" for i in range(1, k + 1)]))
+    return spread_to_days(wide, spine, names, cores).select("core", "date", *names)
 
 
 def low_rank_reconstruction(u: DataFrame, s: DataFrame, v: DataFrame, columns: DataFrame,
@@ -305,12 +329,12 @@ def low_rank_reconstruction(u: DataFrame, s: DataFrame, v: DataFrame, columns: D
     loadings.  The broadcast join on core emits exactly one row per output
     cell, spread over the column side's partitions.
     """
-    dense = expand_u(u.where(F.col("component") <= k), spine, cores=cores)
-    su = (dense.join(F.broadcast(s), ["core", "component"])
+    su = (u.where(F.col("component") <= k).join(F.broadcast(s), ["core", "component"])
           .groupBy("core", "day_idx")
           .agg(F.collect_list(F.struct("component", (F.col("sigma") * F.col("weight")).alias("w")))
                .alias("_su")))
-    days = su.join(F.broadcast(spine), "day_idx").select("core", "date", "_su")
+    empty = F.array().cast("array<struct<component:int,w:double>>")
+    days = spread_to_days(su, spine, ["_su"], cores).select("core", "date", F.coalesce("_su", empty).alias("_su"))
     vk = (v.where(F.col("component") <= k).groupBy("core", "col_idx")
           .agg(F.map_from_entries(F.collect_list(F.struct("component", "loading"))).alias("_v")))
     cols = _core_columns(columns, cores).join(vk, ["core", "col_idx"], "left")

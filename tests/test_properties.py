@@ -32,7 +32,7 @@ def test_columns_of_x_sum_to_zero_and_error_curve_matches_residual(run):
                  .groupBy("core").agg(F.sqrt(F.sum(F.pow(F.col("value") - F.col("a"), 2))).alias("e"))
                  .collect())
         for r in resid:
-            rank = max(kk for (c, kk) in curve if c == r.core)
+            rank = max([kk for (c, kk) in curve if c == r.core], default=0)
             assert math.isclose(r.e, curve[(r.core, min(k, rank))], rel_tol=1e-6, abs_tol=1e-9)
     x.unpersist()
 

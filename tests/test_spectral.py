@@ -59,7 +59,7 @@ def test_worked_matrix_example(spark):
     assert [(r.component, round(r.sigma, 9)) for r in s.collect()] == [(1, 0.5)]
     weights = {r.day_idx: r.weight for r in u.collect()}
     assert weights[0] == pytest.approx(0.707107, abs=1e-6) and weights[2] == pytest.approx(-0.707107, abs=1e-6)
-    errors = sorted((r.k, r.error) for r in spectral.reconstruction_error_curve(s).collect())
+    errors = sorted((r.k, r.error) for r in spectral.reconstruction_error_curve(s, cores=("AU",)).collect())
     assert errors[0] == (0, pytest.approx(0.5)) and errors[1] == (1, 0.0)
     recon = {(r.date.day, r.col_idx): r.value for r in spectral.low_rank_reconstruction(
         u, s, v, columns, spine, k=1, cores=("AU",)).collect()}
