@@ -35,7 +35,7 @@ def daily_price(candles: DataFrame, start: dt.date | str | None = None,
 def weights_vs_price(weights: DataFrame, price: DataFrame, scale: float = 100.0) -> DataFrame:
     """Component weight series beside ``average / scale`` on days that have a price."""
     p = price.select("date", (F.col("average") / F.lit(float(scale))).alias("price"))
-    return weights.join(F.broadcast(p), "date")
+    return weights.join(F.broadcast(p), "date").select(*weights.columns, "price")
 
 
 def align_price(spine: DataFrame, price: DataFrame, fill: float = 1.0) -> DataFrame:
