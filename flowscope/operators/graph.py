@@ -158,3 +158,12 @@ def daily_edges(encoded: DataFrame) -> DataFrame:
     """Transactions per core, date and directed pair of node ids."""
     return (encoded.groupBy("core", "date", "from_id", "to_id")
             .agg(F.count(F.lit(1)).alias("num_transactions")))
+
+
+def daily_peer_activity(edges: DataFrame) -> DataFrame:
+    """Per day of the peer graph: transactions, distinct senders and receivers, value moved."""
+    return (edges.groupBy("date")
+            .agg(F.count(F.lit(1)).alias("num_transactions"),
+                 F.count_distinct("from_account").alias("num_senders"),
+                 F.count_distinct("to_account").alias("num_receivers"),
+                 F.sum("value").alias("value_moved")))

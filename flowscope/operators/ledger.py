@@ -11,7 +11,7 @@ Amounts are hex wei in the export and ether (wei / 10^18) after cleaning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.parsing import hex_to_amount, hex_to_wei, ts_zone_suffix
@@ -144,3 +144,17 @@ def account_history(transfers: DataFrame, address: str) -> DataFrame:
     a = F.lit(address)
     return (transfers.where((F.col("from_account") == a) | (F.col("to_account") == a))
             .orderBy("block_num"))
+
+
+def daily_supply(transfers: DataFrame) -> DataFrame:
+    """Currency issued per calendar day (genesis, mining and uncle rows) and the running total.
+
+    The running total is a window over the daily rows, at most one per
+    calendar day, so the single ordered partition it needs stays small.
+    """
+    per_day = (transfers.where(F.col("transfer_type").isin(*ISSUING_TYPES))
+               .groupBy(F.to_date("ts").alias("date"))
+               .agg(F.count(F.lit(1)).alias("num_rewards"), F.sum("value").alias("issued")))
+    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select("date", "num_rewards", "issued",
+                          F.sum("issued").over(running).alias("cumulative_supply"))

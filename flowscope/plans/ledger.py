@@ -264,6 +264,16 @@ def nested_creation_targets(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.nested_creation_targets(LedgerRun(spark, folder).transfers_lazy)
 
 
+def daily_supply(spark: SparkSession, folder: str) -> DataFrame:
+    """Currency issued per day by genesis, mining and uncle rewards, with the running supply."""
+    return ledger.daily_supply(LedgerRun(spark, folder).transfers_lazy)
+
+
+def daily_peer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of the peer graph: transactions, distinct senders and receivers, value moved."""
+    return graph.daily_peer_activity(LedgerRun(spark, folder).edges)
+
+
 def busiest_account(transfers: DataFrame) -> DataFrame:
     """The address at either end of the most transfer rows (ties: smaller address)."""
     ends = transfers.select(F.explode(F.array("from_account", "to_account")).alias("address"))
@@ -480,6 +490,15 @@ def price_fit_ranked(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     return market.price_fit_ranked(run.u, run.ranked, run.aligned, run.spine, k)
 
 
+def price_fit_as_written(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """The notebook's literal price-fit formula for both component orders, for comparison
+    with the projection fits: ``(core, date, order, fit)``."""
+    run = LedgerRun(spark, folder)
+    fits = [market.price_fit_as_written(run.u, run.coefs, run.aligned, run.spine, k, order)
+            .select("core", "date", F.lit(order).alias("order"), "fit") for order in ("svd", "ranked")]
+    return fits[0].unionByName(fits[1])
+
+
 def price_fit_report(spark: SparkSession, folder: str, before: dt.date | str | None = None,
                      k: int = 4) -> DataFrame:
     """Daily price, demeaned price and four component fits; the report table is written."""

@@ -280,3 +280,15 @@ FROM spine s LEFT JOIN price p ON s.date = p.date"""
 DEMEAN_PRICE = "WITH " + _MATRIX + "," + _PRICE + """,
 aligned AS (SELECT s.date, coalesce(p.average, 1.0) AS price FROM spine s LEFT JOIN price p ON s.date = p.date)
 SELECT date, price, price - (SELECT avg(price) FROM aligned) AS demeaned FROM aligned"""
+
+DAILY_SUPPLY = "WITH " + _TRANSFERS + """,
+per_day AS (
+  SELECT CAST(ts AS DATE) AS date, count(*) AS num_rewards, sum(value) AS issued FROM transfers
+  WHERE transfer_type IN ('GENESIS', 'MINED', 'UNCLE') GROUP BY 1)
+SELECT date, num_rewards, issued, sum(issued) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING) AS cumulative_supply
+FROM per_day"""
+
+DAILY_PEER_ACTIVITY = "WITH " + _EDGES + """
+SELECT date, count(*) AS num_transactions, count(DISTINCT from_account) AS num_senders,
+       count(DISTINCT to_account) AS num_receivers, sum(value) AS value_moved
+FROM edges GROUP BY date"""

@@ -80,6 +80,8 @@ LEDGER_STEPS = {
     "daily_price": lambda r: r.price,
     "align_price": lambda r: r.aligned,
     "demean_price": lambda r: ledger_jobs.market.demean_price(r.aligned),
+    "daily_supply": lambda r: ledger.daily_supply(r.transfers),
+    "daily_peer_activity": lambda r: graph.daily_peer_activity(r.edges),
 }
 
 
