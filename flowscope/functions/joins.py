@@ -21,3 +21,37 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     if side.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(side)
     return side
+
+
+def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, how: str = "left",
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot_share: float = 0.01,
+                sample_fraction: float = 0.001, seed: int = 17) -> DataFrame:
+    """Join ``fact`` to a lookup table with unique ``lookup_key`` values, robust to hot keys.
+
+    A lookup of checked small size is broadcast.  Otherwise the keys that
+    hold at least ``hot_share`` of a sample of the fact rows (so at most
+    ``1 / hot_share`` keys) are split off: their fact rows meet a broadcast
+    of just their lookup rows, and only the remaining rows are shuffled.  A
+    key carrying a third of all rows therefore never lands in one task.
+    ``how`` is ``left``, ``inner`` or ``left_semi``; the lookup columns other
+    than its key are appended (none for ``left_semi``).
+    """
+    if how not in ("left", "inner", "left_semi"):
+        raise ValueError("how must be 'left', 'inner' or 'left_semi'")
+    keyed = lookup.withColumnRenamed(lookup_key, "_lookup_key")
+
+    def join(f: DataFrame, lk: DataFrame) -> DataFrame:
+        out = f.join(lk, F.col(fact_key) == F.col("_lookup_key"), how)
+        return out if how == "left_semi" else out.drop("_lookup_key")
+
+    if keyed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return join(fact, F.broadcast(keyed))
+    sample = (fact.select(F.col(fact_key).alias("_hot_key")).where(F.col("_hot_key").isNotNull())
+              .sample(fraction=sample_fraction, seed=seed))
+    threshold = max(1.0, hot_share * sample.count())
+    hot = F.broadcast(sample.groupBy("_hot_key").count().where(F.col("count") >= threshold)
+                      .select("_hot_key"))
+    hot_lookup = F.broadcast(keyed.join(hot, F.col("_lookup_key") == F.col("_hot_key"), "left_semi"))
+    fact_hot = fact.join(hot, F.col(fact_key) == F.col("_hot_key"), "left_semi")
+    fact_cold = fact.join(hot, F.col(fact_key) == F.col("_hot_key"), "left_anti")
+    return join(fact_hot, hot_lookup).unionByName(join(fact_cold, keyed))

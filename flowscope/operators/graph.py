@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.indexing import dense_index
-from flowscope.functions.joins import broadcast_if_small
+from flowscope.functions.joins import broadcast_if_small, lookup_join
 from flowscope.operators.common import attach_one_row, pct
 from flowscope.operators.ledger import CONTRACT_TYPES
 
@@ -121,12 +121,20 @@ def most_active_members(stats: DataFrame, k: int = 1000) -> DataFrame:
 
 def induced_core(edges: DataFrame, members: DataFrame, core: str,
                  members_bounded: bool = False) -> DataFrame:
-    """Edges whose sender and receiver are both members, tagged with ``core``."""
-    m = F.broadcast(members) if members_bounded else broadcast_if_small(members)
-    m = m.select("account")
-    return (edges.join(m.withColumnRenamed("account", "from_account"), "from_account", "left_semi")
-            .join(m.withColumnRenamed("account", "to_account"), "to_account", "left_semi")
-            .select(F.lit(core).alias("core"), *EDGE_COLUMNS))
+    """Edges whose sender and receiver are both members, tagged with ``core``.
+
+    A bounded member set (the top-k core) is broadcast; an unbounded one goes
+    through :func:`lookup_join`, which splits off hot senders and receivers.
+    """
+    m = members.select("account")
+    if members_bounded:
+        m = F.broadcast(m)
+        both = (edges.join(m.withColumnRenamed("account", "from_account"), "from_account", "left_semi")
+                .join(m.withColumnRenamed("account", "to_account"), "to_account", "left_semi"))
+    else:
+        both = lookup_join(lookup_join(edges, m, "from_account", "account", "left_semi"),
+                           m, "to_account", "account", "left_semi")
+    return both.select(F.lit(core).alias("core"), *EDGE_COLUMNS)
 
 
 def core_size(core_edges: DataFrame) -> DataFrame:

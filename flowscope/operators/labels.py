@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.functions.joins import broadcast_if_small
+from flowscope.functions.joins import lookup_join
 from flowscope.operators.ledger import account_set, block_miners, contract_addresses, dao_addresses
 
 # Account type names in rank order (rank 0 first).
@@ -160,18 +160,25 @@ def typed_transfers(transfers: DataFrame, types: DataFrame, types_bounded: bool
     """Every transfer with the account types of both ends and its calendar date.
 
     ``types`` is broadcast when its checked size allows (``types_bounded``
-    means the caller already knows it is small); otherwise both lookups are
-    shuffle joins and adaptive execution splits the hot receiver partitions.
-    With ``sender_types=False`` only the receiver is looked up and
-    ``from_type`` is NULL, which saves a join where the sender type is unused.
+    means the caller already knows it is small).  Otherwise each lookup is a
+    :func:`lookup_join`: hot addresses (a pool receiving a large share of
+    all fees, an exchange wallet) are joined against a broadcast of their
+    few type rows and only the rest is shuffled.  With
+    ``sender_types=False`` only the receiver is looked up and ``from_type``
+    is NULL, which saves a join where the sender type is unused.
     """
-    lookup = F.broadcast(types) if types_bounded else broadcast_if_small(types)
-    receivers = lookup.select(F.col("address").alias("to_account"), F.col("user_type").alias("to_type"))
+    receivers = types.select(F.col("address").alias("to_account"), F.col("user_type").alias("to_type"))
+    if types_bounded:
+        def lookup(fact, side, key):
+            return fact.join(F.broadcast(side), key, "left")
+    else:
+        def lookup(fact, side, key):
+            return lookup_join(fact, side, key, key, "left")
     if sender_types:
-        senders = lookup.select(F.col("address").alias("from_account"), F.col("user_type").alias("from_type"))
-        typed = transfers.join(senders, "from_account", "left")
+        senders = types.select(F.col("address").alias("from_account"), F.col("user_type").alias("from_type"))
+        typed = lookup(transfers, senders, "from_account")
     else:
         typed = transfers.withColumn("from_type", F.lit(None).cast("string"))
-    return (typed.join(receivers, "to_account", "left")
+    return (lookup(typed, receivers, "to_account")
             .select(F.to_date("ts").alias("date"), "block_num", "tid", "transfer_type", "from_type",
                     "from_account", "to_account", "to_type", "value"))
