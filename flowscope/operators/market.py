@@ -138,7 +138,7 @@ def price_fit_report(svd_fit: DataFrame, ranked_fit: DataFrame, aligned: DataFra
 def price_fit_as_written(u: DataFrame, coefs: DataFrame, aligned: DataFrame, spine: DataFrame,
                          k: int = 4, order: str = "svd", reference_core: str = "LT",
                          cores: tuple[str, ...] = CORES) -> DataFrame:
-    """The notebook's literal fit formula, kept for side-by-side comparison.
+    """A literal variant of the price fit, kept for side-by-side comparison.
 
     Components are ordered by signed coefficient (``o``), every core uses
     the coefficients of ``reference_core`` (``c``), and the demeaned target

@@ -491,7 +491,7 @@ def price_fit_ranked(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
 
 
 def price_fit_as_written(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
-    """The notebook's literal price-fit formula for both component orders, for comparison
+    """The literal price-fit variant for both component orders, for comparison
     with the projection fits: ``(core, date, order, fit)``."""
     run = LedgerRun(spark, folder)
     fits = [market.price_fit_as_written(run.u, run.coefs, run.aligned, run.spine, k, order)
