@@ -321,25 +321,37 @@ def component_weights(u: DataFrame, spine: DataFrame, k: int = 6,
 
 
 def low_rank_reconstruction(u: DataFrame, s: DataFrame, v: DataFrame, columns: DataFrame,
-                            spine: DataFrame, k: int = 6, cores: tuple[str, ...] = CORES) -> DataFrame:
+                            spine: DataFrame, k: int = 6, cores: tuple[str, ...] = CORES,
+                            max_broadcast_columns: int = 2_000_000) -> DataFrame:
     """Best rank-min(k, r) approximation of each core's X as dense cells.
 
-    Each day carries its ``k`` values of sigma * u (a bounded, broadcast
-    side of T rows per core, from the compact ``u``); each column carries a map of its ``k``
-    loadings.  The broadcast join on core emits exactly one row per output
-    cell, spread over the column side's partitions.
+    Each day carries ``w1..wk`` = sigma * u (pivoted on the compact U and
+    spread to the calendar: T rows per core); each pruned column carries
+    ``v1..vk`` (0 where the core has no loading).  A cell is the plain sum
+    ``w1*v1 + ... + wk*vk``, so the dense output stays in generated code.
+    The join on core broadcasts the column side when its checked size
+    allows and streams the days spread over all tasks; otherwise the days
+    (bounded by the calendar) are broadcast and the columns streamed.
     """
-    su = (u.where(F.col("component") <= k).join(F.broadcast(s), ["core", "component"])
-          .groupBy("core", "day_idx")
-          .agg(F.collect_list(F.struct("component", (F.col("sigma") * F.col("weight")).alias("w")))
-               .alias("_su")))
-    empty = F.array().cast("array<struct<component:int,w:double>>")
-    days = spread_to_days(su, spine, ["_su"], cores).select("core", "date", F.coalesce("_su", empty).alias("_su"))
-    vk = (v.where(F.col("component") <= k).groupBy("core", "col_idx")
-          .agg(F.map_from_entries(F.collect_list(F.struct("component", "loading"))).alias("_v")))
-    cols = _core_columns(columns, cores).join(vk, ["core", "col_idx"], "left")
-    value = F.aggregate("_su", F.lit(0.0),
-                        lambda acc, e: acc + e["w"] * F.coalesce(F.element_at("_v", e["component"]),
-                                                                 F.lit(0.0)))
-    return (cols.join(F.broadcast(days), "core")
-            .select("core", "date", "col_idx", value.alias("value")))
+    width = max(k, 1)
+    ws = [f"_w{i}" for i in range(1, width + 1)]
+    vs = [f"_v{i}" for i in range(1, width + 1)]
+    scaled = u.where(F.col("component") <= k).join(F.broadcast(s), ["core", "component"])
+    per_day = scaled.groupBy("core", "day_idx").agg(*[
+        F.max(F.when(F.col("component") == i, F.col("sigma") * F.col("weight"))).alias(ws[i - 1])
+        for i in range(1, width + 1)])
+    n = int(u.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = (spread_to_days(per_day, spine, ws, cores)
+            .select("core", "date", *[F.coalesce(w, F.lit(0.0)).alias(w) for w in ws]))
+    loadings = v.where(F.col("component") <= k).groupBy("core", "col_idx").agg(*[
+        F.max(F.when(F.col("component") == i, F.col("loading"))).alias(vs[i - 1]) for i in range(1, width + 1)])
+    cols = (_core_columns(columns, cores).join(loadings, ["core", "col_idx"], "left")
+            .select("core", "col_idx", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in vs]))
+    if cols.limit(max_broadcast_columns + 1).count() <= max_broadcast_columns:
+        joined = days.repartition(n, "date").join(F.broadcast(cols), "core")
+    else:
+        joined = cols.join(F.broadcast(days), "core")
+    value = F.lit(0.0)
+    for w, c in zip(ws, vs):
+        value = value + F.col(w) * F.col(c)
+    return joined.select("core", "date", "col_idx", value.alias("value"))
