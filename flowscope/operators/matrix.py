@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.functions.indexing import dense_index
+from flowscope.functions.joins import broadcast_if_small
 from flowscope.operators.common import attach_one_row
 
 CORES = ("LT", "AU")
@@ -84,21 +85,25 @@ def _core_columns(columns: DataFrame, cores: tuple[str, ...]) -> DataFrame:
 
 
 def center_columns(cells_idx: DataFrame, spine: DataFrame, columns: DataFrame,
-                   num_days: int, cores: tuple[str, ...] = CORES) -> DataFrame:
+                   num_days: int, cores: tuple[str, ...] = CORES,
+                   max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Dense X: each normalized column minus its mean over all T days, zeros included.
 
-    Each (core, column) gathers its at most T non-zero cells into a map,
-    then emits its T values, so the dense output is produced without joining
-    days against columns.  Output: ``(core, date, col_idx, value)``.
+    Output ``(core, date, col_idx, value)`` has T x L rows per core by
+    definition.  The days (T per core, spread over all tasks) meet the
+    broadcast column list with each column's mean; the few non-zero cells
+    are then looked up by key, so every output row is plain generated code.
+    Column list and cells are broadcast only when their checked sizes allow.
     """
-    per_col = (cells_idx.groupBy("core", "col_idx")
-               .agg(F.map_from_entries(F.collect_list(F.struct("day_idx", "value"))).alias("_m"),
-                    F.sum("value").alias("_s")))
-    full = _core_columns(columns, cores).join(per_col, ["core", "col_idx"], "left")
-    days = F.sequence(F.lit(0), F.lit(num_days - 1))
-    exploded = full.select("core", "col_idx", "_m", "_s", F.explode(days).alias("day_idx"))
-    mean = F.coalesce(F.col("_s"), F.lit(0.0)) / F.lit(float(num_days))
-    value = F.coalesce(F.element_at("_m", F.col("day_idx")), F.lit(0.0)) - mean
-    return (exploded.select("core", "day_idx", "col_idx", value.alias("value"))
-            .join(F.broadcast(spine), "day_idx")
-            .select("core", "date", "col_idx", "value"))
+    n = int(cells_idx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    means = cells_idx.groupBy("core", "col_idx").agg((F.sum("value") / F.lit(float(num_days))).alias("_mean"))
+    cols = (_core_columns(columns, cores).join(means, ["core", "col_idx"], "left")
+            .select("core", "col_idx", F.coalesce("_mean", F.lit(0.0)).alias("_mean")))
+    days = spine.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "day_idx", "date")
+    cells = cells_idx.select("core", "day_idx", "col_idx", F.col("value").alias("_p"))
+    small_cols = cols.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    grid = (days.repartition(n, "day_idx").join(F.broadcast(cols), "core") if small_cols
+            else cols.join(F.broadcast(days), "core"))
+    lookup = broadcast_if_small(cells, max_broadcast_rows)
+    return (grid.join(lookup, ["core", "day_idx", "col_idx"], "left")
+            .select("core", "date", "col_idx", (F.coalesce("_p", F.lit(0.0)) - F.col("_mean")).alias("value")))
