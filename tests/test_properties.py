@@ -60,3 +60,13 @@ def test_report_plans_have_no_row_at_a_time_python(spark, mod):
             continue
         plan = fn(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark):
+    from flowscope.plans import ledger as jobs
+    folder = data_dir("sf0.001")
+    plan = jobs.distinct_transactions(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<transaction_hash:string>" in plan
+    run = LedgerRun(spark, folder)
+    edges_plan = run.peer._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(transfer_type), IsNotNull(value), IsNotNull(tid)" in edges_plan
