@@ -18,14 +18,14 @@ BLOCK_SIZE = 4096
 
 def write_matrix_text(cells: DataFrame, path: str, keys: list[str], col: str = "col_idx",
                       value: str = "value", block_size: int = BLOCK_SIZE) -> None:
-    """Write sparse cells ``(keys..., col, value)`` as row-block text lines at ``path``."""
+    """Write sparse cells ``(keys..., col, value)`` as row-block text lines at a new ``path``."""
     entry = F.concat(F.col(col).cast("string"), F.lit(":"), F.col(value).cast("double").cast("string"))
     blocks = (cells.withColumn("_block", F.floor(F.col(col) / F.lit(block_size)))
               .groupBy(*keys, "_block")
               .agg(F.array_sort(F.collect_list(F.struct(F.col(col).alias("c"), entry.alias("e")))).alias("_es")))
     line = F.concat_ws(",", *[F.col(k).cast("string") for k in keys],
                        F.array_join(F.transform("_es", lambda x: x["e"]), " "))
-    blocks.select(line.alias("value")).write.mode("overwrite").text(path)
+    blocks.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_matrix_text(spark: SparkSession, path: str, key_types: dict[str, str], col: str = "col_idx",
@@ -53,7 +53,7 @@ FACTOR_SCHEMAS = {
 
 
 def store_factors(spark: SparkSession, factors: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
-    """Replace the factor tables ``u``, ``s`` and ``v`` as CSV under ``path`` and read them back.
+    """Write the factor tables ``u``, ``s`` and ``v`` as CSV under a new ``path`` and read them back.
 
     Each table is keyed (core and date, component or node pair), so row
     order carries no meaning and the tables can be written in parallel parts.
@@ -62,6 +62,6 @@ def store_factors(spark: SparkSession, factors: dict[str, DataFrame], path: str)
     for name, df in factors.items():
         schema = FACTOR_SCHEMAS[name]
         target = f"{path.rstrip('/')}/{name}"
-        df.select(*schema.fieldNames()).write.mode("overwrite").option("header", "true").csv(target)
+        df.select(*schema.fieldNames()).write.mode("errorifexists").option("header", "true").csv(target)
         out[name] = spark.read.schema(schema).option("header", "true").csv(target)
     return out

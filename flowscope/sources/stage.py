@@ -36,18 +36,18 @@ class Workspace:
 
     def write(self, df: DataFrame, name: str) -> str:
         """Write ``df`` as table ``name`` without reading it back; returns the path."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.mode("errorifexists").parquet(self.path(name))
         self.tables[name] = self.path(name)
         return self.path(name)
 
 
 def parquet_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a Parquet dataset at ``path`` with ``df`` and read it back.
+    """Write ``df`` as a new Parquet dataset at ``path`` and read it back.
 
-    The returned DataFrame starts from files, so its lineage is cut.  Only
-    call this with a path the caller owns.
+    The returned DataFrame starts from files, so its lineage is cut.  The
+    write fails if ``path`` already exists; nothing is ever replaced.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
