@@ -9,13 +9,9 @@ ANSI setting is.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = _dt.datetime(1970, 1, 1, 0, 0, 0)
-
 _WHOLE_INT = r"^[+-]?[0-9]+$"
 _ISO_SPACE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _ISO_TZ = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
@@ -78,7 +74,7 @@ def ts_zone_suffix(c) -> Column:
     return F.coalesce(parsed, epoch_ntz())
 
 
-def ts_iso_strict(c, name: str) -> Column:
+def ts_iso_strict(c) -> Column:
     """``YYYY-MM-DDTHH:MM:SSZ`` as wall-clock time; NULL when it does not parse.
 
     Callers that must fail on bad input pair this with :func:`require`.

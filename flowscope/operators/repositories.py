@@ -30,8 +30,8 @@ def clean_repositories(raw: DataFrame) -> DataFrame:
     t = raw.select([F.trim(F.col(c)).alias(c) for c in REPOSITORY_FIELDS])
     typed = t.select(
         "repository_name", "owner_login",
-        ts_iso_strict("created_at", "created_at").alias("created_at"),
-        ts_iso_strict("updated_at", "updated_at").alias("updated_at"),
+        ts_iso_strict("created_at").alias("created_at"),
+        ts_iso_strict("updated_at").alias("updated_at"),
         whole_int("stargazers_count").alias("stargazers_count"),
         whole_int("forks_count").alias("forks_count"))
     ok = F.lit(True)

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowscope.operators import graph, labels
 from flowscope.operators.ledger import TRANSFER_COLUMNS

@@ -29,7 +29,7 @@ def test_zone_suffix_timestamps(spark):
 
 
 def test_iso_and_us_times(spark):
-    assert _one_column(spark, ["2014-05-06T07:08:09Z", "junk"], lambda c: ts_iso_strict(c, "t")) == \
+    assert _one_column(spark, ["2014-05-06T07:08:09Z", "junk"], ts_iso_strict) == \
         [dt.datetime(2014, 5, 6, 7, 8, 9), None]
     assert _one_column(spark, ["8/3/2015 3:07", "junk", "12/31/2015 23:59", "13/1/2015 1:00"], ts_us_minute) == \
         [dt.datetime(2015, 8, 3, 3, 7), EPOCH, dt.datetime(2015, 12, 31, 23, 59), EPOCH]
