@@ -26,7 +26,7 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, how: str = "left",
                 max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot_share: float = 0.01,
                 sample_fraction: float = 0.001, seed: int = 17) -> DataFrame:
-    """Join ``fact`` to a lookup table with unique ``lookup_key`` values, robust to hot keys.
+    """Join ``fact`` to a lookup table (few rows per ``lookup_key``), robust to hot keys.
 
     A lookup of checked small size is broadcast.  Otherwise the keys that
     hold at least ``hot_share`` of a sample of the fact rows (so at most

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.indexing import dense_index
-from flowscope.functions.joins import broadcast_if_small, lookup_join
+from flowscope.functions.joins import lookup_join
 from flowscope.operators.common import attach_one_row, pct
 from flowscope.operators.ledger import CONTRACT_TYPES
 
@@ -154,12 +154,20 @@ def node_index(core_edges: DataFrame) -> DataFrame:
 
 
 def encode_edges(core_edges: DataFrame, index: DataFrame, index_bounded: bool = False) -> DataFrame:
-    """Core edges with both addresses replaced by node ids."""
-    idx = F.broadcast(index) if index_bounded else broadcast_if_small(index)
-    src = idx.select(F.col("address").alias("from_account"), F.col("idx").alias("from_id"))
-    dst = idx.select(F.col("address").alias("to_account"), F.col("idx").alias("to_id"))
-    return (core_edges.join(src, "from_account", "left").join(dst, "to_account", "left")
-            .select("core", "date", "tid", "from_id", "to_id", "value"))
+    """Core edges with both addresses replaced by node ids.
+
+    The index is broadcast when bounded or checked small; otherwise each
+    lookup splits off hot addresses (see :func:`lookup_join`).
+    """
+    src = index.select(F.col("address").alias("_src"), F.col("idx").alias("from_id"))
+    dst = index.select(F.col("address").alias("_dst"), F.col("idx").alias("to_id"))
+    if index_bounded:
+        out = (core_edges.join(F.broadcast(src), F.col("from_account") == F.col("_src"), "left")
+               .join(F.broadcast(dst), F.col("to_account") == F.col("_dst"), "left"))
+    else:
+        out = lookup_join(lookup_join(core_edges, src, "from_account", "_src", "left"),
+                          dst, "to_account", "_dst", "left")
+    return out.select("core", "date", "tid", "from_id", "to_id", "value")
 
 
 def daily_edges(encoded: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.geo import haversine_km
-from flowscope.functions.joins import broadcast_if_small
+from flowscope.functions.joins import lookup_join
 from flowscope.functions.parsing import date_us, double_or_zero, int_or_zero, ts_us_minute
 from flowscope.operators.common import attach_one_row, ratio
 
@@ -162,16 +162,19 @@ def relocations_per_bike(trips: DataFrame) -> DataFrame:
 def trips_with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Trips with start and end coordinates; trips at unknown stations drop.
 
-    The station list is a dimension of fixed size, broadcast after a check;
-    repeated station names multiply rows.
+    The station list is broadcast after a size check; a list too large for
+    that is joined with hot stations (a hub with a large share of all trip
+    ends) split off, see :func:`lookup_join`.  Repeated station names
+    multiply rows.
     """
-    st = broadcast_if_small(stations.select("station_name", "latitude", "longitude"))
-    start = st.select(F.col("station_name").alias("start_station"), F.col("latitude").alias("start_lat"),
+    st = stations.select("station_name", "latitude", "longitude")
+    start = st.select(F.col("station_name").alias("_start"), F.col("latitude").alias("start_lat"),
                       F.col("longitude").alias("start_lon"))
-    end = st.select(F.col("station_name").alias("end_station"), F.col("latitude").alias("end_lat"),
+    end = st.select(F.col("station_name").alias("_end"), F.col("latitude").alias("end_lat"),
                     F.col("longitude").alias("end_lon"))
-    return (trips.join(start, "start_station").join(end, "end_station")
-            .select(*TRIP_COLUMNS, "start_lat", "start_lon", "end_lat", "end_lon"))
+    located = lookup_join(lookup_join(trips, start, "start_station", "_start", "inner"),
+                          end, "end_station", "_end", "inner")
+    return located.select(*TRIP_COLUMNS, "start_lat", "start_lon", "end_lat", "end_lon")
 
 
 def with_distance(located: DataFrame) -> DataFrame:
