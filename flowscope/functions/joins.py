@@ -18,14 +18,17 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     size is bounded by construction.  Larger sides are returned unchanged and
     Spark plans a shuffle join; adaptive execution then splits skewed keys.
     """
-    if side.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(side)
-    return side
+    return F.broadcast(side) if fits_broadcast(side, max_rows) else side
+
+
+def fits_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``side`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return side.limit(max_rows + 1).count() <= max_rows
 
 
 def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, how: str = "left",
                 max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot_share: float = 0.01,
-                sample_fraction: float = 0.001, seed: int = 17) -> DataFrame:
+                sample_fraction: float = 0.001, seed: int = 17, small: bool | None = None) -> DataFrame:
     """Join ``fact`` to a lookup table (few rows per ``lookup_key``), robust to hot keys.
 
     A lookup of checked small size is broadcast.  Otherwise the keys that
@@ -34,7 +37,8 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: s
     of just their lookup rows, and only the remaining rows are shuffled.  A
     key carrying a third of all rows therefore never lands in one task.
     ``how`` is ``left``, ``inner`` or ``left_semi``; the lookup columns other
-    than its key are appended (none for ``left_semi``).
+    than its key are appended (none for ``left_semi``).  ``small`` passes on
+    a size check the caller already made (see :func:`fits_broadcast`).
     """
     if how not in ("left", "inner", "left_semi"):
         raise ValueError("how must be 'left', 'inner' or 'left_semi'")
@@ -44,7 +48,9 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: s
         out = f.join(lk, F.col(fact_key) == F.col("_lookup_key"), how)
         return out if how == "left_semi" else out.drop("_lookup_key")
 
-    if keyed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if small is None:
+        small = fits_broadcast(keyed, max_broadcast_rows)
+    if small:
         return join(fact, F.broadcast(keyed))
     sample = (fact.select(F.col(fact_key).alias("_hot_key")).where(F.col("_hot_key").isNotNull())
               .sample(fraction=sample_fraction, seed=seed))

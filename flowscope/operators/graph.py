@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.indexing import dense_index
-from flowscope.functions.joins import lookup_join
+from flowscope.functions.joins import fits_broadcast, lookup_join
 from flowscope.operators.common import attach_one_row, pct
 from flowscope.operators.ledger import CONTRACT_TYPES
 
@@ -132,8 +132,9 @@ def induced_core(edges: DataFrame, members: DataFrame, core: str,
         both = (edges.join(m.withColumnRenamed("account", "from_account"), "from_account", "left_semi")
                 .join(m.withColumnRenamed("account", "to_account"), "to_account", "left_semi"))
     else:
-        both = lookup_join(lookup_join(edges, m, "from_account", "account", "left_semi"),
-                           m, "to_account", "account", "left_semi")
+        small = fits_broadcast(m)
+        both = lookup_join(lookup_join(edges, m, "from_account", "account", "left_semi", small=small),
+                           m, "to_account", "account", "left_semi", small=small)
     return both.select(F.lit(core).alias("core"), *EDGE_COLUMNS)
 
 
@@ -165,8 +166,9 @@ def encode_edges(core_edges: DataFrame, index: DataFrame, index_bounded: bool =
         out = (core_edges.join(F.broadcast(src), F.col("from_account") == F.col("_src"), "left")
                .join(F.broadcast(dst), F.col("to_account") == F.col("_dst"), "left"))
     else:
-        out = lookup_join(lookup_join(core_edges, src, "from_account", "_src", "left"),
-                          dst, "to_account", "_dst", "left")
+        small = fits_broadcast(index)
+        out = lookup_join(lookup_join(core_edges, src, "from_account", "_src", "left", small=small),
+                          dst, "to_account", "_dst", "left", small=small)
     return out.select("core", "date", "tid", "from_id", "to_id", "value")
 
 

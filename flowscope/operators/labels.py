@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.functions.joins import lookup_join
+from flowscope.functions.joins import fits_broadcast, lookup_join
 from flowscope.operators.ledger import account_set, block_miners, contract_addresses, dao_addresses
 
 # Account type names in rank order (rank 0 first).
@@ -172,8 +172,10 @@ def typed_transfers(transfers: DataFrame, types: DataFrame, types_bounded: bool
         def lookup(fact, side, key):
             return fact.join(F.broadcast(side), key, "left")
     else:
+        small = fits_broadcast(types)
+
         def lookup(fact, side, key):
-            return lookup_join(fact, side, key, key, "left")
+            return lookup_join(fact, side, key, key, "left", small=small)
     if sender_types:
         senders = types.select(F.col("address").alias("from_account"), F.col("user_type").alias("from_type"))
         typed = lookup(transfers, senders, "from_account")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.geo import haversine_km
-from flowscope.functions.joins import lookup_join
+from flowscope.functions.joins import fits_broadcast, lookup_join
 from flowscope.functions.parsing import date_us, double_or_zero, int_or_zero, ts_us_minute
 from flowscope.operators.common import attach_one_row, ratio
 
@@ -172,8 +172,9 @@ def trips_with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
                       F.col("longitude").alias("start_lon"))
     end = st.select(F.col("station_name").alias("_end"), F.col("latitude").alias("end_lat"),
                     F.col("longitude").alias("end_lon"))
-    located = lookup_join(lookup_join(trips, start, "start_station", "_start", "inner"),
-                          end, "end_station", "_end", "inner")
+    small = fits_broadcast(st)
+    located = lookup_join(lookup_join(trips, start, "start_station", "_start", "inner", small=small),
+                          end, "end_station", "_end", "inner", small=small)
     return located.select(*TRIP_COLUMNS, "start_lat", "start_lon", "end_lat", "end_lon")
 
 
