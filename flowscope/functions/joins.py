@@ -33,8 +33,9 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: s
 
     A lookup of checked small size is broadcast.  Otherwise the keys that
     hold at least ``hot_share`` of a sample of the fact rows (so at most
-    ``1 / hot_share`` keys) are split off: their fact rows meet a broadcast
-    of just their lookup rows, and only the remaining rows are shuffled.  A
+    ``1 / hot_share`` keys, fetched once as a literal list) are split off by
+    filters that reach the scan: their fact rows meet a broadcast of just
+    their lookup rows, and only the remaining rows are shuffled.  A
     key carrying a third of all rows therefore never lands in one task.
     ``how`` is ``left``, ``inner`` or ``left_semi``; the lookup columns other
     than its key are appended (none for ``left_semi``).  ``small`` passes on
@@ -55,9 +56,15 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: s
     sample = (fact.select(F.col(fact_key).alias("_hot_key")).where(F.col("_hot_key").isNotNull())
               .sample(fraction=sample_fraction, seed=seed))
     threshold = max(1.0, hot_share * sample.count())
-    hot = F.broadcast(sample.groupBy("_hot_key").count().where(F.col("count") >= threshold)
-                      .select("_hot_key"))
-    hot_lookup = F.broadcast(keyed.join(hot, F.col("_lookup_key") == F.col("_hot_key"), "left_semi"))
-    fact_hot = fact.join(hot, F.col(fact_key) == F.col("_hot_key"), "left_semi")
-    fact_cold = fact.join(hot, F.col(fact_key) == F.col("_hot_key"), "left_anti")
+    # At most 1 / hot_share keys can reach the threshold, so this list is small by construction;
+    # fixing it once makes both branches split on exactly the same keys.
+    most = int(1.0 / hot_share) + 1
+    hot_keys = [r[0] for r in sample.groupBy("_hot_key").count().where(F.col("count") >= threshold)
+                .limit(most).collect()]
+    if not hot_keys:
+        return join(fact, keyed)
+    is_hot = F.col(fact_key).isin(hot_keys)
+    hot_lookup = F.broadcast(keyed.where(F.col("_lookup_key").isin(hot_keys)))
+    fact_hot = fact.where(is_hot)
+    fact_cold = fact.where(~is_hot | F.col(fact_key).isNull())
     return join(fact_hot, hot_lookup).unionByName(join(fact_cold, keyed))
