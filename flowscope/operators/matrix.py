@@ -39,20 +39,28 @@ def day_spine(extent: DataFrame) -> DataFrame:
     return days.select(F.col("day_idx").cast("int").alias("day_idx"), "date")
 
 
-def snapshot_matrix(daily: DataFrame, extent: DataFrame) -> DataFrame:
-    """Sparse matrix cells ``(core, date, col, value)``: ``col = from_id * n + to_id``."""
-    n = extent.select(F.col("num_nodes").alias("_n"))
-    return (attach_one_row(daily, n)
+def _with_num_nodes(df: DataFrame, extent: DataFrame, num_nodes: int | None) -> DataFrame:
+    """Add ``_n``: the node count as a literal when known, else from the one-row extent."""
+    if num_nodes is not None:
+        return df.withColumn("_n", F.lit(int(num_nodes)).cast("bigint"))
+    return attach_one_row(df, extent.select(F.col("num_nodes").alias("_n")))
+
+
+def snapshot_matrix(daily: DataFrame, extent: DataFrame, num_nodes: int | None = None) -> DataFrame:
+    """Sparse matrix cells ``(core, date, col, value)``: ``col = from_id * n + to_id``.
+
+    ``num_nodes`` may pass n directly when the caller already read the extent.
+    """
+    return (_with_num_nodes(daily, extent, num_nodes)
             .select("core", "date", (F.col("from_id") * F.col("_n") + F.col("to_id")).alias("col"),
                     F.col("num_transactions").cast("bigint").alias("value")))
 
 
-def prune_empty_columns(cells: DataFrame, extent: DataFrame) -> DataFrame:
+def prune_empty_columns(cells: DataFrame, extent: DataFrame, num_nodes: int | None = None) -> DataFrame:
     """The shared column space: every ``col`` with a count in any core, numbered in col order."""
     cols = cells.groupBy("col").agg(F.sum("value").alias("_total")).where(F.col("_total") != 0)
     numbered = dense_index(cols, "col", descending=False, index_name="col_idx")
-    n = extent.select(F.col("num_nodes").alias("_n"))
-    return (attach_one_row(numbered, n)
+    return (_with_num_nodes(numbered, extent, num_nodes)
             .select("col_idx", "col", F.floor(F.col("col") / F.col("_n")).cast("bigint").alias("from_id"),
                     (F.col("col") % F.col("_n")).cast("bigint").alias("to_id")))
 

@@ -144,13 +144,18 @@ class LedgerRun:
     def spine(self) -> DataFrame:
         return self.workspace.stage(matrix.day_spine(self.extent), "days")
 
+    @property
+    def num_nodes(self) -> int:
+        return int(self.extent_row["num_nodes"] or 0)
+
     @cached_property
     def cells(self) -> DataFrame:
-        return matrix.snapshot_matrix(self.daily, self.extent)
+        return matrix.snapshot_matrix(self.daily, self.extent, self.num_nodes)
 
     @cached_property
     def columns(self) -> DataFrame:
-        return self.workspace.stage(matrix.prune_empty_columns(self.cells, self.extent), "columns")
+        return self.workspace.stage(matrix.prune_empty_columns(self.cells, self.extent, self.num_nodes),
+                                    "columns")
 
     @cached_property
     def num_columns(self) -> int:
