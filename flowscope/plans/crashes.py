@@ -52,8 +52,9 @@ def age_histogram(spark: SparkSession, folder: str, width: int = 10) -> DataFram
     return X.age_histogram(_persons(spark, folder), width)
 
 
-def age_histogram_by_type(spark: SparkSession, folder: str, width: int = 10) -> DataFrame:
-    return X.age_histogram_by_type(_persons(spark, folder), width)
+def age_histogram_by_type(spark: SparkSession, folder: str, width: int = 10,
+                          types: tuple[str, ...] = X.HISTOGRAM_TYPES) -> DataFrame:
+    return X.age_histogram_by_type(_persons(spark, folder), width, types)
 
 
 def ratio_by_age_bin(spark: SparkSession, folder: str, person_type: str = "Driver",

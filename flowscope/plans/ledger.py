@@ -367,12 +367,14 @@ def sender_stats(spark: SparkSession, folder: str) -> DataFrame:
     return LedgerRun(spark, folder).stats
 
 
-def long_term_members(spark: SparkSession, folder: str) -> DataFrame:
-    return LedgerRun(spark, folder).long_term
+def long_term_members(spark: SparkSession, folder: str, min_tx: int = 100, min_days: int = 250) -> DataFrame:
+    """Senders with more than ``min_tx`` transactions over more than ``min_days`` days."""
+    return LedgerRun(spark, folder, min_tx=min_tx, min_days=min_days).long_term
 
 
-def most_active_members(spark: SparkSession, folder: str) -> DataFrame:
-    return LedgerRun(spark, folder).most_active
+def most_active_members(spark: SparkSession, folder: str, k: int = 1000) -> DataFrame:
+    """The ``k`` senders with most peer transactions, ranked."""
+    return LedgerRun(spark, folder, k_active=k).most_active
 
 
 def core_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,29 +462,35 @@ def component_weights(spark: SparkSession, folder: str) -> DataFrame:
     return spectral.component_weights(run.u, run.spine)
 
 
-def daily_price(spark: SparkSession, folder: str) -> DataFrame:
-    return market.daily_price(TableSet(spark, folder)["price_candles"])
+def daily_price(spark: SparkSession, folder: str, start: dt.date | str | None = None,
+                end: dt.date | str | None = None) -> DataFrame:
+    """Daily mean high, mean low and midpoint from the candles, within inclusive dates."""
+    return market.daily_price(TableSet(spark, folder)["price_candles"], start, end)
 
 
-def weights_vs_price(spark: SparkSession, folder: str) -> DataFrame:
+def weights_vs_price(spark: SparkSession, folder: str, scale: float = 100.0) -> DataFrame:
+    """Component weight series beside the daily price divided by ``scale``."""
     run = LedgerRun(spark, folder)
-    return market.weights_vs_price(spectral.component_weights(run.u, run.spine), run.price)
+    return market.weights_vs_price(spectral.component_weights(run.u, run.spine), run.price, scale)
 
 
-def align_price(spark: SparkSession, folder: str) -> DataFrame:
-    return LedgerRun(spark, folder).aligned
+def align_price(spark: SparkSession, folder: str, fill: float = 1.0) -> DataFrame:
+    """A price for every matrix day; days without candles get ``fill``."""
+    return LedgerRun(spark, folder, price_fill=fill).aligned
 
 
-def demean_price(spark: SparkSession, folder: str) -> DataFrame:
-    return market.demean_price(LedgerRun(spark, folder).aligned)
+def demean_price(spark: SparkSession, folder: str, fill: float = 1.0) -> DataFrame:
+    """Aligned price minus its mean over the matrix days."""
+    return market.demean_price(LedgerRun(spark, folder, price_fill=fill).aligned)
 
 
 def price_projection(spark: SparkSession, folder: str) -> DataFrame:
     return LedgerRun(spark, folder).coefs
 
 
-def rank_components(spark: SparkSession, folder: str) -> DataFrame:
-    return LedgerRun(spark, folder).ranked
+def rank_components(spark: SparkSession, folder: str, by: str = "abs") -> DataFrame:
+    """Components ranked by the size (``by="abs"``) or signed value of their price projection."""
+    return market.rank_components(LedgerRun(spark, folder).coefs, by)
 
 
 def price_fit_svd_order(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:

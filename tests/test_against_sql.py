@@ -102,3 +102,14 @@ def test_center_columns_small(spark):
     r = LedgerRun(spark, folder)
     got = spark_frame(matrix.center_columns(r.cells_idx, r.spine, r.columns, r.num_days))
     assert compare(got, duck_frame(folder, ledger_sql.CENTER_COLUMNS)) == []
+
+
+def test_parameters_reach_the_jobs(spark):
+    folder = data_dir("sf0.01")
+    window = spark_frame(ledger_jobs.daily_price(spark, folder, start="2021-03-01", end="2021-03-31"))
+    expected = duck_frame(folder, "WITH " + ledger_sql._PRICE[1:] +
+                          " SELECT * FROM price WHERE date BETWEEN DATE '2021-03-01' AND DATE '2021-03-31'")
+    assert len(window) == 31 and compare(window, expected) == []
+    loose = ledger_jobs.long_term_members(spark, folder, min_tx=10, min_days=30).count()
+    strict = ledger_jobs.long_term_members(spark, folder).count()
+    assert loose > strict
