@@ -59,3 +59,8 @@ def test_haversine(spark):
     assert round(got[0], 6) == 111.194927
     assert got[1] == 0.0
     assert got[2] is None
+
+
+def test_single_precision_rounding_option(spark):
+    got = _one_column(spark, ["0xde0b6b3a7640000"], lambda c: hex_to_amount(c, float32=True))
+    assert math.isclose(got[0], 0.9999999843067494, rel_tol=1e-15)
