@@ -70,3 +70,14 @@ def test_scans_read_only_needed_columns_and_push_filters(spark):
     run = LedgerRun(spark, folder)
     edges_plan = run.peer._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(transfer_type), IsNotNull(value), IsNotNull(tid)" in edges_plan
+
+
+def test_ledger_plans_have_no_row_at_a_time_python(run):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    for df in (run.edges, run.daily, run.cells_idx, run.coefs, run.aligned):
+        text = plan(df)
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    decomposition = plan(spectral.snapshot_decomposition(run.cells_idx, run.num_days))
+    assert "FlatMapGroupsInPandas" in decomposition and "BatchEvalPython" not in decomposition
