@@ -1 +1,8 @@
 """Operators for preparing text corpora for language-model training."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import exact_dedup, mixing, sharding
-from flowscope.llm.common import read_documents
+from flowscope.llm import bpe, exact_dedup, language_id, license_scan, mixing, quality, sharding
+from flowscope.llm.common import held_out, read_documents
+from flowscope.sources.tables import table_path
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +26,34 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     return mixing.plan_mix(read_documents(spark, folder)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents, with digests of the ids and of what they decode to."""
+    ranks = bpe.read_ranks(spark)
+    decoded = bpe.decode_documents(bpe.encode_documents(read_documents(spark, folder), ranks), ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones outside the held-out quarter."""
+    docs = read_documents(spark, folder)
+    model = quality.train_quality(docs, spark.read.parquet(table_path(folder, "labels")))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by profiles of the documents outside the held-out quarter."""
+    docs = read_documents(spark, folder)
+    profiles = language_id.train_profiles(docs.where(~held_out()))
+    return language_id.identify_languages(docs, profiles).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in the documents, one row per notice."""
+    return license_scan.find_licenses(read_documents(spark, folder))
