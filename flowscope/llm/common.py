@@ -49,16 +49,15 @@ def running_totals(df: DataFrame, order: list[Column], values: list[str], worksp
             .drop("_part", *[f"_{v}" for v in sums]))
 
 
-def grouped_batches(batches: Iterator, column: str, size: int) -> Iterator:
-    """Merge Arrow record batches until ``column`` holds about ``size`` bytes of text, and yield tables."""
-    import pyarrow as pa
+def text_slices(batches: Iterator, column: str = "text", size: int = 4_000_000) -> Iterator:
+    """Cut Arrow record batches so that each holds about ``size`` bytes of text, or one longer text."""
+    import numpy as np
+    import pyarrow.compute as pc
 
-    waiting, held = [], 0
     for batch in batches:
-        waiting.append(batch)
-        held += batch.column(column).nbytes
-        if held >= size:
-            yield pa.Table.from_batches(waiting)
-            waiting, held = [], 0
-    if waiting:
-        yield pa.Table.from_batches(waiting)
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+        for start, end in zip(edges, edges[1:]):
+            if end > start:
+                yield batch.slice(int(start), int(end - start))

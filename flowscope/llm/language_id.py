@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.llm.common import grouped_batches
+from flowscope.llm.common import text_slices
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
@@ -68,6 +68,20 @@ class Profiles:
         return name, 1 - nearest / PROFILE_SIZE
 
 
+def _add(total: tuple[np.ndarray, np.ndarray] | None, values: np.ndarray, counts: np.ndarray):
+    """Add counts of sorted ``values`` to those counted before."""
+    if total is None:
+        return values, counts
+    merged, place = np.unique(np.concatenate([total[0], values]), return_inverse=True)
+    return merged, np.bincount(place, np.concatenate([total[1], counts])).astype(np.int64)
+
+
+def _rows(item: tuple[str, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    lang, (values, counts) = item
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(values), pa.string()), pa.array(values), pa.array(counts)], ["lang", "gram", "n"])
+
+
 def train_profiles(docs: DataFrame) -> Profiles:
     """Build a profile of each ``lang`` from all texts in ``docs``; null texts and languages teach nothing.
 
@@ -75,15 +89,17 @@ def train_profiles(docs: DataFrame) -> Profiles:
     profile per language comes back, of fixed size.
     """
     def count(batches):
-        for table in grouped_batches(batches, "text", 8_000_000):
+        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        for part in text_slices(batches, size=1_000_000):
             texts: dict[str, list[np.ndarray]] = {}
-            for text, lang in zip(table.column("text").to_pylist(), table.column("lang").to_pylist()):
+            for text, lang in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
                 texts.setdefault(lang, []).append(ngrams(text))
             for lang, grams in texts.items():
-                values, counts = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(values), pa.string()), pa.array(values), pa.array(counts)],
-                    ["lang", "gram", "n"])
+                totals[lang] = _add(totals.get(lang), *np.unique(np.concatenate(grams), return_counts=True))
+            if sum(len(values) for values, _ in totals.values()) > 1_000_000:
+                yield from map(_rows, totals.items())
+                totals = {}
+        yield from map(_rows, totals.items())
 
     counts = (docs.where("text is not null and lang is not null").select("text", "lang")
               .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))

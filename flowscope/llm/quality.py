@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.llm.common import held_out
@@ -141,8 +141,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000
     """
     known = (labels.where("doc_id is not null and quality is not null").where(~held_out())
              .groupBy(F.col("doc_id").alias("_id")).agg((F.min("quality") > 0).cast("int").alias("_label")))
-    place = F.row_number().over(Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id"))
-    sample = known.withColumn("_place", place).where(F.col("_place") <= rows_per_class).select("_id", "_label")
+    good, poor = (known.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_class)
+                  for label in (1, 0))
+    sample = good.unionAll(poor)
 
     def indicators(batches):
         for batch in batches:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import bpe, exact_dedup, language_id, license_scan, mixing, quality, sharding
+from flowscope.llm import (bpe, exact_dedup, language_id, license_scan, mixing, quality, sharding, similarity_join,
+                           substring_dedup, vector_search)
 from flowscope.llm.common import held_out, read_documents
 from flowscope.sources.tables import table_path
 
@@ -57,3 +58,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in the documents, one row per notice."""
     return license_scan.find_licenses(read_documents(spark, folder))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    return substring_dedup.remove_repeated_passages(read_documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of similar texts that each document belongs to."""
+    return similarity_join.near_duplicates(read_documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products for every twentieth embedding, among all others."""
+    vectors = vector_search.whole_vectors(spark.read.parquet(table_path(folder, "embeddings")))
+    return vector_search.top_products(vectors, vectors.where("vec_id % 20 = 0"))
