@@ -153,7 +153,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         return found.groupBy(F.col("_doc").alias("_found")).agg(F.collect_list("spot").alias("spots"))
 
     windows = (texts.join(by_document(shared), F.col("_doc") == F.col("_found"))
-               .select("_doc", "text", "spots")
+               .select("_doc", "text", "spots", "doc_id")  # the same columns as below, for the same shuffle
                .mapInArrow(_windows, "key long, key2 long, _doc long, spot int, known boolean"))
     earlier = F.min("_doc").over(Window.partitionBy("key", "key2"))
     repeated = windows.withColumn("_least", earlier).where(F.col("known") | (F.col("_least") < F.col("_doc")))
