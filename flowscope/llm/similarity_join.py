@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.llm.common import text_slices
+from flowscope.llm.common import likely_in, text_slices
 from flowscope.llm.components import connected_components
 from flowscope.llm.words import run_hashes, word_hashes, word_spans
 from flowscope.sources.stage import Workspace
@@ -25,6 +25,8 @@ BLOCK = 500
 MEETING = 2000
 # Buckets of an outline, which counts the shingles of a set by hash.
 BUCKETS = 64
+# Larger sets are described in parts, as an outline of 64 buckets tells little about them.
+WHOLE = 800
 
 
 def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -155,42 +157,64 @@ def _frequent_shingles(texts: DataFrame, documents: int) -> np.ndarray:
     return np.sort(often["shingle"].to_numpy(dtype=np.int64))
 
 
+def parts(found: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Split a set by hash into parts of at most about ``WHOLE`` shingles, each with a tag.
+
+    If two sets are similar, at least one pair of parts with the same tag is
+    too: otherwise their overlaps would not add up.  The number of parts is a
+    power of two that grows with the set.  A set that may be similar to one of
+    the next class is split in that way as well.
+    """
+    level = (len(found) // WHOLE).bit_length()
+    levels = [level, level + 1] if 100 * len(found) >= PERCENT * (WHOLE << level) else [level]
+    # Outlines use the lowest bits, so take others here.
+    return [((1 << lv) + part, found[((found >> 6) & ((1 << lv) - 1)) == part]) for lv in levels for part in range(1 << lv)]
+
+
 def _prefixes(frequent: np.ndarray):
     """Describe each text's set and say at which shingles it may meet similar sets."""
-    names = ["doc_id", "node", "n_shingles", "outline", "key", "least"]
+    names = ["doc_id", "node", "n_shingles", "unit", "outline", "key", "least"]
 
     def describe(batches):
         for part in text_slices(batches):
-            nodes, sizes, outlines, keys, owners = [], [], [], [], []
+            nodes, sizes, keys, owners, outlines = [], [], [], [], {}
             for text in part.column("text").to_pylist():
                 found, letters = shingles(text)
                 node = xxhash.xxh3_64_intdigest(found.tobytes()) >> 1 if len(found) else None
                 nodes.append(node)
                 sizes.append(len(found))
-                outlines.append(np.minimum(np.bincount(found & (BUCKETS - 1), minlength=BUCKETS), 255).astype(np.uint8)
-                                .tobytes())
-                # Similar sets have at least this share in common, so they meet in one of the first elements.
-                first = in_order(found, letters, frequent)[:len(found) - -(-PERCENT * len(found) // 100) + 1]
-                keys.append(first)
-                owners.append(np.full(len(first), node or 0, dtype=np.int64))
-            blank = pa.nulls(part.num_rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(outlines, pa.binary()), blank, blank], names)
+                for tag, some in parts(found) if len(found) else []:
+                    unit = xxhash.xxh3_64_intdigest(f"{node} {tag}") >> 1 if tag > 1 else node
+                    if not len(some) or unit in outlines:
+                        continue
+                    counts = np.bincount(some & (BUCKETS - 1), minlength=BUCKETS)
+                    outlines[unit] = (node, len(some), np.minimum(counts, 255).astype(np.uint8).tobytes())
+                    # Similar parts have at least this share in common, so they meet in one of the first elements.
+                    first = in_order(some, letters[np.searchsorted(found, some)], frequent)
+                    first = first[:len(some) - -(-PERCENT * len(some) // 100) + 1]
+                    keys.append(first + (tag - 1) * 0x5851F42D4C957F2D % (1 << 63) if tag > 1 else first)
+                    owners.append(np.full(len(first), unit, dtype=np.int64))
+
+            def batch(count, **columns):
+                types = [part.column("doc_id").type, pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(columns[n], t) if n in columns else pa.nulls(count, t) for n, t in zip(names, types)], names)
+
+            yield batch(part.num_rows, doc_id=part.column("doc_id").to_pylist(), node=nodes, n_shingles=sizes)
+            if not keys:
+                continue
+            units = list(outlines.values())
+            yield batch(len(units), unit=list(outlines), node=[u[0] for u in units], n_shingles=[u[1] for u in units],
+                        outline=[u[2] for u in units])
             key, owner = np.concatenate(keys), np.concatenate(owners)
             order = np.lexsort((owner, key))
             key, owner = key[order], owner[order]
-            other = np.concatenate([[True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])])[:len(key)]
-            key, owner = key[other], owner[other]
-            new = np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]
+            new = np.concatenate([[True], key[1:] != key[:-1]])
             group = np.cumsum(new) - 1
             # Where a large share of these texts meet, they are linked to the smallest, which alone meets the others.
-            crowd = np.bincount(group, minlength=1)[group] > max(64, part.num_rows // 20) if len(key) else new
-            least = owner[new][group] if len(key) else owner
-            no_id, none, no_outline = (pa.nulls(len(key), t) for t in (part.column("doc_id").type, pa.int64(), pa.binary()))
-            yield pa.RecordBatch.from_arrays(
-                [no_id, pa.array(owner), none, no_outline,
-                 pa.array(np.where(crowd & ~new, owner, key)), pa.array(least, mask=~crowd)], names)
+            crowd = np.bincount(group)[group] > max(64, part.num_rows // 20)
+            least = owner[new][group]
+            yield batch(len(key), unit=owner, key=np.where(crowd & ~new, owner, key), least=pa.array(least, mask=~crowd))
     return describe
 
 
@@ -289,29 +313,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     frequent = _frequent_shingles(texts, docs.count())
     described = workspace.stage(texts.mapInArrow(
-        _prefixes(frequent), f"doc_id {kind}, node long, n_shingles long, outline binary, key long, least long"), "described")
-    rows = described.where("n_shingles is not null").select("doc_id", "node", "n_shingles")
-    nodes = workspace.stage(described.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"), F.first("outline").alias("outline"),
-        F.first("n_shingles").alias("n_shingles")), "nodes")
+        _prefixes(frequent),
+        f"doc_id {kind}, node long, n_shingles long, unit long, outline binary, key long, least long"), "described")
+    rows = described.where("n_shingles is not null and unit is null").select("doc_id", "node", "n_shingles")
+    nodes = workspace.stage(rows.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies")), "nodes")
+    units = workspace.stage(described.where("outline is not null").groupBy("unit").agg(
+        *[F.first(c).alias(c) for c in ("node", "n_shingles", "outline")]), "units")
 
     same = Window.partitionBy("key")
     meeting = workspace.stage(
         described.where("key is not null").select(
-            "key", "node", "least", F.count(F.lit(1)).over(same).alias("n"), F.min("node").over(same).alias("smallest"),
+            "key", "unit", "least", F.count(F.lit(1)).over(same).alias("n"), F.min("unit").over(same).alias("smallest"),
             F.max(F.col("least").isNotNull()).over(same).alias("crowd"))
         .where("n > 1 or least is not null").withColumn("crowd", F.col("crowd") | (F.col("n") > MEETING)), "meeting")
     # Crowds are linked as a star, whatever their outlines say; that only makes clusters larger.
-    stars = meeting.where("crowd").select(F.explode(F.array("least", "smallest")).alias("b"), F.col("node").alias("a"))
-    close = (meeting.where("not crowd").select("key", "node").join(nodes.select("node", "outline", "n_shingles"), "node")
+    stars = meeting.where("crowd").select(F.explode(F.array("least", "smallest")).alias("b"), F.col("unit").alias("a"))
+    # Large sets also link their parts to themselves, as links in a crowd are between parts.
+    stars = stars.where("b is not null").unionAll(units.where("unit != node").select("unit", "node").join(
+        stars.select(F.explode(F.array("a", "b")).alias("unit")).distinct(), "unit"))
+    close = (meeting.where("not crowd").select("key", "unit").join(units, "unit").drop("unit")
              .repartition("key").sortWithinPartitions("key").mapInArrow(_link_close, "a long, b long"))
     clusters = workspace.stage(connected_components(
-        stars.where("b is not null").select("a", "b").unionAll(close)), "clusters")
+        stars.toDF("a", "b").unionAll(close)), "clusters")
 
     blocks = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
-    members = (nodes.drop("outline", "n_shingles").join(clusters, "node").join(blocks, "component")
-               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")))
-    gathered = (texts.join(members.where("first_doc is not null").withColumnRenamed("first_doc", "doc_id"), "doc_id")
+    members = workspace.stage(
+        nodes.where("first_doc is not null").join(clusters, "node").join(blocks, "component")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
+        .withColumnRenamed("first_doc", "doc_id"), "members")
+    gathered = (likely_in(texts, F.col("doc_id"), members, F.col("doc_id")).join(members, "doc_id")
                 .groupBy("node", "component", "n_blocks", "block", "copies").agg(F.min("text").alias("text")))
     pairs = gathered.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
         "node", "component", "block", "copies", "text",

@@ -73,8 +73,9 @@ def groups_by_brute_force(rows):
     return Counter((rows[i][0], len(sets[i]), name[group[i]], len(near[i])) for i in range(len(rows)))
 
 
-@pytest.mark.parametrize(("block", "meeting"), [(500, 2000), (7, 3)])
-def test_near_duplicates(documents, texts, monkeypatch, block, meeting):
+@pytest.mark.parametrize(("block", "meeting", "whole"), [(500, 2000, 800), (7, 3, 800), (500, 2000, 20)])
+def test_near_duplicates(documents, texts, monkeypatch, block, meeting, whole):
+    monkeypatch.setattr(similarity_join, "WHOLE", whole)
     monkeypatch.setattr(similarity_join, "BLOCK", block)
     monkeypatch.setattr(similarity_join, "MEETING", meeting)
     got = near_duplicates(documents(texts)).collect()
