@@ -49,9 +49,12 @@ def running_totals(df: DataFrame, order: list[Column], values: list[str], worksp
             .drop("_part", *[f"_{v}" for v in sums]))
 
 
-def likely_in(df: DataFrame, key: Column, others: DataFrame, other_key: Column, buckets: int = 2048) -> DataFrame:
+def likely_in(df: DataFrame, key: Column, others: DataFrame, other_key: Column, buckets: int = 2048,
+              inside: bool = True) -> DataFrame:
     """Drop most rows of ``df`` whose ``key`` does not occur in ``others``, without a shuffle.
 
+    With ``inside`` false, return the dropped rows instead.
+
     The keys of ``others`` become a bitmap of fixed size (32,768 bits for each
     of ``buckets`` rows), which is small enough to broadcast.  All rows with a
     match stay.  Some others stay too, more of them the fuller the bitmap is,
@@ -67,8 +70,9 @@ def likely_in(df: DataFrame, key: Column, others: DataFrame, other_key: Column,
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bitmap")))
     placed = df.withColumn("_bit", place(key)).withColumn("_position", F.bitmap_bit_position("_bit"))
     byte = F.conv(F.hex(F.substr("_bitmap", (F.col("_position") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (placed.join(F.broadcast(bitmap), F.bitmap_bucket_number("_bit") == F.col("_bucket"))
-            .where(F.getbit(byte, (F.col("_position") % 8).cast("int")) == 1).select(*df.columns))
+    found = F.coalesce(F.getbit(byte, (F.col("_position") % 8).cast("int")) == 1, F.lit(False))
+    return (placed.join(F.broadcast(bitmap), F.bitmap_bucket_number("_bit") == F.col("_bucket"), "left")
+            .where(found if inside else ~found).select(*df.columns))
 
 
 def text_slices(batches: Iterator, column: str = "text", size: int = 4_000_000) -> Iterator:

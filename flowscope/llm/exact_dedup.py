@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.llm.common import SPACES
+from flowscope.llm.common import SPACES, likely_in
 from flowscope.sources.stage import Workspace
 
 
@@ -56,7 +56,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_repeat")).distinct()
     gone = Workspace(docs.sparkSession).stage(dropped, "dropped")
     digest = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " "), 256)
-    keyed = docs.withColumn("_digest", digest)
+    keyed = likely_in(docs, F.col("doc_id"), gone, F.col("_id")).withColumn("_digest", digest)
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha"))
     once = keyed.join(gone.where("_repeat"), same, "left_semi").dropDuplicates(["doc_id", "_digest"])
-    return keyed.join(gone, same, "left_anti").unionByName(once).drop("_digest")
+    others = likely_in(docs, F.col("doc_id"), gone, F.col("_id"), inside=False)
+    return others.unionByName(keyed.join(gone, same, "left_anti").unionByName(once).drop("_digest"))

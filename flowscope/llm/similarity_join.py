@@ -366,4 +366,5 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` that name their group of near-duplicates, with all their columns."""
     others = Workspace(docs.sparkSession).stage(
         near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_other")).distinct(), "others")
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+    doubtful, sure = (likely_in(docs, F.col("doc_id"), others, F.col("_other"), inside=side) for side in (True, False))
+    return sure.unionByName(doubtful.join(others, F.col("doc_id") == F.col("_other"), "left_anti"))
