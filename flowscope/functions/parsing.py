@@ -12,12 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_INT = r"^[+-]?[0-9]+$"
-_ISO_SPACE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ISO_TZ = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-_US_MINUTE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
-_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_HEX_WEI = r"^0x[0-9a-fA-F]+$"
+# All white space that may surround a field of a text export.
+_SPACES = " \t\n\r\f\v"
+_WHOLE_INT = r"^[+-]?[0-9]+\z"
+_ISO_SPACE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ISO_TZ = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+_US_MINUTE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
+_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_HEX_WEI = r"^0x[0-9a-fA-F]+\z"
+
+
+def trimmed(column: Column | str) -> Column:
+    """``column`` without surrounding white space, tabs and line ends included."""
+    return F.trim(column, F.lit(_SPACES))
 
 
 def _col(c) -> Column:

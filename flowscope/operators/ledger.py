@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions.parsing import hex_to_amount, hex_to_wei, ts_zone_suffix
+from flowscope.functions.parsing import hex_to_amount, hex_to_wei, ts_zone_suffix, trimmed
 
 TRANSFER_COLUMNS = ["block_num", "depth", "from_account", "ts", "to_account", "tid",
                     "transfer_type", "value"]
@@ -77,8 +77,8 @@ def dao_addresses(dao_accounts: DataFrame) -> DataFrame:
 
     The header line (trimmed first field ``address``) and empty values are skipped.
     """
-    rows = dao_accounts.where(F.trim(F.col("address")) != F.lit("address"))
-    values = rows.select(F.explode(F.array(F.trim("address"), F.trim("extra_balance_account")))
+    rows = dao_accounts.where(trimmed(F.col("address")) != F.lit("address"))
+    values = rows.select(F.explode(F.array(trimmed("address"), trimmed("extra_balance_account")))
                          .alias("address"))
     return values.where(F.col("address").isNotNull() & (F.col("address") != "")).distinct()
 

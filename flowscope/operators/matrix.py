@@ -17,9 +17,6 @@ from flowscope.functions.joins import broadcast_if_small
 from flowscope.operators.common import attach_one_row
 
 CORES = ("LT", "AU")
-# Largest number of days with edges a snapshot decomposition accepts: the Gram
-# matrix over those days is decomposed inside one task.
-MAX_DAYS = 5000
 
 
 def snapshot_extent(daily: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.joins import lookup_join
-from flowscope.functions.parsing import int_or_zero, require, ts_iso_strict, whole_int
+from flowscope.functions.parsing import int_or_zero, require, ts_iso_strict, whole_int, trimmed
 
 REPOSITORY_FIELDS = ["repository_name", "owner_login", "created_at", "updated_at",
                      "stargazers_count", "forks_count"]
@@ -27,7 +27,7 @@ def clean_repositories(raw: DataFrame) -> DataFrame:
     whole 32-bit integers.  The check is a filter, so it holds even when a
     later step reads only some of the columns.
     """
-    t = raw.select([F.trim(F.col(c)).alias(c) for c in REPOSITORY_FIELDS])
+    t = raw.select([trimmed(F.col(c)).alias(c) for c in REPOSITORY_FIELDS])
     typed = t.select(
         "repository_name", "owner_login",
         ts_iso_strict("created_at").alias("created_at"),
@@ -42,7 +42,7 @@ def clean_repositories(raw: DataFrame) -> DataFrame:
 
 def clean_contributions(raw: DataFrame) -> DataFrame:
     """Trim every field; counts that are not whole 32-bit integers become 0."""
-    t = raw.select([F.trim(F.col(c)).alias(c) for c in CONTRIBUTION_FIELDS])
+    t = raw.select([trimmed(F.col(c)).alias(c) for c in CONTRIBUTION_FIELDS])
     return t.select("repository", "login", int_or_zero("contributions").alias("contributions"))
 
 

@@ -12,7 +12,7 @@ executors:
    that orthonormal basis the (D+1) x (D+1) Gram matrix of X follows from
    G0 and T alone, so a long calendar with few active days costs nothing.
    Each core's small matrix is decomposed with ``numpy.linalg.eigh`` inside
-   one ``applyInPandas`` task; D is checked against ``MAX_DAYS``.
+   one ``applyInPandas`` task; D only grows with the calendar.
 3. Singular values are sqrt(eigenvalues); components below 1e-6 of the
    largest are dropped.  Each left singular vector is signed so that its
    largest-magnitude entry (compared at 9 decimals, earliest day on a tie)
@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.joins import broadcast_if_small
-from flowscope.operators.matrix import CORES, MAX_DAYS, _core_columns
+from flowscope.operators.matrix import CORES, _core_columns
 
 RANK_TOLERANCE = 1e-6
 # day_idx of the compact U row that stands for every empty day.
@@ -157,7 +157,7 @@ def _eig_task(num_days: int, tolerance: float):
 
 
 def snapshot_decomposition(cells_idx: DataFrame, num_days: int,
-                           tolerance: float = RANK_TOLERANCE, max_active_days: int = MAX_DAYS) -> DataFrame:
+                           tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """Singular values and compact left singular vectors of each core's centred matrix X.
 
     ``cells_idx`` holds ``(core, day_idx, col_idx, value)`` of P over a
@@ -166,10 +166,6 @@ def snapshot_decomposition(cells_idx: DataFrame, num_days: int,
     ``day_idx = -1`` carrying the value of every empty day.  Stage the
     result before using it twice, since it runs Python tasks.
     """
-    active = cells_idx.select("core", "day_idx").distinct().groupBy("core").count()
-    most = active.agg(F.max("count")).first()[0] or 0
-    if most > max_active_days:
-        raise ValueError(f"{most} days with edges exceed the supported {max_active_days} for one Gram matrix")
     # Ship this module's task code with the task, so Python workers need only NumPy and pandas.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return (gram_matrix(cells_idx).groupBy("core")

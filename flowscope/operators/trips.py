@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowscope.functions.geo import haversine_km
 from flowscope.functions.joins import fits_broadcast, lookup_join
-from flowscope.functions.parsing import date_us, double_or_zero, int_or_zero, ts_us_minute
+from flowscope.functions.parsing import date_us, double_or_zero, int_or_zero, ts_us_minute, trimmed
 from flowscope.operators.common import attach_one_row, ratio
 
 TRIP_FIELDS = ["trip_id", "duration", "start_date", "start_station", "start_terminal", "end_date",
@@ -33,7 +33,7 @@ WEATHER_TEXT_POSITIONS = (21,)
 
 
 def _trimmed(raw: DataFrame, fields: list[str]) -> DataFrame:
-    return raw.select([F.trim(F.col(c)).alias(c) for c in fields])
+    return raw.select([trimmed(F.col(c)).alias(c) for c in fields])
 
 
 def clean_trips(raw: DataFrame) -> DataFrame:
@@ -230,7 +230,7 @@ def longest_trip_per_station(located: DataFrame) -> DataFrame:
 def weather_days(weather: DataFrame) -> DataFrame:
     """One row per date: ``bad`` when any row of that date reports a weather event."""
     return (weather.groupBy(F.to_date("date").alias("_date"))
-            .agg(F.bool_or(F.trim(F.coalesce("events", F.lit(""))) != "").alias("_bad")))
+            .agg(F.bool_or(trimmed(F.coalesce("events", F.lit(""))) != "").alias("_bad")))
 
 
 def trips_by_weather(located: DataFrame, weather: DataFrame) -> DataFrame:

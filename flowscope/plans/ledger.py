@@ -222,11 +222,18 @@ class LedgerRun:
 # Each function below runs one report or step over the raw exports in
 # ``folder`` with the default thresholds.
 
-def ledger_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the raw transfer export into the transfers table (written, then read back)."""
+def ledger_ingest(spark: SparkSession, folder: str, target: str | None = None,
+                  checkpoint: str | None = None) -> DataFrame:
+    """Clean the raw transfer export into the transfers table (written, then read back).
+
+    With the same ``target`` and ``checkpoint`` as an earlier run, only files
+    that are new since then are added.  Without them, each run writes a table
+    of its own.
+    """
     from flowscope.streaming.ingest import ingest_transfers
     ws = Workspace(spark)
-    return ingest_transfers(spark, folder, ws.path("transfers"), ws.path("transfers_checkpoint"))
+    return ingest_transfers(spark, folder, target or ws.path("transfers"),
+                            checkpoint or ws.path("transfers_checkpoint"))
 
 
 def wei_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,6 @@ helpers serve command-line use and tests.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock handling, adaptive execution
@@ -27,9 +25,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "flowscope", extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect.
 
-    ``spark.checkpoint.dir`` is left alone when the environment already names
-    one (a cluster's shared folder); otherwise a fresh local folder is taken,
-    which only suits single-machine runs such as tests.
+    Jobs that write tables need ``spark.checkpoint.dir``, a folder that all
+    executors share.  Name it in ``extra`` if the environment does not.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
@@ -39,10 +36,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        local_dir = tempfile.mkdtemp(prefix="flowscope-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", local_dir)
-    ensure_checkpoint_dir(spark)
     return spark
 
 

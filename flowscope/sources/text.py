@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from flowscope.functions.parsing import trimmed
 from pyspark.sql import types as T
 
 
@@ -35,7 +37,7 @@ def scan_csv_trimmed(spark: SparkSession, path: str, columns: list[str],
 
 def trim_fields(raw: DataFrame, columns: list[str], header_token: str | None = None) -> DataFrame:
     """Trim every text field, turn NULL into ``''`` and drop header rows."""
-    out = raw.select([F.trim(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in columns])
+    out = raw.select([trimmed(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in columns])
     if header_token is not None:
         out = out.where(F.col(columns[0]) != F.lit(header_token))
     return out
@@ -44,7 +46,7 @@ def trim_fields(raw: DataFrame, columns: list[str], header_token: str | None = N
 def scan_csv_headerless(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Headerless comma text with every field trimmed (NULLs stay NULL)."""
     raw = spark.read.schema(_string_schema(columns)).csv(path)
-    return raw.select([F.trim(F.col(c)).alias(c) for c in columns])
+    return raw.select([trimmed(F.col(c)).alias(c) for c in columns])
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> DataFrame:

@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from flowscope.operators.ledger import clean_transfers
 from flowscope.sources.tables import RAW_SCHEMAS, table_path
 
+# Bounds a batch, whatever the size of the export.
+FILES_PER_BATCH = 1000
+
 
 def transfer_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Cleaned transfers as a streaming DataFrame over a folder of Parquet exports.
 
     ``file_glob`` restricts the folder's files by name (for folders that
@@ -26,13 +29,13 @@ def transfer_stream(spark: SparkSession, source: str, file_glob: str | None = No
     reader = spark.readStream.schema(RAW_SCHEMAS["ledger_transfers"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Files are taken however old they are; by default, one a week older than the newest would be skipped.
+    reader = reader.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files_per_trigger)
     return clean_transfers(reader.parquet(source))
 
 
 def run_transfer_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                        file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Append every not-yet-ingested export file of ``source`` to the table at ``target``."""
     query = (transfer_stream(spark, source, file_glob, max_files_per_trigger).writeStream
              .format("parquet").outputMode("append")
@@ -43,6 +46,5 @@ def run_transfer_ingest(spark: SparkSession, source: str, target: str, checkpoin
 
 def ingest_transfers(spark: SparkSession, folder: str, target: str, checkpoint: str) -> DataFrame:
     """Ingest ``<folder>/ledger_transfers.parquet`` into ``target`` and read the table back."""
-    name = table_path(folder, "ledger_transfers").rsplit("/", 1)[1]
-    run_transfer_ingest(spark, folder, target, checkpoint, file_glob=name)
+    run_transfer_ingest(spark, table_path(folder, "ledger_transfers"), target, checkpoint)
     return spark.read.parquet(target)

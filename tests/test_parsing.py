@@ -64,3 +64,13 @@ def test_haversine(spark):
 def test_single_precision_rounding_option(spark):
     got = _one_column(spark, ["0xde0b6b3a7640000"], lambda c: hex_to_amount(c, float32=True))
     assert math.isclose(got[0], 0.9999999843067494, rel_tol=1e-15)
+
+
+def test_white_space_around_fields_and_after_digits(spark):
+    from pyspark.sql import functions as F
+
+    from flowscope.functions.parsing import trimmed
+    from flowscope.operators.ledger import dao_addresses
+    rows = spark.createDataFrame([("\tabc\r\n", " "), ("address\t", "balance")], "address string, extra_balance_account string")
+    assert spark.range(1).select(trimmed(F.lit("\t a b\r\n"))).first()[0] == "a b"
+    assert [r[0] for r in dao_addresses(rows).collect()] == ["abc"]

@@ -21,3 +21,18 @@ def test_ingest_resumes_and_lands_each_row_once(spark, tables_dir):
     run_transfer_ingest(spark, source, target, checkpoint)
     assert spark.read.parquet(target).count() == 2 * first
     assert first == spark.read.parquet(raw).count()
+
+
+def test_folder_tables_and_old_files_land_and_runs_resume(spark, tables_dir, tmp_path):
+    from flowscope.plans.ledger import ledger_ingest
+    table = tmp_path / "export" / "ledger_transfers.parquet"
+    table.mkdir(parents=True)
+    first = os.path.join(tables_dir, "sf0.001", "ledger_transfers.parquet")
+    rows = spark.read.parquet(first).count()
+    shutil.copy(first, table / "part-0.parquet")
+    target, checkpoint = str(tmp_path / "transfers"), str(tmp_path / "checkpoint")
+    assert ledger_ingest(spark, str(tmp_path / "export"), target, checkpoint).count() == rows
+    shutil.copy(first, table / "part-1.parquet")
+    os.utime(table / "part-1.parquet", (1.5e9, 1.5e9))  # years older than the first file
+    assert ledger_ingest(spark, str(tmp_path / "export"), target, checkpoint).count() == 2 * rows
+    assert ledger_ingest(spark, str(tmp_path / "export"), target, checkpoint).count() == 2 * rows
