@@ -46,5 +46,10 @@ def run_transfer_ingest(spark: SparkSession, source: str, target: str, checkpoin
 
 def ingest_transfers(spark: SparkSession, folder: str, target: str, checkpoint: str) -> DataFrame:
     """Ingest ``<folder>/ledger_transfers.parquet`` into ``target`` and read the table back."""
-    run_transfer_ingest(spark, table_path(folder, "ledger_transfers"), target, checkpoint)
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, "ledger_transfers"))
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(table).isDirectory():
+        run_transfer_ingest(spark, table.toString(), target, checkpoint)
+    else:  # a stream reads folders, so pick the one file out of its folder
+        run_transfer_ingest(spark, folder, target, checkpoint, file_glob=table.getName())
     return spark.read.parquet(target)

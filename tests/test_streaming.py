@@ -36,3 +36,9 @@ def test_folder_tables_and_old_files_land_and_runs_resume(spark, tables_dir, tmp
     os.utime(table / "part-1.parquet", (1.5e9, 1.5e9))  # years older than the first file
     assert ledger_ingest(spark, str(tmp_path / "export"), target, checkpoint).count() == 2 * rows
     assert ledger_ingest(spark, str(tmp_path / "export"), target, checkpoint).count() == 2 * rows
+
+
+def test_single_file_export(spark, tables_dir):
+    from flowscope.plans.ledger import ledger_ingest
+    folder = os.path.join(tables_dir, "sf0.001")
+    assert ledger_ingest(spark, folder).count() == spark.read.parquet(table_path(folder, "ledger_transfers")).count()
