@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Entries of a leaf page, and children of an inner one.
-PAGE = 256
-FANOUT = 16
+PAGE = 512
+FANOUT = 8
 # Vectors of one tree, and queries that are searched in it by one task.
 BLOCK = 20_000
+# Queries that walk down a tree together.
+TOGETHER = 1024
 
 
 class MetricTree:
@@ -48,45 +50,87 @@ class MetricTree:
                 return node | {"children": children, "centers": centers, "radii": np.array([c["radius"] for c in children]),
                                "away": np.linalg.norm(centers - center, axis=1)}
         # Entries by distance from the centre, so that a range of them is a slice.
-        order = np.argsort(away, kind="stable")
+        order = np.lexsort((self.ids[members], away))
         return node | {"entries": members[order], "away": away[order], "vectors": self.vectors[members[order]].astype(float)}
 
-    def search(self, own_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best (score, id) without ``own_id``; the smaller id wins ties."""
-        if self.root is None:
-            return []
-        target = np.append(query.astype(float), 0.0)
-        square = float(target @ target) + self.reach**2
+    def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
+        """The ``k`` best entries for each query, without the entry of its own id; the smaller id wins ties.
+
+        Queries near the same child of the root are searched together, so that
+        a page is read once for all that still need it.
+        """
+        targets = np.column_stack([queries.astype(float), np.zeros(len(queries))])
+        scores = np.full((len(queries), k), -np.inf)
+        ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+        if self.root is not None:
+            centers = self.root.get("centers", self.root["center"][None])
+            side = ((centers**2).sum(axis=1) - 2 * targets @ centers.T).argmin(axis=1)
+            for child in np.unique(side):
+                near = np.flatnonzero(side == child)
+                for start in range(0, len(near), TOGETHER):
+                    group = near[start:start + TOGETHER]
+                    scores[group], ids[group] = self._search_group(own_ids[group], targets[group], k)
+        found = np.isfinite(scores)
+        return pd.DataFrame({"query_id": np.repeat(own_ids, found.sum(axis=1)), "vec_id": ids[found],
+                             "score": scores[found].astype(np.int64)})
+
+    def _search_group(self, own_ids: np.ndarray, targets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        square = (targets**2).sum(axis=1) + self.reach**2
         # Allow for rounding, so that no candidate is lost to it.
         slack = 1e-6 * (1.0 + np.sqrt(square))
-        scores, ids, limit = np.zeros(0), np.zeros(0, dtype=np.int64), np.inf
-        distance = float(np.linalg.norm(target - self.root["center"]))
-        queue, turn = [(max(0.0, distance - self.root["radius"]), 0, distance, self.root)], 0
+        scores = np.full((len(targets), k), -np.inf)
+        ids = np.full((len(targets), k), np.iinfo(np.int64).max)
+        limit = np.full(len(targets), np.inf)
+        distance = np.linalg.norm(targets - self.root["center"], axis=1)
+        # Nodes by the smallest distance that a query of the group may have to an entry below them.
+        queue, turn = [(0.0, 0, np.arange(len(targets)), distance, distance - self.root["radius"], self.root)], 0
         while queue:
-            bound, _, distance, node = heapq.heappop(queue)
-            if bound > limit:
-                break
+            _, _, who, distance, bound, node = heapq.heappop(queue)
+            needed = bound <= limit[who]
+            who, distance = who[needed], distance[needed]
+            if not len(who):
+                continue
             if "children" in node:
-                for i in np.flatnonzero(np.abs(distance - node["away"]) - node["radii"] <= limit):
-                    apart = float(np.linalg.norm(target - node["centers"][i]))
-                    if apart - node["radii"][i] <= limit:
+                for i, child in enumerate(node["children"]):
+                    may = np.abs(distance - node["away"][i]) - node["radii"][i] <= limit[who]
+                    if may.any():
+                        apart = np.linalg.norm(targets[who[may]] - node["centers"][i], axis=1)
                         turn += 1
-                        heapq.heappush(queue, (max(0.0, apart - node["radii"][i]), turn, apart, node["children"][i]))
+                        bound = apart - node["radii"][i]
+                        heapq.heappush(queue, (float(bound.min()), turn, who[may], apart, bound, child))
                 continue
-            a, b = np.searchsorted(node["away"], [distance - limit, distance + limit + slack])
-            near = node["entries"][a:b]
-            # Products of whole numbers far below 2**53 are exact in floating point.
-            products = node["vectors"][a:b] @ target[:-1]
-            use = self.ids[near] != own_id
-            if len(scores) >= k:
-                use &= products >= scores[-1]
-            if use.any():
-                scores, ids = np.concatenate([scores, products[use]]), np.concatenate([ids, self.ids[near][use]])
-                best = np.lexsort((ids, -scores))[:k]
-                scores, ids = scores[best], ids[best]
-            if len(scores) == k:
-                limit = np.sqrt(max(0.0, square - 2 * scores[-1])) + slack
-        return [(int(s), int(i)) for s, i in zip(scores, ids)]
+            start = np.searchsorted(node["away"], (distance - limit[who]).min())
+            end = np.searchsorted(node["away"], (distance + limit[who]).max(), side="right")
+            # Equal vectors can make a leaf longer than a page.
+            for at in range(start, end, PAGE):
+                page = slice(at, min(at + PAGE, end))
+                self._take_better(node["vectors"][page], self.ids[node["entries"][page]], who, own_ids, targets, scores, ids)
+            full = who[np.isfinite(scores[who, -1])]
+            limit[full] = np.sqrt(np.maximum(0.0, square[full] - 2 * scores[full, -1])) + slack[full]
+        return scores, ids
+
+    @staticmethod
+    def _take_better(vectors, entries, who, own_ids, targets, scores, ids) -> None:
+        """Let entries of a page replace worse ones among the best of the queries ``who``."""
+        # Products of whole numbers far below 2**53 are exact in floating point.
+        products = targets[who, :-1] @ vectors.T
+        row, column = np.nonzero(products >= scores[who, -1][:, None])
+        # At an equal score only a smaller id is better.
+        asking, entry = who[row], entries[column]
+        better = (entry != own_ids[asking]) & ((products[row, column] > scores[asking, -1]) | (entry < ids[asking, -1]))
+        row, column = row[better], column[better]
+        if not len(row):
+            return
+        changed, k = np.unique(row), scores.shape[1]
+        owner = np.concatenate([row, np.repeat(changed, k)])
+        score = np.concatenate([products[row, column], scores[who[changed]].ravel()])
+        entry = np.concatenate([entries[column], ids[who[changed]].ravel()])
+        order = np.lexsort((entry, -score, owner))
+        owner, score, entry = owner[order], score[order], entry[order]
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        best = place < k
+        scores[who[owner[best]], place[best]] = score[best]
+        ids[who[owner[best]], place[best]] = entry[best]
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -118,12 +162,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     asked = queries.select(every(trees).alias("tree"), block(sets).alias("set"), "vec_id", "vector")
 
     def search(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if len(stored):
-            tree = MetricTree(stored["vec_id"].to_numpy(), np.stack(stored["vector"]), reach)
-            for query_id, vector in zip(asked["vec_id"], asked["vector"]):
-                rows += [(query_id, vec_id, score) for score, vec_id in tree.search(query_id, np.asarray(vector), k)]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
+        if not len(stored) or not len(asked):
+            return pd.DataFrame(columns=["query_id", "vec_id", "score"], dtype="int64")
+        tree = MetricTree(stored["vec_id"].to_numpy(), np.stack(stored["vector"]), reach)
+        return tree.search(asked["vec_id"].to_numpy(), np.stack(asked["vector"]), k)
 
     found = stored.groupBy("tree", "set").cogroup(asked.groupBy("tree", "set")).applyInPandas(
         search, "query_id long, vec_id long, score long")
