@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.indexing import dense_index
-from flowscope.functions.joins import fits_broadcast, lookup_join
+from flowscope.functions.joins import fits_broadcast, lookup_both
 from flowscope.operators.common import attach_one_row, pct
 from flowscope.operators.ledger import CONTRACT_TYPES
 
@@ -124,7 +124,7 @@ def induced_core(edges: DataFrame, members: DataFrame, core: str,
     """Edges whose sender and receiver are both members, tagged with ``core``.
 
     A bounded member set (the top-k core) is broadcast; an unbounded one goes
-    through :func:`lookup_join`, which splits off hot senders and receivers.
+    through :func:`lookup_both`, which splits off hot senders and receivers.
     """
     m = members.select("account")
     if members_bounded:
@@ -132,9 +132,8 @@ def induced_core(edges: DataFrame, members: DataFrame, core: str,
         both = (edges.join(m.withColumnRenamed("account", "from_account"), "from_account", "left_semi")
                 .join(m.withColumnRenamed("account", "to_account"), "to_account", "left_semi"))
     else:
-        small = fits_broadcast(m)
-        both = lookup_join(lookup_join(edges, m, "from_account", "account", "left_semi", small=small),
-                           m, "to_account", "account", "left_semi", small=small)
+        both = lookup_both(edges, (m, "from_account", "account"), (m, "to_account", "account"), "left_semi",
+                           fits_broadcast(m))
     return both.select(F.lit(core).alias("core"), *EDGE_COLUMNS)
 
 
@@ -158,7 +157,7 @@ def encode_edges(core_edges: DataFrame, index: DataFrame, index_bounded: bool =
     """Core edges with both addresses replaced by node ids.
 
     The index is broadcast when bounded or checked small; otherwise each
-    lookup splits off hot addresses (see :func:`lookup_join`).
+    lookup splits off hot addresses (see :func:`lookup_both`).
     """
     src = index.select(F.col("address").alias("_src"), F.col("idx").alias("from_id"))
     dst = index.select(F.col("address").alias("_dst"), F.col("idx").alias("to_id"))
@@ -166,9 +165,8 @@ def encode_edges(core_edges: DataFrame, index: DataFrame, index_bounded: bool =
         out = (core_edges.join(F.broadcast(src), F.col("from_account") == F.col("_src"), "left")
                .join(F.broadcast(dst), F.col("to_account") == F.col("_dst"), "left"))
     else:
-        small = fits_broadcast(index)
-        out = lookup_join(lookup_join(core_edges, src, "from_account", "_src", "left", small=small),
-                          dst, "to_account", "_dst", "left", small=small)
+        out = lookup_both(core_edges, (src, "from_account", "_src"), (dst, "to_account", "_dst"), "left",
+                          fits_broadcast(index))
     return out.select("core", "date", "tid", "from_id", "to_id", "value")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.functions.joins import fits_broadcast, lookup_join
+from flowscope.functions.joins import fits_broadcast, hot_keys, lookup_both, lookup_join
 from flowscope.operators.ledger import account_set, block_miners, contract_addresses, dao_addresses
 
 # Account type names in rank order (rank 0 first).
@@ -167,20 +167,14 @@ def typed_transfers(transfers: DataFrame, types: DataFrame, types_bounded: bool
     ``sender_types=False`` only the receiver is looked up and ``from_type``
     is NULL, which saves a join where the sender type is unused.
     """
-    receivers = types.select(F.col("address").alias("to_account"), F.col("user_type").alias("to_type"))
-    if types_bounded:
-        def lookup(fact, side, key):
-            return fact.join(F.broadcast(side), key, "left")
-    else:
-        small = fits_broadcast(types)
-
-        def lookup(fact, side, key):
-            return lookup_join(fact, side, key, key, "left", small=small)
+    small = types_bounded or fits_broadcast(types)
+    receivers = (types.select(F.col("address").alias("_to"), F.col("user_type").alias("to_type")), "to_account", "_to")
     if sender_types:
-        senders = types.select(F.col("address").alias("from_account"), F.col("user_type").alias("from_type"))
-        typed = lookup(transfers, senders, "from_account")
+        senders = (types.select(F.col("address").alias("_from"), F.col("user_type").alias("from_type")), "from_account", "_from")
+        typed = lookup_both(transfers, senders, receivers, "left", small)
     else:
-        typed = transfers.withColumn("from_type", F.lit(None).cast("string"))
-    return (lookup(typed, receivers, "to_account")
+        hot = None if small else hot_keys(transfers, "to_account")["to_account"]
+        typed = lookup_join(transfers.withColumn("from_type", F.lit(None).cast("string")), *receivers, "left", small, hot)
+    return (typed
             .select(F.to_date("ts").alias("date"), "block_num", "tid", "transfer_type", "from_type",
                     "from_account", "to_account", "to_type", "value"))

@@ -132,7 +132,7 @@ def price_fit_report(svd_fit: DataFrame, ranked_fit: DataFrame, aligned: DataFra
                       "fit_au_ranked"))
     if before is not None:
         report = report.where(F.col("date") < F.lit(before).cast("date"))
-    return report.orderBy("date")
+    return report
 
 
 def price_fit_as_written(u: DataFrame, coefs: DataFrame, aligned: DataFrame, spine: DataFrame,

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.functions.indexing import dense_index
-from flowscope.functions.joins import broadcast_if_small
 from flowscope.operators.common import attach_one_row
 
 CORES = ("LT", "AU")
@@ -90,25 +89,24 @@ def _core_columns(columns: DataFrame, cores: tuple[str, ...]) -> DataFrame:
 
 
 def center_columns(cells_idx: DataFrame, spine: DataFrame, columns: DataFrame,
-                   num_days: int, cores: tuple[str, ...] = CORES,
-                   max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                   num_days: int, cores: tuple[str, ...] = CORES) -> DataFrame:
     """Dense X: each normalized column minus its mean over all T days, zeros included.
 
     Output ``(core, date, col_idx, value)`` has T x L rows per core by
-    definition.  The days (T per core, spread over all tasks) meet the
-    broadcast column list with each column's mean; the few non-zero cells
-    are then looked up by key, so every output row is plain generated code.
-    Column list and cells are broadcast only when their checked sizes allow.
+    definition.  Only the sparse cells are shuffled, to their column.  There
+    every column makes its own dense rows: one per cell, and one for each of
+    the other days.  The calendar is broadcast to turn day numbers into dates.
     """
     n = int(cells_idx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    means = cells_idx.groupBy("core", "col_idx").agg((F.sum("value") / F.lit(float(num_days))).alias("_mean"))
-    cols = (_core_columns(columns, cores).join(means, ["core", "col_idx"], "left")
-            .select("core", "col_idx", F.coalesce("_mean", F.lit(0.0)).alias("_mean")))
-    days = spine.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "day_idx", "date")
-    cells = cells_idx.select("core", "day_idx", "col_idx", F.col("value").alias("_p"))
-    small_cols = cols.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    grid = (days.repartition(n, "day_idx").join(F.broadcast(cols), "core") if small_cols
-            else cols.join(F.broadcast(days), "core"))
-    lookup = broadcast_if_small(cells, max_broadcast_rows)
-    return (grid.join(lookup, ["core", "day_idx", "col_idx"], "left")
-            .select("core", "date", "col_idx", (F.coalesce("_p", F.lit(0.0)) - F.col("_mean")).alias("value")))
+    filled = cells_idx.groupBy("core", "col_idx").agg(
+        (F.sum("value") / F.lit(float(num_days))).alias("_mean"),
+        F.collect_list(F.struct("day_idx", F.col("value").alias("_p"))).alias("_cells"))
+    cols = (_core_columns(columns, cores).join(filled, ["core", "col_idx"], "left").repartition(n, "core", "col_idx")
+            .select("core", "col_idx", F.coalesce("_mean", F.lit(0.0)).alias("_mean"), "_cells"))
+    empty = F.array_except(F.sequence(F.lit(0), F.lit(num_days - 1)),
+                           F.coalesce(F.col("_cells.day_idx"), F.array().cast("array<int>")))
+    zeros = F.transform(empty, lambda day: F.struct(day.alias("day_idx"), F.lit(0.0).alias("_p")))
+    dense = cols.select("core", "col_idx", "_mean", F.inline(
+        F.concat(F.coalesce("_cells", F.array().cast("array<struct<day_idx:int,_p:double>>")), zeros)))
+    return (dense.join(F.broadcast(spine), "day_idx")
+            .select("core", "date", "col_idx", (F.col("_p") - F.col("_mean")).alias("value")))

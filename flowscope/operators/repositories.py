@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions.joins import lookup_join
 from flowscope.functions.parsing import int_or_zero, require, ts_iso_strict, whole_int, trimmed
 
 REPOSITORY_FIELDS = ["repository_name", "owner_login", "created_at", "updated_at",
@@ -133,7 +132,7 @@ def contributor_star_reach(repos: DataFrame, contribs: DataFrame, more_than: int
     """Logins whose joined repositories carry more than ``more_than`` stars in total."""
     stars = repos.groupBy("repository_name").agg(F.sum("stargazers_count").alias("_stars"))
     rows = contribs.groupBy("login", "repository").agg(F.count(F.lit(1)).alias("_m"))
-    return (lookup_join(rows, stars, "repository", "repository_name", "inner")
+    return (rows.join(stars, F.col("repository") == F.col("repository_name"))
             .groupBy("login").agg(F.sum(F.col("_m") * F.col("_stars")).cast("bigint").alias("total_stars"))
             .where(F.col("total_stars") > more_than)
             .orderBy(F.col("total_stars").desc(), "login"))
@@ -150,7 +149,7 @@ def repository_summary(repos: DataFrame, contribs: DataFrame) -> DataFrame:
 
 def contributions_by_creation_year(repos: DataFrame, contribs: DataFrame) -> DataFrame:
     """Contributions summed over joined rows, by the repository's creation year."""
-    r = repos.select(F.col("repository_name").alias("_name"), F.year("created_at").alias("year"))
-    return (lookup_join(r, _per_name_contributions(contribs), "_name", "repository_name", "inner")
-            .groupBy("year").agg(F.sum("_sum_c").cast("bigint").alias("total_contributions"))
+    r = repos.groupBy("repository_name", F.year("created_at").alias("year")).agg(F.count(F.lit(1)).alias("_n"))
+    return (r.join(_per_name_contributions(contribs), "repository_name")
+            .groupBy("year").agg(F.sum(F.col("_sum_c") * F.col("_n")).cast("bigint").alias("total_contributions"))
             .orderBy("year"))

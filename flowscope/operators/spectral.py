@@ -47,10 +47,10 @@ _EIG_SCHEMA = "core string, component int, sigma double, day_idx int, weight dou
 
 
 def gram_matrix(cells_idx: DataFrame) -> DataFrame:
-    """G0 = P P^T per core: ``(core, i, j, g)`` for day pairs sharing a column."""
+    """G0 = P P^T per core: ``(core, i, j, g)`` for day pairs ``i <= j`` that share a column; G0 is symmetric."""
     a = cells_idx.select("core", "col_idx", F.col("day_idx").alias("i"), F.col("value").alias("vi"))
     b = cells_idx.select("core", "col_idx", F.col("day_idx").alias("j"), F.col("value").alias("vj"))
-    return (a.join(b, ["core", "col_idx"])
+    return (a.join(b, ["core", "col_idx"]).where("i <= j")
             .groupBy("core", "i", "j").agg(F.sum(F.col("vi") * F.col("vj")).alias("g")))
 
 
@@ -138,9 +138,9 @@ def _eig_task(num_days: int, tolerance: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         core = pdf["core"].iloc[0]
         days = np.unique(np.concatenate([pdf["i"].to_numpy(), pdf["j"].to_numpy()]))
-        pos = {int(dd): k for k, dd in enumerate(days)}
+        i, j = np.searchsorted(days, pdf["i"]), np.searchsorted(days, pdf["j"])
         g0 = np.zeros((days.size, days.size))
-        g0[[pos[int(x)] for x in pdf["i"]], [pos[int(x)] for x in pdf["j"]]] = pdf["g"].to_numpy()
+        g0[i, j] = g0[j, i] = pdf["g"].to_numpy()
         sigma, u_days, u_empty = decompose_gram(days, g0, num_days, tolerance)
         r = sigma.size
         rows_days = np.append(days, EMPTY_DAYS) if u_empty is not None else days
@@ -196,15 +196,19 @@ def singular_values(eig: DataFrame) -> DataFrame:
 MAX_BROADCAST_DAYS = 4000
 
 
-def right_vectors(eig: DataFrame, cells_idx: DataFrame) -> DataFrame:
+def right_vectors(eig: DataFrame, cells_idx: DataFrame, columns: DataFrame | None = None,
+                  cores: tuple[str, ...] = CORES) -> DataFrame:
     """V = P^T U S^-1 as ``(core, col_idx, component, loading)``.
 
     Each day's row of U S^-1 is one array (r values); every cell scales its
     day's array, and each column sums the arrays of its at most D cells.
     So the shuffle carries one row per cell rather than one per cell and
-    component.  V has rows only for columns with cells in that core (the
-    other loadings are 0); no centring term is needed because every kept u
-    is orthogonal to the ones vector.
+    component.  No centring term is needed because every kept u is
+    orthogonal to the ones vector.
+
+    Columns without cells in a core have loading 0 there.  Given the pruned
+    ``columns``, V has their rows too, and the node pair of every column as
+    ``from_id`` and ``to_id``; otherwise those rows are left out.
     """
     per_day = (eig.where(F.col("day_idx") >= 0)
                .groupBy("core", "day_idx")
@@ -217,8 +221,15 @@ def right_vectors(eig: DataFrame, cells_idx: DataFrame) -> DataFrame:
               .select("core", "col_idx", F.aggregate(
                   F.slice("_cs", 2, F.greatest(F.size("_cs") - 1, F.lit(1))), F.col("_cs")[0],
                   lambda acc, a: F.zip_with(acc, a, lambda x, y: x + y)).alias("_v")))
-    return (summed.select("core", "col_idx", F.posexplode("_v").alias("_pos", "loading"))
-            .select("core", "col_idx", (F.col("_pos") + 1).cast("int").alias("component"), "loading"))
+    pair = []
+    if columns is not None:
+        pair = ["from_id", "to_id"]
+        ranks = eig.groupBy("core").agg(F.max("component").alias("_rank"))
+        every = columns.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "col_idx", *pair)
+        summed = (every.join(F.broadcast(ranks), "core").join(summed, ["core", "col_idx"], "left")
+                  .withColumn("_v", F.coalesce("_v", F.array_repeat(F.lit(0.0), F.col("_rank")))))
+    return (summed.select("core", "col_idx", *pair, F.posexplode("_v").alias("_pos", "loading"))
+            .select("core", "col_idx", *pair, (F.col("_pos") + 1).cast("int").alias("component"), "loading"))
 
 
 def expand_u(u: DataFrame, spine: DataFrame, components: DataFrame | None = None,
@@ -317,17 +328,15 @@ def component_weights(u: DataFrame, spine: DataFrame, k: int = 6,
 
 
 def low_rank_reconstruction(u: DataFrame, s: DataFrame, v: DataFrame, columns: DataFrame,
-                            spine: DataFrame, k: int = 6, cores: tuple[str, ...] = CORES,
-                            max_broadcast_columns: int = 2_000_000) -> DataFrame:
+                            spine: DataFrame, k: int = 6, cores: tuple[str, ...] = CORES) -> DataFrame:
     """Best rank-min(k, r) approximation of each core's X as dense cells.
 
     Each day carries ``w1..wk`` = sigma * u (pivoted on the compact U and
     spread to the calendar: T rows per core); each pruned column carries
     ``v1..vk`` (0 where the core has no loading).  A cell is the plain sum
     ``w1*v1 + ... + wk*vk``, so the dense output stays in generated code.
-    The join on core broadcasts the column side when its checked size
-    allows and streams the days spread over all tasks; otherwise the days
-    (bounded by the calendar) are broadcast and the columns streamed.
+    The days, which the calendar bounds, are broadcast; the columns are
+    spread over all tasks, and no dense row is shuffled.
     """
     width = max(k, 1)
     ws = [f"_w{i}" for i in range(1, width + 1)]
@@ -343,10 +352,7 @@ def low_rank_reconstruction(u: DataFrame, s: DataFrame, v: DataFrame, columns: D
         F.max(F.when(F.col("component") == i, F.col("loading"))).alias(vs[i - 1]) for i in range(1, width + 1)])
     cols = (_core_columns(columns, cores).join(loadings, ["core", "col_idx"], "left")
             .select("core", "col_idx", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in vs]))
-    if cols.limit(max_broadcast_columns + 1).count() <= max_broadcast_columns:
-        joined = days.repartition(n, "date").join(F.broadcast(cols), "core")
-    else:
-        joined = cols.join(F.broadcast(days), "core")
+    joined = cols.repartition(n, "col_idx").join(F.broadcast(days), "core")
     value = F.lit(0.0)
     for w, c in zip(ws, vs):
         value = value + F.col(w) * F.col(c)

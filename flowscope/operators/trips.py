@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.geo import haversine_km
-from flowscope.functions.joins import fits_broadcast, lookup_join
+from flowscope.functions.joins import fits_broadcast, lookup_both
 from flowscope.functions.parsing import date_us, double_or_zero, int_or_zero, ts_us_minute, trimmed
 from flowscope.operators.common import attach_one_row, ratio
 
@@ -93,7 +93,7 @@ def trip_pairs(trips: DataFrame) -> DataFrame:
     """
     t = trips.select("bike_id", "trip_id", "start_time", "end_time", "start_station", "end_station",
                      F.to_date("start_time").alias("_day"))
-    within = Window.partitionBy("bike_id", "_day").orderBy("start_time", "trip_id")
+    within = Window.partitionBy("bike_id", "_day").orderBy("start_time", "trip_id", "start_station")
     t = t.withColumn("_next", F.lead("start_station").over(within)) \
          .withColumn("_has_next", F.lead(F.lit(True)).over(within))
     firsts = (t.groupBy("bike_id", "_day")
@@ -164,7 +164,7 @@ def trips_with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
     The station list is broadcast after a size check; a list too large for
     that is joined with hot stations (a hub with a large share of all trip
-    ends) split off, see :func:`lookup_join`.  Repeated station names
+    ends) split off, see :func:`lookup_both`.  Repeated station names
     multiply rows.
     """
     st = stations.select("station_name", "latitude", "longitude")
@@ -172,9 +172,8 @@ def trips_with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
                       F.col("longitude").alias("start_lon"))
     end = st.select(F.col("station_name").alias("_end"), F.col("latitude").alias("end_lat"),
                     F.col("longitude").alias("end_lon"))
-    small = fits_broadcast(st)
-    located = lookup_join(lookup_join(trips, start, "start_station", "_start", "inner", small=small),
-                          end, "end_station", "_end", "inner", small=small)
+    located = lookup_both(trips, (start, "start_station", "_start"), (end, "end_station", "_end"), "inner",
+                          fits_broadcast(st))
     return located.select(*TRIP_COLUMNS, "start_lat", "start_lon", "end_lat", "end_lon")
 
 

@@ -25,14 +25,19 @@ LEDGER_TABLES = ("ledger_transfers", "ledger_blocks", "ledger_transactions", "da
 
 
 class LedgerRun:
-    """One run of the ledger jobs over the raw tables of ``folder``."""
+    """One run of the ledger jobs over the raw tables of ``folder``.
+
+    ``transfers_table`` names a table that :func:`ledger_ingest` has written;
+    the run then starts from it instead of cleaning the raw export again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, workspace: Workspace | None = None,
                  min_tx: int = 100, min_days: int = 250, k_active: int = 1000,
                  price_start: dt.date | str | None = None, price_end: dt.date | str | None = None,
-                 price_fill: float = 1.0, write_typed: bool = False):
+                 price_fill: float = 1.0, write_typed: bool = False, transfers_table: str | None = None):
         self.spark = spark
         self.write_typed = write_typed
+        self.transfers_table = transfers_table
         self.raw = TableSet(spark, folder)
         self._workspace = workspace
         self.min_tx, self.min_days, self.k_active = min_tx, min_days, k_active
@@ -47,12 +52,16 @@ class LedgerRun:
     # -- cleaning and labels -------------------------------------------------
     @cached_property
     def transfers_lazy(self) -> DataFrame:
-        """Cleaned transfers as a plan over the raw export (for one-pass reports)."""
+        """Cleaned transfers as a plan over the ingested table or the raw export (for one-pass reports)."""
+        if self.transfers_table:
+            return self.spark.read.parquet(self.transfers_table)
         return ledger.clean_transfers(self.raw["ledger_transfers"])
 
     @cached_property
     def transfers(self) -> DataFrame:
-        """Cleaned transfers, written once and read back."""
+        """Cleaned transfers, written once and read back unless they were ingested before."""
+        if self.transfers_table:
+            return self.transfers_lazy
         return self.workspace.stage(self.transfers_lazy, "transfers")
 
     @cached_property
@@ -187,18 +196,16 @@ class LedgerRun:
 
     @cached_property
     def v(self) -> DataFrame:
-        """V by column index, written once (it has L x r rows)."""
-        return self.workspace.stage(spectral.right_vectors(self.decomposition, self.cells_idx), "v_by_index")
+        """V by column index and node pair, written once (it has L x r rows per core)."""
+        return self.workspace.stage(
+            spectral.right_vectors(self.decomposition, self.cells_idx, self.columns), "v")
 
-    def write_factors(self) -> None:
-        """Write U by date, V by node pair and the singular values as tables."""
+    def write_factors(self) -> dict[str, DataFrame]:
+        """Write U by date, V by node pair and the singular values as tables, and return these."""
         u_by_date = spectral.expand_u(self.u, self.spine).join(F.broadcast(self.spine), "day_idx").select(
             "core", "date", "component", "weight")
-        v_by_pair = self.v.join(self.columns, "col_idx").select(
-            "core", "from_id", "to_id", "component", "loading")
-        self.workspace.write(u_by_date, "u")
-        self.workspace.write(v_by_pair, "v")
-        self.workspace.write(self.s, "singular_values")
+        return {"u": self.workspace.stage(u_by_date, "u"), "v": self.v,
+                "singular_values": self.workspace.stage(self.s, "singular_values")}
 
     # -- price ---------------------------------------------------------------
     @cached_property
@@ -357,7 +364,7 @@ def peer_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ambiguous_tids(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.ambiguous_tids(LedgerRun(spark, folder).typed)
+    return graph.ambiguous_tids(LedgerRun(spark, folder).transfers_lazy)
 
 
 def peer_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,15 +442,15 @@ def center_columns(spark: SparkSession, folder: str) -> DataFrame:
     return matrix.center_columns(run.cells_idx, run.spine, run.columns, run.num_days)
 
 
-def snapshot_pca(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_pca(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Singular values of each core's normalized, centred snapshot matrix.
 
-    Writes the day and column indexes, U by date, V by node pair and the
-    singular values as tables.
+    Writes the day and column indexes (``days``, ``columns``), U by date
+    (``u``), V by node pair (``v``) and ``singular_values`` as tables in the
+    folder ``output``, by default a new one under the checkpoint folder.
     """
-    run = LedgerRun(spark, folder)
-    run.write_factors()
-    return run.s.select("core", "component", "sigma")
+    run = LedgerRun(spark, folder, Workspace(spark, output))
+    return run.write_factors()["singular_values"].select("core", "component", "sigma")
 
 
 def factor_shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -520,9 +527,13 @@ def price_fit_as_written(spark: SparkSession, folder: str, k: int = 4) -> DataFr
 
 
 def price_fit_report(spark: SparkSession, folder: str, before: dt.date | str | None = None,
-                     k: int = 4) -> DataFrame:
-    """Daily price, demeaned price and four component fits; the report table is written."""
-    run = LedgerRun(spark, folder)
+                     k: int = 4, output: str | None = None) -> DataFrame:
+    """Daily price, demeaned price and four component fits; the report table is written.
+
+    With the ``output`` folder of an earlier :func:`snapshot_pca`, the report
+    starts from the tables there.
+    """
+    run = LedgerRun(spark, folder, Workspace(spark, output))
     svd_fit = market.price_fit_svd_order(run.u, run.coefs, run.aligned, run.spine, k)
     ranked_fit = market.price_fit_ranked(run.u, run.ranked, run.aligned, run.spine, k)
     report = market.price_fit_report(svd_fit, ranked_fit, run.aligned, before)

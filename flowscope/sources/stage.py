@@ -4,41 +4,53 @@ A long job writes its intermediate tables (account types, edges, cores,
 daily edges, factors) and reads them back.  That bounds the plan a lost
 executor has to recompute and lets several downstream steps share one scan.
 The folder comes from the session's ``spark.checkpoint.dir``; every job run
-takes a fresh sub-folder, so nothing outside it is ever overwritten.
+takes a fresh sub-folder, so nothing outside it is ever overwritten.  A caller
+may name the folder instead, to find the tables later or to continue from them.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.session import ensure_checkpoint_dir
 
 
 class Workspace:
-    """A run-private folder of Parquet tables under the shared checkpoint folder."""
+    """A folder of Parquet tables: ``root``, or a run-private one under the shared checkpoint folder.
+
+    Tables that an earlier run has completed under ``root`` are read instead
+    of computed again, so name a new folder when the input has changed.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        self._named = root is not None
         if root is None:
             base = ensure_checkpoint_dir(spark).rstrip("/")
             root = f"{base}/tables-{uuid.uuid4().hex}"
         self.root = root.rstrip("/")
-        self.tables: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as table ``name`` (Parquet) and return the table read back."""
+        if self.has(name):
+            return self.spark.read.parquet(self.path(name))
         return parquet_stage(df, self.path(name), partition_by)
 
-    def write(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` as table ``name`` without reading it back; returns the path."""
-        df.write.mode("errorifexists").parquet(self.path(name))
-        self.tables[name] = self.path(name)
-        return self.path(name)
+    def has(self, name: str) -> bool:
+        """Whether an earlier run completed table ``name`` in the folder that the caller named."""
+        if not self._named:
+            return False
+        try:
+            self.spark.read.format("binaryFile").load(f"{self.path(name)}/_SUCCESS")
+        except AnalysisException:
+            return False
+        return True
 
 
 def parquet_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from flowscope.functions.joins import lookup_join
+from flowscope.functions.joins import hot_keys, lookup_join
 
 
 def _fact(spark):
@@ -16,7 +16,7 @@ def test_hot_key_split_matches_plain_join(spark):
                                    "address string, label string")
     for how in ("left", "inner", "left_semi"):
         plain = fact.join(lookup.withColumnRenamed("address", "key"), "key", how)
-        split = lookup_join(fact, lookup, "key", "address", how, max_broadcast_rows=0, sample_fraction=0.5)
+        split = lookup_join(fact, lookup, "key", "address", how, hot=hot_keys(fact, "key", sample_fraction=0.5)["key"])
         assert sorted(map(tuple, split.select(*plain.columns).collect()), key=str) == \
             sorted(map(tuple, plain.collect()), key=str), how
 
@@ -24,7 +24,13 @@ def test_hot_key_split_matches_plain_join(spark):
 def test_hot_rows_never_meet_the_shuffled_lookup(spark):
     fact = _fact(spark)
     lookup = spark.createDataFrame([("hot", "H"), ("k1", "v1")], "address string, label string")
-    split = lookup_join(fact, lookup, "key", "address", "left", max_broadcast_rows=0, sample_fraction=0.5)
+    split = lookup_join(fact, lookup, "key", "address", "left", hot=hot_keys(fact, "key", sample_fraction=0.5)["key"])
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert split.where(F.col("label") == "H").count() == 300
+
+
+def test_hot_keys_are_the_frequent_values_of_each_column(spark):
+    pairs = _fact(spark).selectExpr("key", "if(n < 250, 'big', concat('s', n)) as other")
+    found = hot_keys(pairs, "key", "other", hot_share=0.2, sample_fraction=1.0)
+    assert found == {"key": ["hot"], "other": ["big"]}

@@ -76,3 +76,61 @@ def test_component_weights_and_price_fits(run, dense):
         fit = price.mean() + u[:, :4] @ coef[:4]
         got_fit = np.array([fits[(core, d)] for d, _ in sorted(days.items(), key=lambda x: x[1])])
         assert np.allclose(got_fit, fit, rtol=1e-7, atol=1e-6)
+
+
+def test_right_vectors_are_complete_and_orthonormal(run, dense):
+    columns = run.columns.count()
+    for core, (sigma, _) in dense[0].items():
+        rows = run.v.where(F.col("core") == core).toPandas()
+        v = np.zeros((columns, len(sigma)))
+        v[rows["col_idx"], rows["component"] - 1] = rows["loading"]
+        assert len(rows) == v.size and not rows.duplicated(["from_id", "to_id", "component"]).any()
+        assert np.allclose(v.T @ v, np.eye(len(sigma)), atol=1e-6)
+
+
+def test_factor_shapes_and_spectrum(run, dense):
+    expected, price = dense
+    sigma = {core: s for core, (s, _) in expected.items()}
+    shapes = spectral.factor_shapes(run.s, run.num_days, run.num_columns).collect()
+    assert {tuple(r) for r in shapes} == {
+        (core, len(price), len(s), len(s), run.columns.count(), len(s)) for core, s in sigma.items()}
+    spectrum = spectral.singular_spectrum(run.s).collect()
+    assert [r.component for r in spectrum] == list(range(1, max(map(len, sigma.values())) + 1))
+    for core, name in (("LT", "sigma_lt"), ("AU", "sigma_au")):
+        got = [r[name] for r in spectrum]
+        assert np.allclose(got[:len(sigma[core])], sigma[core], rtol=1e-7, atol=1e-9)
+        assert all(v is None for v in got[len(sigma[core]):])
+
+
+def test_ranked_fit_report_and_price_series(run, dense):
+    expected, price = dense
+    report = market.price_fit_report(
+        market.price_fit_svd_order(run.u, run.coefs, run.aligned, run.spine, k=4),
+        market.price_fit_ranked(run.u, run.ranked, run.aligned, run.spine, k=4), run.aligned).toPandas().sort_values("date")
+    assert np.allclose(report["price"], price) and np.allclose(report["demeaned"], price - price.mean())
+    for core, (sigma, reference) in expected.items():
+        # Components of (nearly) equal singular values may be mixed, so rank the run's own.
+        parts = run.u.where(F.col("core") == core).toPandas()
+        u = np.zeros((len(price), len(sigma)))
+        shared = parts[parts["day_idx"] < 0]
+        u[:, shared["component"] - 1] = shared["weight"].to_numpy()
+        active = parts[parts["day_idx"] >= 0]
+        u[active["day_idx"].unique()] = 0
+        u[active["day_idx"], active["component"] - 1] = active["weight"]
+        coef = price @ u
+        apart = [i for i in range(len(sigma)) if np.abs(np.delete(sigma, i) - sigma[i]).min() > 1e-3 * sigma[0]]
+        assert len(apart) > 4 and np.allclose(coef[apart], (price @ reference)[apart], rtol=1e-6, atol=1e-4)
+        best = np.argsort(-np.abs(coef), kind="stable")
+        ranked = run.ranked.where(F.col("core") == core).orderBy("rank").collect()
+        assert [r.component - 1 for r in ranked] == best.tolist()
+        assert np.allclose([r.coef for r in ranked], coef[best], rtol=1e-9, atol=1e-6)
+        for order, chosen in (("svd", np.arange(min(4, len(coef)))), ("ranked", best[:4])):
+            fit = price.mean() + u[:, chosen] @ coef[chosen]
+            assert np.allclose(report[f"fit_{core.lower()}_{order}"], fit, rtol=1e-7, atol=1e-6)
+    weights = spectral.component_weights(run.u, run.spine)
+    beside = market.weights_vs_price(weights, run.price, scale=100.0)
+    known = {r.date: r.average for r in run.price.collect()}
+    days = {r.date for r in run.spine.collect()}
+    rows = beside.collect()
+    assert len(rows) == 2 * len(days & set(known))
+    assert all(np.isclose(r.price, known[r.date] / 100) for r in rows)

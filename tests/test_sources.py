@@ -3,6 +3,7 @@ import os
 import tempfile
 
 from flowscope.functions.parsing import cast_or_default
+from flowscope.sources.stage import Workspace
 from flowscope.sources.text import scan_csv_headerless, scan_json
 from flowscope.sources.views import sql_over_views
 
@@ -32,3 +33,11 @@ def test_json_and_headerless_scans(spark):
     raw = scan_csv_headerless(spark, csv_dir, ["repository", "login", "contributions"])
     typed = raw.select("repository", "login", cast_or_default("contributions", "int").alias("n"))
     assert sorted(tuple(r) for r in typed.collect()) == [("repo", "alice", 12), ("repo2", "bob", 0)]
+
+
+def test_named_workspace_continues_from_complete_tables(spark, tmp_path):
+    first = Workspace(spark, str(tmp_path / "run")).stage(spark.range(3), "ids")
+    again = Workspace(spark, str(tmp_path / "run"))
+    assert again.has("ids") and not again.has("other")
+    assert again.stage(spark.range(5), "ids").count() == first.count() == 3
+    assert not Workspace(spark).has("ids")
