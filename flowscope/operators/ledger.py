@@ -24,6 +24,9 @@ ISSUING_TYPES = ("GENESIS", "MINED", "UNCLE")
 # Transfer types that show a contract took part in a transaction.
 CONTRACT_TYPES = ("TRANSFER", "SELFDESTRUCT", "CREATION")
 
+# Transfer types that pass existing currency on.
+MOVING_TYPES = ("TRANSACTION", "TRANSFER", "CREATION", "SELFDESTRUCT")
+
 # Raw export field feeding each cleaned column; override for exports that
 # name their fields differently.
 TRANSFER_FIELDS = {
@@ -158,3 +161,59 @@ def daily_supply(transfers: DataFrame) -> DataFrame:
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.select("date", "num_rewards", "issued",
                           F.sum("issued").over(running).alias("cumulative_supply"))
+
+
+def account_balances(raw: DataFrame) -> DataFrame:
+    """Exact wei received, sent and held per account and day with transfers, rewards and fees included.
+
+    ``balance`` covers all transfers up to and including that day; the issuer's
+    is negative.  An unreadable amount counts as 0, a null account gets no
+    rows, and a sum of more than 38 digits is null.
+
+    Transfers are summed per account and day inside each task before the
+    shuffle.  The running sum then sees one row per day of an account.
+    """
+    wei, none = F.coalesce(hex_to_wei("value"), F.lit(0)).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)")
+    sides = F.inline(F.array(
+        F.struct(F.col("from_address").alias("account"), none.alias("received"), F.col("_wei").alias("sent")),
+        F.struct(F.col("to_address").alias("account"), F.col("_wei").alias("received"), none.alias("sent"))))
+    daily = (raw.select("from_address", "to_address", F.to_date(ts_zone_suffix("timestamp")).alias("date"), wei.alias("_wei"))
+             .select("date", sides).where("account is not null")
+             .groupBy("account", "date").agg(F.try_sum("received").alias("received"), F.try_sum("sent").alias("sent")))
+    so_far = Window.partitionBy("account").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.try_subtract("received", "sent").cast("decimal(38,0)")
+    return daily.select("account", "date", "received", "sent", F.when(
+        F.bool_and(change.isNotNull()).over(so_far), F.try_sum(change).over(so_far)).alias("balance"))
+
+
+def reconcile_blocks(blocks: DataFrame, transactions: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Whether the three exports agree on each block's transactions and on who was rewarded for it.
+
+    Per block: the transactions its own row states, those listed and those
+    that moved value, and whether the block's miner got a mining reward.  All
+    exports become flagged rows of ``(block_number, key)``, where the key is a
+    hash or an address.  Two aggregations then replace the joins, and repeated
+    rows collapse in the first.
+    """
+    def flagged(df: DataFrame, key: str, flag: str, *more: str) -> DataFrame:
+        return df.select("block_number", F.col(key).alias("key"), F.lit(True).alias(flag), *more)
+
+    paid = F.col("type") == "MINED"
+    moving = F.col("type").isin("TRANSACTION", "CREATION")
+    rows = flagged(blocks, "miner", "mined", F.col("transaction_count").alias("stated"))
+    for other in (flagged(transactions, "transaction_hash", "listed"),
+                  flagged(transfers.where(paid), "to_address", "rewarded"),
+                  flagged(transfers.where(moving), "transaction_hash", "moved"),
+                  transfers.select("block_number")):
+        rows = rows.unionByName(other, allowMissingColumns=True)
+    flags = ["mined", "listed", "rewarded", "moved"]
+    keys = (rows.where("block_number is not null").groupBy("block_number", "key")
+            .agg(F.max("stated").alias("stated"), *[F.coalesce(F.bool_or(f), F.lit(False)).alias(f) for f in flags]))
+    known = F.col("key").isNotNull()
+    per_block = keys.groupBy("block_number").agg(
+        F.max("stated").alias("stated_transactions"), F.count_if(known & F.col("listed")).alias("listed_transactions"),
+        F.count_if(known & F.col("moved")).alias("moved_transactions"),
+        F.when(F.bool_or("mined"), F.bool_or(known & F.col("mined") & F.col("rewarded"))).alias("miner_rewarded"))
+    same = ((F.col("stated_transactions") == F.col("listed_transactions"))
+            & (F.col("listed_transactions") == F.col("moved_transactions")) & F.col("miner_rewarded"))
+    return per_block.withColumn("agrees", F.coalesce(same, F.lit(False)))

@@ -153,3 +153,25 @@ def contributions_by_creation_year(repos: DataFrame, contribs: DataFrame) -> Dat
     return (r.join(_per_name_contributions(contribs), "repository_name")
             .groupBy("year").agg(F.sum(F.col("_sum_c") * F.col("_n")).cast("bigint").alias("total_contributions"))
             .orderBy("year"))
+
+
+def repository_bus_factor(contributions: DataFrame) -> DataFrame:
+    """The fewest contributors who together made at least half of each repository's contributions.
+
+    Contributors of a repository who made equally many are counted as one
+    row before they are ranked.  Few different totals fit into one sum, so
+    the ranking stays small even for a repository with most contributors.
+    """
+    shares = (contributions.where("contributions >= 1").groupBy("repository", "login")
+              .agg(F.sum("contributions").alias("share"))
+              .groupBy("repository", "share").agg(F.count(F.lit(1)).alias("logins")))
+    whole = Window.partitionBy("repository")
+    larger = whole.orderBy(F.desc("share")).rowsBetween(Window.unboundedPreceding, -1)
+    made = F.col("share") * F.col("logins")
+    ranked = (shares.withColumn("total", F.sum(made).over(whole))
+              .withColumn("made_before", F.coalesce(F.sum(made).over(larger), F.lit(0))))
+    missing = F.col("total") - 2 * F.col("made_before")
+    needed = F.when(missing > 0, F.least(F.expr("(total - 2 * made_before + 2 * share - 1) div (2 * share)"), F.col("logins")))
+    return ranked.groupBy("repository").agg(
+        F.sum("logins").alias("num_contributors"), F.max("total").alias("total_contributions"),
+        F.sum(needed).alias("bus_factor"), (F.max("share") / F.max("total")).alias("top_share"))

@@ -36,7 +36,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions.joins import broadcast_if_small
+from flowscope.functions.joins import broadcast_if_small, fits_broadcast
 from flowscope.operators.matrix import CORES, _core_columns
 
 RANK_TOLERANCE = 1e-6
@@ -357,3 +357,16 @@ def low_rank_reconstruction(u: DataFrame, s: DataFrame, v: DataFrame, columns: D
     for w, c in zip(ws, vs):
         value = value + F.col(w) * F.col(c)
     return joined.select("core", "date", "col_idx", value.alias("value"))
+
+
+def basis_networks(v: DataFrame, nodes: DataFrame, k: int = 6) -> DataFrame:
+    """The first ``k`` right singular vectors as networks: one loading per pair of accounts.
+
+    ``v`` has the node ids of every column, ``nodes`` the address of every id.
+    """
+    small = fits_broadcast(nodes)
+    named = v.where(F.col("component") <= k)
+    for end in ("from", "to"):
+        accounts = nodes.select(F.col("idx").alias(f"{end}_id"), F.col("address").alias(f"{end}_account"))
+        named = named.join(F.broadcast(accounts) if small else accounts, f"{end}_id")
+    return named.select("core", "component", "from_account", "to_account", "loading")

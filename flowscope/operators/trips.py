@@ -82,32 +82,41 @@ def clean_weather(raw: DataFrame) -> DataFrame:
     return t.select(*cols)
 
 
-def trip_pairs(trips: DataFrame) -> DataFrame:
+def journeys(trips: DataFrame) -> DataFrame:
+    """Trips that can be followed: repeats once, without those whose bike number or times were unreadable."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return trips.where((F.col("bike_id") != 0) & (F.col("start_time") != epoch) & (F.col("end_time") != epoch)).distinct()
+
+
+# Which trip comes first where several of one bike start together.
+PAIR_ORDER = ("start_time", "trip_id", "start_station")
+JOURNEY_ORDER = ("start_time", "trip_id", "end_time", "start_station", "end_station")
+
+
+def trip_pairs(trips: DataFrame, order: tuple[str, ...] = PAIR_ORDER, keep_last: bool = False) -> DataFrame:
     """Each trip beside the same bike's next trip: ``(bike_id, trip_id, start_time, end_time,
-    end_station, next_start_station)``; the last trip of a bike has no pair and is omitted.
+    end_station, next_start_station, next_start_time)``; the last trip of a bike has no pair and is
+    omitted, or with ``keep_last`` has nulls there.
 
     The ordering window is partitioned by bike *and* start day, so even a
     bike with a large share of all trips is spread over many tasks.  The
     last trip of each bike-day takes its successor from a one-row-per-bike-
-    day table of first trips, itself ordered per bike.
+    day table of first trips, itself ordered per bike.  ``order`` starts with
+    the start time.
     """
     t = trips.select("bike_id", "trip_id", "start_time", "end_time", "start_station", "end_station",
                      F.to_date("start_time").alias("_day"))
-    within = Window.partitionBy("bike_id", "_day").orderBy("start_time", "trip_id", "start_station")
-    t = t.withColumn("_next", F.lead("start_station").over(within)) \
-         .withColumn("_has_next", F.lead(F.lit(True)).over(within))
-    firsts = (t.groupBy("bike_id", "_day")
-              .agg(F.min(F.struct("start_time", "trip_id", "start_station")).alias("_first")))
+    within = Window.partitionBy("bike_id", "_day").orderBy(*order)
+    t = t.withColumn("_next", F.lead(F.struct("start_time", "start_station")).over(within))
+    firsts = t.groupBy("bike_id", "_day").agg(F.min(F.struct(*order)).alias("_first"))
     by_day = Window.partitionBy("bike_id").orderBy("_day")
-    following = firsts.select("bike_id", "_day",
-                              F.lead(F.col("_first.start_station")).over(by_day).alias("_next_day_start"),
-                              F.lead(F.lit(True)).over(by_day).alias("_has_next_day"))
-    joined = t.join(following, ["bike_id", "_day"], "left")
-    has_next = F.coalesce("_has_next", "_has_next_day", F.lit(False))
-    next_start = F.when(F.col("_has_next").isNotNull(), F.col("_next")).otherwise(F.col("_next_day_start"))
-    return (joined.where(has_next)
+    following = firsts.select("bike_id", "_day", F.lead(
+        F.struct("_first.start_time", "_first.start_station")).over(by_day).alias("_next_day"))
+    joined = t.join(following, ["bike_id", "_day"], "left").withColumn("_then", F.coalesce("_next", "_next_day"))
+    return ((joined if keep_last else joined.where("_then is not null"))
             .select("bike_id", "trip_id", "start_time", "end_time", "end_station",
-                    next_start.alias("next_start_station")))
+                    F.col("_then.start_station").alias("next_start_station"),
+                    F.col("_then.start_time").alias("next_start_time")))
 
 
 def _moved() -> F.Column:
@@ -159,6 +168,68 @@ def relocations_per_bike(trips: DataFrame) -> DataFrame:
             .orderBy(F.col("num_moves").desc(), "bike_id"))
 
 
+def relocation_flows(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """How often bikes were carried from one station to another without a ride, and how far apart these are.
+
+    A bike was carried when a trip ends at a station other than the one where
+    its next trip starts.  The distance is null unless both stations have one
+    known position (a coordinate of 0 is an unreadable one).
+    """
+    flows = (trip_pairs(journeys(trips), JOURNEY_ORDER).where(_moved())
+             .groupBy(F.col("end_station").alias("from_station"), F.col("next_start_station").alias("to_station"))
+             .agg(F.count(F.lit(1)).alias("num_moves")))
+    one_place = ((F.min("latitude") == F.max("latitude")) & (F.min("longitude") == F.max("longitude"))
+                 & (F.min("latitude") != 0) & (F.min("longitude") != 0))
+    places = stations.groupBy("station_name").agg(
+        F.when(one_place, F.struct(F.min("latitude").alias("lat"), F.min("longitude").alias("lon"))).alias("_at"))
+    for end in ("from", "to"):
+        flows = flows.join(places.select(F.col("station_name").alias(f"{end}_station"), F.col("_at").alias(f"_{end}")),
+                           f"{end}_station", "left")
+    return flows.select("from_station", "to_station", "num_moves",
+                        haversine_km("_from.lat", "_from.lon", "_to.lat", "_to.lon").alias("distance_km"))
+
+
+def station_occupancy(trips: DataFrame) -> DataFrame:
+    """Number of bikes standing at each station at every full hour.
+
+    A bike stands where its trip ended until its next trip starts there, or
+    after its last trip until the latest end of all trips.  If the next trip
+    starts elsewhere, nobody knows when the bike was carried, and it counts
+    nowhere in between.
+
+    Each stay becomes one set of hours (24 bits) per calendar day.  These are
+    merged per bike, station and day, so overlapping stays count a bike once,
+    and no task has to hold all trips of one bike or station.
+    """
+    rides = journeys(trips)
+
+    def hours(time):
+        """Full hours since 1970 up to ``time``, and whether it lies past the last of them."""
+        return (F.unix_date(F.to_date(time)) * 24 + F.hour(time),
+                ((F.minute(time) != 0) | (F.second(time) != 0)).cast("int"))
+
+    end, past_end = hours(F.col("end_time"))
+    start, past_start = hours(F.col("next_start_time"))
+    last, _ = hours(F.col("_latest"))
+    stays = (attach_one_row(trip_pairs(rides, JOURNEY_ORDER, keep_last=True), rides.agg(F.max("end_time").alias("_latest")))
+             .where("next_start_time is null or next_start_station = end_station")
+             .select("bike_id", F.col("end_station").alias("station"), (end + past_end).alias("_from"),
+                     F.coalesce(start + past_start - 1, last).alias("_to"))
+             .where("_from <= _to"))
+    day = F.col("_day")
+    first, final = F.greatest(F.col("_from") - day * 24, F.lit(0)), F.least(F.col("_to") - day * 24, F.lit(23))
+    daily = (stays.withColumn("_day", F.explode(F.sequence(F.floor(F.col("_from") / 24).cast("int"),
+                                                          F.floor(F.col("_to") / 24).cast("int"))))
+             .select("bike_id", "station", "_day",
+                     (F.pow(F.lit(2), final + 1) - F.pow(F.lit(2), first)).cast("int").alias("_hours"))
+             .groupBy("bike_id", "station", "_day").agg(F.bit_or("_hours").alias("_hours")))
+    standing = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.getbit("_hours", h) == 1)
+    return (daily.select("station", "_day", F.explode(standing).alias("_hour"))
+            .groupBy("station", "_day", "_hour").agg(F.count(F.lit(1)).alias("bikes"))
+            .select("station", (F.date_from_unix_date("_day").cast("timestamp_ntz")
+                                + F.make_dt_interval(hours=F.col("_hour"))).alias("hour"), "bikes"))
+
+
 def trips_with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Trips with start and end coordinates; trips at unknown stations drop.
 

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.operators import graph, labels, ledger, market, matrix, spectral
+from flowscope.operators import forecast, graph, labels, ledger, market, matrix, reach, spectral
 from flowscope.sources.stage import Workspace
 from flowscope.sources.tables import TableSet
 
@@ -62,7 +62,7 @@ class LedgerRun:
         """Cleaned transfers, written once and read back unless they were ingested before."""
         if self.transfers_table:
             return self.transfers_lazy
-        return self.workspace.stage(self.transfers_lazy, "transfers")
+        return self.workspace.stage(lambda: self.transfers_lazy, "transfers")
 
     @cached_property
     def evidence(self) -> DataFrame:
@@ -71,7 +71,7 @@ class LedgerRun:
 
     @cached_property
     def account_types(self) -> DataFrame:
-        return self.workspace.stage(labels.account_types(self.evidence), "account_types")
+        return self.workspace.stage(lambda: labels.account_types(self.evidence), "account_types")
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -126,7 +126,7 @@ class LedgerRun:
 
     @cached_property
     def node_index(self) -> DataFrame:
-        return self.workspace.stage(graph.node_index(self.core_edges), "node_index")
+        return self.workspace.stage(lambda: graph.node_index(self.core_edges), "node_index")
 
     @cached_property
     def encoded(self) -> DataFrame:
@@ -134,7 +134,7 @@ class LedgerRun:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self.workspace.stage(graph.daily_edges(self.encoded), "daily_edges")
+        return self.workspace.stage(lambda: graph.daily_edges(self.encoded), "daily_edges")
 
     # -- snapshot matrices ---------------------------------------------------
     @cached_property
@@ -151,7 +151,7 @@ class LedgerRun:
 
     @cached_property
     def spine(self) -> DataFrame:
-        return self.workspace.stage(matrix.day_spine(self.extent), "days")
+        return self.workspace.stage(lambda: matrix.day_spine(self.extent), "days")
 
     @property
     def num_nodes(self) -> int:
@@ -163,7 +163,7 @@ class LedgerRun:
 
     @cached_property
     def columns(self) -> DataFrame:
-        return self.workspace.stage(matrix.prune_empty_columns(self.cells, self.extent, self.num_nodes),
+        return self.workspace.stage(lambda: matrix.prune_empty_columns(self.cells, self.extent, self.num_nodes),
                                     "columns")
 
     @cached_property
@@ -176,14 +176,14 @@ class LedgerRun:
 
     @cached_property
     def cells_idx(self) -> DataFrame:
-        return self.workspace.stage(matrix.indexed_cells(self.normalized, self.spine, self.columns),
+        return self.workspace.stage(lambda: matrix.indexed_cells(self.normalized, self.spine, self.columns),
                                     "cells")
 
     # -- decomposition -------------------------------------------------------
     @cached_property
     def decomposition(self) -> DataFrame:
-        eig = spectral.snapshot_decomposition(self.cells_idx, self.num_days)
-        return self.workspace.stage(eig, "decomposition")
+        return self.workspace.stage(
+            lambda: spectral.snapshot_decomposition(self.cells_idx, self.num_days), "decomposition")
 
     @property
     def u(self) -> DataFrame:
@@ -198,7 +198,7 @@ class LedgerRun:
     def v(self) -> DataFrame:
         """V by column index and node pair, written once (it has L x r rows per core)."""
         return self.workspace.stage(
-            spectral.right_vectors(self.decomposition, self.cells_idx, self.columns), "v")
+            lambda: spectral.right_vectors(self.decomposition, self.cells_idx, self.columns), "v")
 
     def write_factors(self) -> dict[str, DataFrame]:
         """Write U by date, V by node pair and the singular values as tables, and return these."""
@@ -538,3 +538,56 @@ def price_fit_report(spark: SparkSession, folder: str, before: dt.date | str | N
     ranked_fit = market.price_fit_ranked(run.u, run.ranked, run.aligned, run.spine, k)
     report = market.price_fit_report(svd_fit, ranked_fit, run.aligned, before)
     return run.workspace.stage(report, "price_fit_report")
+
+
+def basis_networks(spark: SparkSession, folder: str, k: int = 6, output: str | None = None) -> DataFrame:
+    """The account pairs behind each core's ``k`` leading components, with their loadings.
+
+    With the ``output`` folder of an earlier :func:`snapshot_pca`, the job
+    only reads the right singular vectors and the node index there.
+    """
+    run = LedgerRun(spark, folder, Workspace(spark, output))
+    return spectral.basis_networks(run.v, run.node_index, k)
+
+
+def account_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """What every account received, sent and held, for each day on which it took part in a transfer."""
+    return ledger.account_balances(TableSet(spark, folder)["ledger_transfers"])
+
+
+def ledger_reconciliation(spark: SparkSession, folder: str, file_format: str = "parquet",
+                          rejected: str | None = None) -> DataFrame:
+    """Compare the block, transaction and transfer exports block by block.
+
+    The exports may be JSON lines (``file_format="json"``).  Unreadable lines
+    are then written as tables in the folder ``rejected``, by default a new
+    one under the checkpoint folder.
+    """
+    if file_format == "json" and rejected is None:
+        rejected = Workspace(spark).path("unreadable")
+    raw = TableSet(spark, folder, file_format, rejected)
+    return ledger.reconcile_blocks(raw["ledger_blocks"], raw["ledger_transactions"], raw["ledger_transfers"])
+
+
+def genesis_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account that money issued at genesis could have reached, and when at the earliest."""
+    raw = TableSet(spark, folder)["ledger_transfers"]
+    moved = "value > 0 and from_account is not null and to_account is not null"
+    starts = ledger.clean_transfers(raw.where("type = 'GENESIS'")).where(moved)
+    links = ledger.clean_transfers(raw.where(F.col("type").isin(*ledger.MOVING_TYPES) & F.col("block_number").isNotNull()))
+    return reach.earliest_arrivals(links.where(moved).withColumnRenamed("block_num", "block"),
+                                   starts.select(F.col("to_account").alias("account")), Workspace(spark))
+
+
+def price_forecast(spark: SparkSession, folder: str, cutoff: str = "2021-12-01", k: int = 4,
+                   output: str | None = None) -> DataFrame:
+    """Fit the price on network structure before ``cutoff`` and forecast the days after it.
+
+    Writes the forecast and its errors on training and held-out days as tables
+    ``price_forecast`` and ``price_forecast_errors`` in ``output``, by default
+    a new folder under the checkpoint folder.
+    """
+    run, target = LedgerRun(spark, folder), Workspace(spark, output)
+    days = target.stage(lambda: forecast.price_forecast(run.edges, run.price, cutoff, run.workspace, k), "price_forecast")
+    target.stage(lambda: forecast.forecast_errors(days), "price_forecast_errors")
+    return days

@@ -292,3 +292,38 @@ DAILY_PEER_ACTIVITY = "WITH " + _EDGES + """
 SELECT date, count(*) AS num_transactions, count(DISTINCT from_account) AS num_senders,
        count(DISTINCT to_account) AS num_receivers, sum(value) AS value_moved
 FROM edges GROUP BY date"""
+
+ACCOUNT_BALANCES = "WITH " + _TRANSFERS + """,
+amounts AS (
+  SELECT from_address, to_address, CASE WHEN has_prefix THEN coalesce(wei_exact, 0) ELSE 0 END AS wei,
+         CAST(coalesce(CASE WHEN regexp_full_match(coalesce(head, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                            THEN try_cast(head AS TIMESTAMP) END, TIMESTAMP '1970-01-01 00:00:00') AS DATE) AS date
+  FROM wei),
+daily AS (
+  SELECT account, date, sum(received) AS received, sum(sent) AS sent FROM (
+    SELECT from_address AS account, date, 0 AS received, wei AS sent FROM amounts
+    UNION ALL SELECT to_address, date, wei, 0 FROM amounts)
+  WHERE account IS NOT NULL GROUP BY ALL)
+SELECT account, date, received, sent, sum(received - sent) OVER (PARTITION BY account ORDER BY date) AS balance
+FROM daily"""
+
+LEDGER_RECONCILIATION = """
+WITH numbers AS (
+  SELECT block_number FROM ledger_blocks UNION SELECT block_number FROM ledger_transactions
+  UNION SELECT block_number FROM ledger_transfers),
+stated AS (SELECT block_number, max(transaction_count) AS n, max(miner) AS miner FROM ledger_blocks GROUP BY ALL),
+listed AS (SELECT block_number, count(DISTINCT transaction_hash) AS n FROM ledger_transactions GROUP BY ALL),
+moved AS (SELECT block_number, count(DISTINCT transaction_hash) AS n FROM ledger_transfers
+          WHERE type IN ('TRANSACTION', 'CREATION') GROUP BY ALL),
+compared AS (
+  SELECT block_number, s.n AS stated_transactions, coalesce(l.n, 0) AS listed_transactions,
+         coalesce(m.n, 0) AS moved_transactions,
+         CASE WHEN s.block_number IS NOT NULL THEN (s.block_number, s.miner) IN (
+           SELECT (block_number, to_address) FROM ledger_transfers WHERE type = 'MINED' AND block_number IS NOT NULL)
+         END AS miner_rewarded
+  FROM numbers LEFT JOIN stated s USING (block_number) LEFT JOIN listed l USING (block_number)
+  LEFT JOIN moved m USING (block_number)
+  WHERE block_number IS NOT NULL)
+SELECT *, coalesce(stated_transactions = listed_transactions AND listed_transactions = moved_transactions
+                   AND miner_rewarded, false) AS agrees
+FROM compared"""

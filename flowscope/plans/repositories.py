@@ -77,3 +77,8 @@ def repository_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def contributions_by_creation_year(spark: SparkSession, folder: str) -> DataFrame:
     return R.contributions_by_creation_year(_repos(spark, folder), _contribs(spark, folder))
+
+
+def repository_bus_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """How few people made half of all contributions to each repository."""
+    return R.repository_bus_factor(_contribs(spark, folder))

@@ -79,3 +79,14 @@ FROM joined GROUP BY repository_name, stargazers_count, forks_count"""
 CONTRIBUTIONS_BY_CREATION_YEAR = _JOINED + """
 SELECT CAST(year(created_at) AS INTEGER) AS year, CAST(sum(contributions) AS BIGINT) AS total_contributions
 FROM joined GROUP BY 1"""
+
+REPOSITORY_BUS_FACTOR = "WITH " + _CONTRIBS[1:] + r""",
+shares AS (
+  SELECT repository, login, sum(contributions) AS share FROM contribs WHERE contributions >= 1 GROUP BY ALL),
+ranked AS (
+  SELECT *, sum(share) OVER (PARTITION BY repository) AS total,
+         sum(share) OVER (PARTITION BY repository ORDER BY share DESC, login ROWS UNBOUNDED PRECEDING) - share AS before
+  FROM shares)
+SELECT repository, count(*) AS num_contributors, max(total)::BIGINT AS total_contributions,
+       count(*) FILTER (2 * before < total) AS bus_factor, max(share) / max(total)::DOUBLE AS top_share
+FROM ranked GROUP BY repository"""

@@ -9,8 +9,8 @@ from flowscope.sources.stage import Workspace
 from flowscope.sources.tables import TableSet
 
 
-def _trips(spark: SparkSession, folder: str) -> DataFrame:
-    return T.clean_trips(TableSet(spark, folder)["bike_trips"])
+def _trips(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    return T.clean_trips(TableSet(spark, folder, file_format)["bike_trips"])
 
 
 def _located(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,9 +18,9 @@ def _located(spark: SparkSession, folder: str) -> DataFrame:
     return T.trips_with_stations(_trips(spark, folder), stations)
 
 
-def trip_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the raw trip lines and write the trips table."""
-    return Workspace(spark).stage(_trips(spark, folder), "trips")
+def trip_load(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Clean the raw trip lines (``parquet``, ``csv`` or ``json``) and write the trips table."""
+    return Workspace(spark).stage(_trips(spark, folder, file_format), "trips")
 
 
 def clean_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +86,14 @@ def longest_trip_per_station(spark: SparkSession, folder: str) -> DataFrame:
 def trips_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     weather = T.clean_weather(TableSet(spark, folder)["daily_weather"])
     return T.trips_by_weather(_located(spark, folder), weather)
+
+
+def relocation_flows(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Between which stations bikes are carried without a ride, how often and how far."""
+    stations = T.clean_stations(TableSet(spark, folder, file_format)["bike_stations"])
+    return T.relocation_flows(_trips(spark, folder, file_format), stations)
+
+
+def station_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes standing at each station at every full hour."""
+    return T.station_occupancy(_trips(spark, folder))

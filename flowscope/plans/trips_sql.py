@@ -145,3 +145,32 @@ days AS (SELECT CAST(date AS DATE) AS d, bool_or(coalesce(events, '') <> '') AS
 SELECT CASE WHEN bad THEN 'bad' ELSE 'good' END AS weather, count(*) AS num_trips,
        avg(trip_duration) AS mean_duration, avg(distance_km) AS mean_distance_km
 FROM dist JOIN days ON CAST(dist.start_time AS DATE) = days.d GROUP BY 1"""
+
+_JOURNEYS = _TRIPS[1:] + r""",
+journeys AS (
+  SELECT DISTINCT * FROM trips WHERE bike_id <> 0 AND start_time <> TIMESTAMP '1970-01-01' AND end_time <> TIMESTAMP '1970-01-01'),
+followed AS (
+  SELECT *, lead(start_station) OVER w AS next_station, lead(start_time) OVER w AS next_time
+  FROM journeys
+  WINDOW w AS (PARTITION BY bike_id ORDER BY start_time, trip_id, end_time, start_station, end_station))"""
+
+STATION_OCCUPANCY = "WITH " + _JOURNEYS + r""",
+hours AS (
+  SELECT unnest(generate_series((SELECT date_trunc('hour', min(end_time)) FROM journeys),
+                                (SELECT max(end_time) FROM journeys), INTERVAL 1 HOUR)) AS hour)
+SELECT end_station AS station, hour, count(DISTINCT bike_id) AS bikes
+FROM followed JOIN hours
+  ON hour >= end_time AND ((next_time IS NULL AND hour <= (SELECT max(end_time) FROM journeys))
+                           OR (next_station = end_station AND hour < next_time))
+GROUP BY ALL"""
+
+RELOCATION_FLOWS = "WITH " + _JOURNEYS + "," + _STATIONS[1:] + r""",
+places AS (
+  SELECT station_name, min(latitude) AS lat, min(longitude) AS lon FROM stations GROUP BY station_name
+  HAVING count(DISTINCT (latitude, longitude)) = 1 AND min(latitude) <> 0 AND min(longitude) <> 0)
+SELECT end_station AS from_station, next_station AS to_station, count(*) AS num_moves,
+       any_value(2 * 6371 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+         + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
+FROM followed LEFT JOIN places a ON a.station_name = end_station LEFT JOIN places b ON b.station_name = next_station
+WHERE next_station <> end_station
+GROUP BY ALL"""

@@ -11,6 +11,7 @@ may name the folder instead, to find the tables later or to continue from them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,15 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` (Parquet) and return the table read back."""
+    def stage(self, df: DataFrame | Callable[[], DataFrame], name: str,
+              partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as table ``name`` (Parquet) and return the table read back.
+
+        A function that makes the DataFrame is only called if the table is not there yet.
+        """
         if self.has(name):
             return self.spark.read.parquet(self.path(name))
-        return parquet_stage(df, self.path(name), partition_by)
+        return parquet_stage(df() if callable(df) else df, self.path(name), partition_by)
 
     def has(self, name: str) -> bool:
         """Whether an earlier run completed table ``name`` in the folder that the caller named."""

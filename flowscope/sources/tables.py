@@ -1,4 +1,4 @@
-"""Declared schemas for the raw exports and a reader for a folder of Parquet tables.
+"""Declared schemas for the raw exports and a reader for a folder of tables.
 
 Declaring the schema skips inference and lets Spark read only the columns a
 job uses (the scan's ``ReadSchema`` shows the pruned set).
@@ -7,6 +7,7 @@ job uses (the scan's ``ReadSchema`` shows the pruned set).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
@@ -69,23 +70,58 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``folder`` with its declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet",
+               rejected: str | None = None) -> DataFrame:
+    """Read raw table ``name`` from ``folder`` with its declared schema.
+
+    ``file_format`` is ``parquet``, ``csv`` (``<name>.csv``: comma text with
+    double quotes and without a header line; header lines inside the data are
+    left to the cleaning step) or ``json`` (``<name>.json``: one object per
+    line).  JSON lines that cannot be read are left out; with ``rejected``
+    they are written as a new table of that path.
+    """
+    if file_format not in ("parquet", "csv", "json"):
+        raise ValueError("file_format must be 'parquet', 'csv' or 'json'")
+    path = table_path(folder, name)
+    if file_format != "parquet":
+        path = f"{path.removesuffix('.parquet')}.{file_format}"
+    if file_format == "json":
+        good, bad = parse_json_lines(spark.read.text(path), RAW_SCHEMAS[name])
+        if rejected is not None:
+            bad.write.mode("errorifexists").parquet(rejected)
+        return good
     reader = spark.read
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    if file_format == "csv":
+        return reader.option("escape", '"').csv(path)
+    return reader.parquet(path)
+
+
+def parse_json_lines(lines: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Split text ``lines`` (column ``value``) into typed rows and a table of unreadable lines (``line``)."""
+    with_error = T.StructType([*schema.fields, T.StructField("_unreadable", S)])
+    parsed = (lines.where(F.trim("value") != "")
+              .withColumn("_row", F.from_json("value", with_error, {"columnNameOfCorruptRecord": "_unreadable"})))
+    bad = F.col("_row").isNull() | F.col("_row._unreadable").isNotNull()
+    return (parsed.where(~bad).select(*[F.col("_row")[name].alias(name) for name in schema.names]),
+            parsed.where(bad).select(F.col("value").alias("line")))
 
 
 class TableSet:
-    """Lazily read raw tables of one folder, each at most once per job."""
+    """Lazily read raw tables of one folder, each at most once per job.
+
+    With ``rejected``, unreadable JSON lines go to ``<rejected>/<name>``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet", rejected: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.file_format, self.rejected = file_format, rejected
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            rejected = f"{self.rejected.rstrip('/')}/{name}" if self.rejected else None
+            self._cache[name] = read_table(self.spark, self.folder, name, self.file_format, rejected)
         return self._cache[name]

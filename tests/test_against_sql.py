@@ -91,6 +91,14 @@ def test_ledger_step(run, name):
     assert compare(got, duck_frame(run.raw.folder, getattr(ledger_sql, name.upper()))) == []
 
 
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", ["account_balances", "ledger_reconciliation"])
+def test_raw_ledger_job(spark, name, scale):
+    folder = data_dir(scale)
+    got = spark_frame(getattr(ledger_jobs, name)(spark, folder))
+    assert compare(got, duck_frame(folder, getattr(ledger_sql, name.upper()))) == []
+
+
 def test_account_history_job(spark):
     folder = data_dir("sf0.01")
     got = spark_frame(ledger_jobs.account_history(spark, folder))
