@@ -136,6 +136,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000
 
     At most ``rows_per_class`` documents of each class are used, taken in the
     order of a hash of their id.  That bounds the fit, which runs in one task.
+    Where it takes a smaller share of one class than of the other, the sigmoid
+    is moved back to the shares that the classes have among all labels.
     Null labels and null ids are not used.  A document labelled twice counts
     with its lower label.
     """
@@ -144,6 +146,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000
     good, poor = (known.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_class)
                   for label in (1, 0))
     sample = good.unionAll(poor)
+    taken = {r["_label"]: min(1.0, rows_per_class / r["count"]) for r in known.groupBy("_label").count().collect()}
 
     def indicators(batches):
         for batch in batches:
@@ -164,8 +167,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000
              .groupBy().applyInPandas(fit_all, "weights binary, bias double, slope double, offset double").first())
     if found is None:
         return fit([], np.zeros(0))
+    shift = float(np.log(taken.get(0, 1.0) / taken.get(1, 1.0)))
     return QualityModel(np.frombuffer(found.weights, dtype=np.float32).astype(float), found.bias, found.slope,
-                        found.offset)
+                        found.offset + shift)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -64,6 +64,19 @@ def test_quality_separates_held_out_texts(spark, documents):
     assert kept.columns == documents([]).columns and 430 < kept.count() < 460
 
 
+def test_quality_scores_keep_the_shares_of_all_labels(spark, documents):
+    draw = random.Random(3)
+    # Nine of ten texts are good, and half of the words say nothing about it.
+    good = [draw.random() < 0.9 for _ in range(3000)]
+    rows = [(i, " ".join(draw.choices(["tree", "stone", "river"] + ["leaf" if g else "rust"] * draw.randint(0, 1), k=6)))
+            for i, g in enumerate(good)]
+    labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, quality int")
+    for rows_per_class in (150, 3000):
+        model = quality.train_quality(documents(rows), labels, rows_per_class)
+        scores = [r.score for r in quality.score_quality(documents(rows), model).collect()]
+        assert abs(sum(scores) / len(scores) - 0.9) < 0.04
+
+
 def test_quality_without_labels(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int")
     model = quality.train_quality(documents([(1, "a")]), none)
