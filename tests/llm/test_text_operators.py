@@ -122,3 +122,35 @@ def test_license_wording_must_agree(documents):
     got = license_scan.find_licenses(documents(rows)).collect()
     assert Counter((r.doc_id, r.license) for r in got) == {(2, "GPL-3.0-or-later"): 1, (6, "MIT"): 3, (6, "CC-BY-NC-4.0"): 1}
     assert next(r.wording for r in got if r.doc_id == 2) == "-published +issued"
+
+
+GNU_HEADER = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as "
+              "published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.")
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+       "following conditions are met:\n1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions "
+       "in binary form must reproduce the above copyright notice.\n{}THIS SOFTWARE IS PROVIDED BY THE AUTHOR")
+ENDORSE = "3. Neither the name of the author may be used to endorse or promote products.\n"
+
+
+@pytest.mark.parametrize(("text", "license"), [
+    (GNU_HEADER.format("General Public License", 2), "GPL-2.0-or-later"),
+    (GNU_HEADER.format("General Public License", 3), "GPL-3.0-or-later"),
+    (GNU_HEADER.format("Affero General Public License", 3), "AGPL-3.0-or-later"),
+    (GNU_HEADER.format("Lesser General Public License", 3), "LGPL-3.0-or-later"),
+    (GNU_HEADER.format("Lesser General Public License", "2.1"), "LGPL-2.1-or-later"),
+    ("It is licensed under the GNU General Public License, version 3 or later.", "GPL-3.0-or-later"),
+    (BSD.format(""), "BSD-2-Clause"),
+    (BSD.format(ENDORSE), "BSD-3-Clause"),
+    ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+    ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */", "(GPL-2.0-only WITH Linux-syscall-note) OR MIT"),
+])
+def test_licenses_with_similar_wording(text, license):
+    found = license_scan.Scanner(license_scan.TEMPLATES).scan(f"Before.\n{text}\nAfter.")
+    assert [f.license for f in found] == [license]
+
+
+def test_templates_of_the_caller_need_no_usual_word(documents):
+    own = [("Unlicense", "This is free and unencumbered software released into the public domain."),
+           ("GPL-3.0-or-later", license_scan.TEMPLATES[10][1])]
+    rows = [(1, f"Some words. {own[0][1]}"), (2, GNU_HEADER.format("Affero General Public License", 3)), *ODD]
+    assert [(r.doc_id, r.license) for r in license_scan.find_licenses(documents(rows), own).collect()] == [(1, "Unlicense")]
