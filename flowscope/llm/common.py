@@ -60,6 +60,13 @@ def likely_in(df: DataFrame, key: Column, others: DataFrame, other_key: Column,
     match stay.  Some others stay too, more of them the fuller the bitmap is,
     so a join must follow; this only spares it the shuffle of wide rows.
     """
+    marked = mark_likely(df, key, others, other_key, "_found", buckets)
+    return marked.where("_found" if inside else "not _found").select(*df.columns)
+
+
+def mark_likely(df: DataFrame, key: Column, others: DataFrame, other_key: Column, name: str,
+                buckets: int = 2048) -> DataFrame:
+    """Add a column ``name`` that is true for all rows whose ``key`` occurs in ``others``, and for some others."""
     bits = buckets * 32768
 
     def place(column: Column) -> Column:
@@ -72,7 +79,7 @@ def likely_in(df: DataFrame, key: Column, others: DataFrame, other_key: Column,
     byte = F.conv(F.hex(F.substr("_bitmap", (F.col("_position") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = F.coalesce(F.getbit(byte, (F.col("_position") % 8).cast("int")) == 1, F.lit(False))
     return (placed.join(F.broadcast(bitmap), F.bitmap_bucket_number("_bit") == F.col("_bucket"), "left")
-            .where(found if inside else ~found).select(*df.columns))
+            .select(*df.columns, found.alias(name)))
 
 
 def text_slices(batches: Iterator, column: str = "text", size: int = 4_000_000) -> Iterator:

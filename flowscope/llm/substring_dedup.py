@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.llm.common import text_slices
+from flowscope.llm.common import mark_likely, text_slices
 from flowscope.llm.words import BASES, run_hashes, word_hashes, word_spans
 
 WINDOW = 50
@@ -41,8 +41,8 @@ def _anchors(batches):
     """
     positions = np.isin(np.arange(PERIOD), COVER)
     for part in text_slices(batches):
-        keys, docs, spots = [], [], []
-        for doc, text in zip(part.column("_doc").to_pylist(), part.column("text").to_pylist()):
+        keys, docs, digests, spots = [], [], [], []
+        for doc, digest, text in zip(*(part.column(c).to_pylist() for c in ("_doc", "_digest", "text"))):
             hashes = word_hashes(*word_spans((text or "").encode()))
             if len(hashes) < WINDOW:
                 continue
@@ -51,6 +51,7 @@ def _anchors(batches):
             keys += [runs[at], run_hashes(hashes, len(hashes), BASES[0])]
             spots += [at, [WHOLE_TEXT]]
             docs.append(np.full(len(at) + 1, doc))
+            digests.append(np.full(len(at) + 1, digest))
         if not keys:
             continue
         key, doc, spot = np.concatenate(keys), np.concatenate(docs), np.concatenate(spots).astype(np.int32)
@@ -60,8 +61,9 @@ def _anchors(batches):
         rows = np.concatenate([np.flatnonzero(open_), np.flatnonzero(known)])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.where(np.arange(len(rows)) < open_.sum(), key[rows], doc[rows].astype(np.uint64)).view(np.int64)),
-             pa.array(doc[rows]), pa.array(spot[rows]), pa.array(np.arange(len(rows)) >= open_.sum())],
-            ["key", "_doc", "spot", "known"])
+             pa.array(doc[rows]), pa.array(np.concatenate(digests)[rows]), pa.array(spot[rows]),
+             pa.array(np.arange(len(rows)) >= open_.sum())],
+            ["key", "_doc", "_digest", "spot", "known"])
 
 
 def _windows(batches):
@@ -70,12 +72,12 @@ def _windows(batches):
     A copy of a whole earlier text needs none: each of its windows is there.
     """
     for part in text_slices(batches):
-        firsts, seconds, docs, spots, copies = [], [], [], [], []
-        for doc, text, marks in zip(part.column("_doc").to_pylist(), part.column("text").to_pylist(),
-                                    part.column("spots")):
+        firsts, seconds, docs, digests, spots, copies = [], [], [], [], [], []
+        for doc, digest, text, marks in zip(*(part.column(c).to_pylist() for c in ("_doc", "_digest", "text")),
+                                            part.column("spots")):
             marks = marks.values.to_numpy()
             if marks.min() == WHOLE_TEXT:
-                copies.append(doc)
+                copies.append((doc, digest))
                 continue
             spans = word_spans(text.encode())
             hashes = word_hashes(*spans)
@@ -87,18 +89,20 @@ def _windows(batches):
             seconds.append(run_hashes(word_hashes(*spans, BASES[1]), WINDOW, BASES[0])[at])
             spots.append(at)
             docs.append(np.full(len(at), doc))
+            digests.append(np.full(len(at), digest))
         none = np.zeros(0, dtype=np.int64)
         first, second = (np.concatenate([none.view(np.uint64), *x]) for x in (firsts, seconds))
         doc, spot = np.concatenate([none, *docs]), np.concatenate([none, *spots])
         known = _first_per_group([first, second], doc)[0] < doc if len(doc) else none.astype(bool)
-        copy = np.array(copies, dtype=np.int64)
+        copy, copy_digest = np.array(copies, dtype=np.int64).reshape(-1, 2).T
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([np.where(known, doc.view(np.uint64), first).view(np.int64), copy])),
              pa.array(np.concatenate([np.where(known, 0, second).view(np.int64), copy])),
              pa.array(np.concatenate([doc, copy])),
+             pa.array(np.concatenate([none, *digests, copy_digest])),
              pa.array(np.concatenate([spot, np.full(len(copy), WHOLE_TEXT)]).astype(np.int32)),
              pa.array(np.concatenate([known, np.ones(len(copy), dtype=bool)]))],
-            ["key", "key2", "_doc", "spot", "known"])
+            ["key", "key2", "_doc", "_digest", "spot", "known"])
 
 
 def _keep(batches):
@@ -136,28 +140,35 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept`` (the other words, joined by one space).  ``doc_id`` is an integer
-    and identifies a text: rows that repeat it do not remove each other's
-    words, and if their texts differ, what is removed from one is removed at
-    the same places of the other.  A null ``doc_id`` comes after all others.
-    Null and empty texts have no words.  Other columns are not used.
+    and says which document is earlier: rows that repeat it do not remove each
+    other's words, whether or not their texts differ.  A null ``doc_id`` comes
+    after all others.  Null and empty texts have no words.  Other columns are
+    not used.
     """
-    # The identifier for joins is never null, so both joins can read one shuffle of the texts.
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("_doc"), "text")
-    anchors = texts.select("_doc", "text").mapInArrow(_anchors, "key long, _doc long, spot int, known boolean")
+    # The identifier for joins is never null, so both joins can read one shuffle of the texts.  Texts that may share it
+    # are told apart by a digest; elsewhere that is zero, which takes no room in the many rows of anchors.
+    ids = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).alias("_doc"), "text")
+    repeats = ids.groupBy("_doc").count().where("count > 1")
+    texts = mark_likely(ids, F.col("_doc"), repeats, F.col("_doc"), "_repeats").select(
+        "doc_id", "_doc", F.when(F.col("_repeats"), F.xxhash64("text")).otherwise(F.lit(0)).alias("_digest"), "text")
+    anchors = texts.select("_doc", "_digest", "text").mapInArrow(
+        _anchors, "key long, _doc long, _digest long, spot int, known boolean")
     same = Window.partitionBy("key")
     shared = anchors.withColumns({"_least": F.min("_doc").over(same), "_most": F.max("_doc").over(same)}).where(
         F.col("known") | F.when(F.col("spot") == WHOLE_TEXT, F.col("_least") < F.col("_doc"))
         .otherwise(F.col("_least") < F.col("_most")))
 
     def by_document(found: DataFrame) -> DataFrame:
-        return found.groupBy(F.col("_doc").alias("_found")).agg(F.collect_list("spot").alias("spots"))
+        return found.groupBy(F.col("_doc").alias("_found"), F.col("_digest").alias("_found_digest")).agg(
+            F.collect_list("spot").alias("spots"))
 
-    windows = (texts.join(by_document(shared), F.col("_doc") == F.col("_found"))
-               .select("_doc", "text", "spots", "doc_id")  # the same columns as below, for the same shuffle
-               .mapInArrow(_windows, "key long, key2 long, _doc long, spot int, known boolean"))
+    same_text = (F.col("_doc") == F.col("_found")) & (F.col("_digest") == F.col("_found_digest"))
+    windows = (texts.join(by_document(shared), same_text)
+               .select("_doc", "_digest", "text", "spots", "doc_id")  # the same columns as below, for the same shuffle
+               .mapInArrow(_windows, "key long, key2 long, _doc long, _digest long, spot int, known boolean"))
     earlier = F.min("_doc").over(Window.partitionBy("key", "key2"))
     repeated = windows.withColumn("_least", earlier).where(F.col("known") | (F.col("_least") < F.col("_doc")))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (texts.join(by_document(repeated), F.col("_doc") == F.col("_found"), "left")
+    return (texts.join(by_document(repeated), same_text, "left")
             .select("doc_id", "text", "spots")
             .mapInArrow(_keep, f"doc_id {kind}, n_words long, n_removed long, kept string"))

@@ -36,6 +36,20 @@ def texts():
 
 
 def test_repeated_passages(documents, texts):
+    got = compare_passages(documents, texts)
+    assert sum(r.n_removed for r in got) > 5000
+    assert remove_repeated_passages(documents([])).count() == 0
+
+
+def test_passages_of_texts_that_share_an_identifier(documents):
+    passage, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "pq")
+    rows = [(1, passage), (2, other), (None, f"{other} a b {passage}"), (None, "short"), (None, None), (None, f"c {other} " * 2),
+            (3, passage), (3, f"{other} d"), (3, "e " + " ".join(f"r{i}" for i in range(90))), (3, None)]
+    got = compare_passages(documents, rows)
+    assert sum(r.n_removed for r in got) == 60 * 6
+
+
+def compare_passages(documents, texts):
     first, want = {}, Counter()
     split = [(i, (t or "").encode().split()) for i, t in texts]
     last = float("inf")
@@ -51,8 +65,7 @@ def test_repeated_passages(documents, texts):
         want[i, len(w), len(gone), b" ".join(x for k, x in enumerate(w) if k not in gone).decode()] += 1
     got = remove_repeated_passages(documents(texts)).collect()
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept) for r in got) == want
-    assert sum(r.n_removed for r in got) > 5000
-    assert remove_repeated_passages(documents([])).count() == 0
+    return got
 
 
 def groups_by_brute_force(rows):
