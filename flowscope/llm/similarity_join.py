@@ -173,7 +173,7 @@ def parts(found: np.ndarray) -> list[tuple[int, np.ndarray]]:
 
 def _prefixes(frequent: np.ndarray):
     """Describe each text's set and say at which shingles it may meet similar sets."""
-    names = ["doc_id", "node", "n_shingles", "unit", "outline", "key", "least"]
+    names = ["doc_id", "node", "n_shingles", "unit", "outline", "key", "least", "digest"]
 
     def describe(batches):
         for part in text_slices(batches):
@@ -196,11 +196,13 @@ def _prefixes(frequent: np.ndarray):
                     owners.append(np.full(len(first), unit, dtype=np.int64))
 
             def batch(count, **columns):
-                types = [part.column("doc_id").type, pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+                types = [part.column("doc_id").type, pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(),
+                         pa.int64()]
                 return pa.RecordBatch.from_arrays(
                     [pa.array(columns[n], t) if n in columns else pa.nulls(count, t) for n, t in zip(names, types)], names)
 
-            yield batch(part.num_rows, doc_id=part.column("doc_id").to_pylist(), node=nodes, n_shingles=sizes)
+            yield batch(part.num_rows, doc_id=part.column("doc_id").to_pylist(), node=nodes, n_shingles=sizes,
+                        digest=part.column("digest").to_pylist())
             if not keys:
                 continue
             units = list(outlines.values())
@@ -304,20 +306,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
     (smallest ``doc_id`` reachable by links) and ``n_links`` (similar rows).
     Null texts and texts without words have no shingles and are linked with
-    nothing.  ``doc_id`` identifies a text; rows that repeat it are linked if
-    their texts are similar.  A null ``doc_id`` never names a component.  An
+    nothing.  Rows that repeat a ``doc_id`` are linked if their texts are
+    similar.  A null ``doc_id`` never names a component.  An
     empty table gives no rows, and other columns are not used.
     """
+    return _grouped(docs).drop("digest")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``near_duplicates`` with a digest of each text, as identifiers may be null or repeat."""
     spark, workspace = docs.sparkSession, Workspace(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     frequent = _frequent_shingles(texts, docs.count())
     described = workspace.stage(texts.mapInArrow(
         _prefixes(frequent),
-        f"doc_id {kind}, node long, n_shingles long, unit long, outline binary, key long, least long"), "described")
-    rows = described.where("n_shingles is not null and unit is null").select("doc_id", "node", "n_shingles")
+        f"doc_id {kind}, node long, n_shingles long, unit long, outline binary, key long, least long, digest long"),
+        "described")
+    rows = described.where("n_shingles is not null and unit is null").select(
+        "doc_id", "node", "n_shingles", "digest")
     nodes = workspace.stage(rows.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies")), "nodes")
+        F.min("doc_id").alias("first_doc"), F.coalesce(F.min_by("digest", "doc_id"), F.min("digest")).alias("first_digest"),
+        F.count(F.lit(1)).alias("copies")), "nodes")
     units = workspace.stage(described.where("outline is not null").groupBy("unit").agg(
         *[F.first(c).alias(c) for c in ("node", "n_shingles", "outline")]), "units")
 
@@ -339,10 +349,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     blocks = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
     members = workspace.stage(
-        nodes.where("first_doc is not null").join(clusters, "node").join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
-        .withColumnRenamed("first_doc", "doc_id"), "members")
-    gathered = (likely_in(texts, F.col("doc_id"), members, F.col("doc_id")).join(members, "doc_id")
+        nodes.join(clusters, "node").join(blocks, "component")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")), "members")
+    gathered = (likely_in(texts, F.xxhash64("doc_id", "digest"), members, F.xxhash64("first_doc", "first_digest"))
+                .join(members, F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("digest") == F.col("first_digest")))
                 .groupBy("node", "component", "n_blocks", "block", "copies").agg(F.min("text").alias("text")))
     pairs = gathered.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
         "node", "component", "block", "copies", "text",
@@ -359,12 +369,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "labels")
     return rows.join(labels, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "digest")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` that name their group of near-duplicates, with all their columns."""
     others = Workspace(docs.sparkSession).stage(
-        near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_other")).distinct(), "others")
-    doubtful, sure = (likely_in(docs, F.col("doc_id"), others, F.col("_other"), inside=side) for side in (True, False))
-    return sure.unionByName(doubtful.join(others, F.col("doc_id") == F.col("_other"), "left_anti"))
+        _grouped(docs).where("not doc_id <=> component_id")
+        .select(F.col("doc_id").alias("_other"), F.col("digest").alias("_digest")).distinct(), "others")
+    doubtful, sure = (likely_in(docs, F.xxhash64("doc_id", F.xxhash64("text")), others, F.xxhash64("_other", "_digest"),
+                                inside=side) for side in (True, False))
+    same = F.col("doc_id").eqNullSafe(F.col("_other")) & (F.xxhash64("text") == F.col("_digest"))
+    return sure.unionByName(doubtful.join(others, same, "left_anti"))

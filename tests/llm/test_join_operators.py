@@ -95,6 +95,16 @@ def test_near_duplicates(documents, texts, monkeypatch, block, meeting, whole):
     assert Counter((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in got) == groups_by_brute_force(texts)
 
 
+def test_similar_texts_with_null_or_repeated_identifiers(documents):
+    a, b, c = ([f"{x}{i}" for i in range(60)] for x in "abc")
+    near = [" ".join([*t, "end"]) for t in (a, b, c)]
+    rows = [(1, " ".join(a)), (None, near[0]), (2, " ".join(b)), (7, near[1]), (7, near[2]), (8, " ".join(c)), (None, "alone")]
+    got = near_duplicates(documents(rows)).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in got) == groups_by_brute_force(rows)
+    kept = {(r.doc_id, r.text) for r in keep_one_of_each(documents(rows)).collect()}
+    assert kept == {rows[i] for i in (0, 2, 4, 6)}
+
+
 def test_one_large_group_of_near_copies(documents):
     draw = random.Random(4)
     base = [f"b{i}" for i in range(80)]
