@@ -94,3 +94,17 @@ def text_slices(batches: Iterator, column: str = "text", size: int = 4_000_000)
         for start, end in zip(edges, edges[1:]):
             if end > start:
                 yield batch.slice(int(start), int(end - start))
+
+
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """Identify every text by two numbers that are never null: ``_doc`` and ``_digest``.
+
+    ``_doc`` is ``doc_id``, the largest number for null.  Texts that may share
+    it are told apart by a digest; elsewhere that is zero, which takes no room
+    in tables with many rows for each text.  Returns ``doc_id``, ``_doc``,
+    ``_digest`` and ``text``.
+    """
+    ids = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("_doc"), "text")
+    repeats = ids.groupBy("_doc").count().where("count > 1")
+    return mark_likely(ids, F.col("_doc"), repeats, F.col("_doc"), "_repeats").select(
+        "doc_id", "_doc", F.when(F.col("_repeats"), F.xxhash64("text")).otherwise(F.lit(0)).alias("_digest"), "text")

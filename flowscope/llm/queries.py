@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.llm import (bpe, exact_dedup, language_id, license_scan, mixing, quality, sharding, similarity_join,
-                           substring_dedup, vector_search)
+from flowscope.llm import (bpe, exact_dedup, language_id, lexical_search, license_scan, merkle_manifest, mixing, quality,
+                           sharding, similarity_join, substring_dedup, suffix_dedup, vector_search)
 from flowscope.llm.common import held_out, read_documents
 from flowscope.sources.tables import table_path
 
@@ -75,3 +75,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products for every twentieth embedding, among all others."""
     vectors = vector_search.whole_vectors(spark.read.parquet(table_path(folder, "embeddings")))
     return vector_search.top_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one has."""
+    return suffix_dedup.remove_repeated_bytes(read_documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search_documents(read_documents(spark, folder),
+                                           spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests and proofs of all documents, checked against copies of which about half have lost their line breaks."""
+    lossy = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
+    manifest = merkle_manifest.build_manifest(read_documents(spark, folder), lossy)
+    folded = merkle_manifest.folded_root(F.col("received_leaf"), F.col("path"))
+    return manifest.select("doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("path")).alias(
+        "proof_sha256"), folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
