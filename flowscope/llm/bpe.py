@@ -11,13 +11,18 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
+from flowscope.llm.common import text_slices
+
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Punctuation that is common between words, in and outside ASCII.
+MARKS = r"!-/:-@\[-`{-~\u2013\u2014\u2018-\u201f\u2026\u3001\u3002\u3008-\u3011\uff01\uff08\uff09\uff0c\uff1a\uff1b\uff1f"
 # Places where every match of SPLIT that reaches them ends, whatever stands further left or right: no match goes
 # on from a character that is not white space into white space, or from a letter or digit into punctuation.
-STABLE = regex.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \t\n\r])|(?<=[\p{L}\p{N}])(?=[!-/:-@\[-`{-~])")
-# The library's own splitter fails on white space of about a million characters.
-LONGEST_SPLIT = 50_000
+STABLE = regex.compile(rf"(?<=[^\s\x1c-\x1f\x85])(?=[ \t\n\r])|(?<=[\p{{L}}\p{{N}}])(?=[{MARKS}])")
+# The library's splitter fails on white space of about a million characters.  In such a run, SPLIT matches all but the
+# last character, or all of them at the end of the text.
+LONG_SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}+")
 
 
 def read_ranks(spark: SparkSession, path: str | None = None) -> bytes:
@@ -62,10 +67,14 @@ class TreeEncoder:
         return self._join(text, start, middle, end, self._encode(text, start, middle), self._encode(text, middle, end))
 
     def _whole(self, text: str) -> np.ndarray:
-        if len(text) <= LONGEST_SPLIT:
-            return np.asarray(self.library.encode_to_numpy(text, disallowed_special=()), dtype=np.int32)
-        pieces = (self.library._encode_single_piece(m[0]) for m in regex.finditer(SPLIT, text))
-        return np.fromiter((i for piece in pieces for i in piece), dtype=np.int32)
+        parts, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [self.library.encode_to_numpy(text[done:run.start()], disallowed_special=()),
+                      self.library._encode_single_piece(text[run.start():end])]
+            done = end
+        parts.append(self.library.encode_to_numpy(text[done:], disallowed_special=()))
+        return np.concatenate(parts).astype(np.int32)
 
     def _join(self, text: str, start: int, middle: int, end: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Encode anew what lies between the stable places nearest to ``middle``, and keep the tokens beyond them."""
@@ -97,10 +106,18 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays) if arrays else np.zeros(0, np.int32))
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+def _encoded(encoder: TreeEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches, size=1_000_000):
+        ids = _lists([encoder.encode(text or "") for text in part.column("text").to_pylist()])
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+
+
+def _decoded(encoder: TreeEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in batches:
+        column = part.column("ids")
+        ids, ends = column.values.to_numpy(), column.offsets.to_numpy()
+        decoded = pa.array([encoder.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), column, decoded], ["doc_id", "ids", "decoded"])
 
 
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -108,25 +125,23 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     A null text counts as empty and has no ids.  Other columns are not used.
     """
-    def encode(batches):
-        encoder = TreeEncoder(ranks)
-        for part in _slices(batches):
-            ids = _lists([encoder.encode(text or "") for text in part.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _encoded(TreeEncoder(ranks), batches), f"doc_id {kind}, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Decode ``ids``: returns ``doc_id``, ``ids`` and the bytes they spell as ``decoded``."""
-    def decode(batches):
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(TreeEncoder(ranks), batches), f"doc_id {kind}, ids array<int>, decoded binary")
+
+
+def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Encode every text and decode its ids, like the two functions above but with one encoder for each task."""
+    def both(batches):
         encoder = TreeEncoder(ranks)
-        for part in _slices(batches):
-            column = part.column("ids")
-            ids, ends = column.values.to_numpy(), column.offsets.to_numpy()
-            decoded = pa.array([encoder.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), column, decoded], ["doc_id", "ids", "decoded"])
+        return _decoded(encoder, _encoded(encoder, batches))
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, decoded binary")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(both, f"doc_id {kind}, ids array<int>, decoded binary")

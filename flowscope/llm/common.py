@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from flowscope.sources.tables import table_path
 SPACES = r"[\x20\x09-\x0D]+"
 WORDS = r"[^\x20\x09-\x0D]+"
 
+DOCUMENT = ("doc_id", "text", "lang", "source")
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
@@ -60,8 +63,9 @@ def likely_in(df: DataFrame, key: Column, others: DataFrame, other_key: Column,
     match stay.  Some others stay too, more of them the fuller the bitmap is,
     so a join must follow; this only spares it the shuffle of wide rows.
     """
-    marked = mark_likely(df, key, others, other_key, "_found", buckets)
-    return marked.where("_found" if inside else "not _found").select(*df.columns)
+    packed = df.select(F.struct("*").alias("row"), key.alias("key"))
+    marked = mark_likely(packed, F.col("key"), others, other_key, "found", buckets)
+    return marked.where("found" if inside else "not found").select("row.*")
 
 
 def mark_likely(df: DataFrame, key: Column, others: DataFrame, other_key: Column, name: str,
@@ -72,14 +76,31 @@ def mark_likely(df: DataFrame, key: Column, others: DataFrame, other_key: Column
     def place(column: Column) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(bits))
 
-    bitmap = (others.select(place(other_key).alias("_bit")).distinct()
-              .groupBy(F.bitmap_bucket_number("_bit").alias("_bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bitmap")))
-    placed = df.withColumn("_bit", place(key)).withColumn("_position", F.bitmap_bit_position("_bit"))
-    byte = F.conv(F.hex(F.substr("_bitmap", (F.col("_position") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = F.coalesce(F.getbit(byte, (F.col("_position") % 8).cast("int")) == 1, F.lit(False))
-    return (placed.join(F.broadcast(bitmap), F.bitmap_bucket_number("_bit") == F.col("_bucket"), "left")
-            .select(*df.columns, found.alias(name)))
+    bitmap = (others.select(place(other_key).alias("bit")).distinct()
+              .groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap")))
+    # The caller's columns travel as one, so that none has the name of a helper.
+    placed = df.select(F.struct("*").alias("row"), place(key).alias("bit")).withColumn(
+        "position", F.bitmap_bit_position("bit"))
+    byte = F.conv(F.hex(F.substr("bitmap", (F.col("position") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (F.col("position") % 8).cast("int")) == 1, F.lit(False))
+    return (placed.join(F.broadcast(bitmap), F.bitmap_bucket_number("bit") == F.col("bucket"), "left")
+            .select("row.*", found.alias(name)))
+
+
+def packs_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``stage``, which returns rows of a table of documents, add columns without meeting the caller's.
+
+    It gets the columns in ``DOCUMENT`` by name and all others packed in one.
+    """
+    @functools.wraps(stage)
+    def packed(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        own = [c for c in docs.columns if c in DOCUMENT]
+        others = [c for c in docs.columns if c not in DOCUMENT]
+        rows = docs.select(*own, F.struct(*others).alias("others")) if others else docs
+        return stage(rows, *args, **kwargs).select(
+            *[F.col(c) if c in own else F.col("others")[c].alias(c) for c in docs.columns])
+    return packed
 
 
 def text_slices(batches: Iterator, column: str = "text", size: int = 4_000_000) -> Iterator:

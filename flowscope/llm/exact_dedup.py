@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.llm.common import SPACES, likely_in
+from flowscope.llm.common import SPACES, likely_in, packs_columns
 from flowscope.sources.stage import Workspace
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
+def exact_duplicates(docs: DataFrame, part_bytes: int = 64_000_000) -> DataFrame:
     """Find the documents whose texts are equal once white space is normalised.
 
     The normalised texts are range-partitioned by sampled splitters and sorted
-    externally, which puts equal texts side by side; each text is compared
-    with its neighbour in full.  The splitters are the start of the text, its
-    digest and a salt from the identifier.  They are short, however long the
-    texts are, and the salt lets them cut through a group of copies that holds
-    a large share of all rows.  The runs found in each salt are then combined
-    by digest.
+    externally, which puts equal texts side by side.  Each text is compared
+    with its neighbour in full, and a run of equal ones is a group.  The
+    splitters are the start of the text and its digest, which are short,
+    however long the texts are.  Where the copies of one text take more than
+    ``part_bytes``, further splitters cut through them, and the runs on both
+    sides of a cut are compared and combined in the same way.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (smallest ``doc_id``
     among equal texts), ``group_size``, ``kept`` and ``text_sha256`` (of the
@@ -26,26 +26,43 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     last.  Of repeated rows with the smallest identifier only one is kept.
     Other columns are not used; an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    workspace = Workspace(docs.sparkSession)
     text = F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " ")
-    keyed = docs.select("doc_id", text.alias("_text")).select(
-        "*", F.left("_text", F.lit(16)).alias("_head"), F.sha2("_text", 256).alias("text_sha256"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("_salt"))
-    splitters = ["_head", "text_sha256", "_salt"]
-    run = Window.partitionBy(*splitters, "_text").orderBy(F.col("doc_id").asc_nulls_last())
-    workspace = Workspace(spark)
-    rows = workspace.stage(
-        keyed.repartitionByRange(*splitters)
-        .select("doc_id", "text_sha256", (F.row_number().over(run) == 1).alias("_first")), "runs")
-    groups = workspace.stage(
-        rows.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
-        "groups")
-    return rows.join(groups, "text_sha256").select(
+    keyed = docs.select("doc_id", text.alias("text")).select(
+        "*", F.left("text", F.lit(16)).alias("head"), F.sha2("text", 256).alias("text_sha256"))
+    sizes = keyed.groupBy("text_sha256").agg(F.sum(F.octet_length("text") + 64).alias("bytes"))
+    large = workspace.stage(sizes.where(F.col("bytes") > part_bytes), "large")
+    # At most one row for each part_bytes of the input.
+    split = keyed.join(F.broadcast(large), "text_sha256", "left").withColumn(
+        "part", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("bytes") / part_bytes)), F.lit(-1)))
+    splitters = ["head", "text_sha256", "part"]
+    in_order = Window.partitionBy(*splitters).orderBy("text", F.col("doc_id").asc_nulls_last())
+    rows = (split.repartitionByRange(*splitters)
+            .withColumn("first", F.coalesce(F.lag("text").over(in_order) != F.col("text"), F.lit(True)))
+            .withColumn("run", F.count_if("first").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .select("doc_id", *splitters, "run", "first", F.when(F.col("first") & (F.col("part") >= 0), F.col("text"))
+                    .alias("sample")))
+    run = Window.partitionBy(*splitters, "run")
+    runs = workspace.stage(rows.select("*", F.min("doc_id").over(run).alias("keep_id"),
+                                       F.count(F.lit(1)).over(run).alias("group_size")), "runs")
+
+    # The runs of large groups: one row with its text for each part.
+    neighbours = Window.partitionBy("text_sha256").orderBy("sample", "part")
+    cut = runs.where(F.col("sample").isNotNull()).withColumn(
+        "new", F.coalesce(F.lag("sample").over(neighbours) != F.col("sample"), F.lit(True))).withColumn(
+        "group", F.count_if("new").over(neighbours.rowsBetween(Window.unboundedPreceding, 0)))
+    group = Window.partitionBy("text_sha256", "group")
+    combined = cut.select("text_sha256", "part", "run", F.min("keep_id").over(group).alias("keep_id"),
+                          F.sum("group_size").over(group).alias("group_size"))
+    whole = runs.where("part < 0").select("doc_id", "keep_id", "group_size", "first", "text_sha256")
+    parts = runs.where("part >= 0").drop("keep_id", "group_size").join(combined, ["text_sha256", "part", "run"]).select(
+        whole.columns)
+    return whole.unionByName(parts).select(
         "doc_id", "keep_id", "group_size",
-        (F.col("_first") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
+        (F.col("first") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
 
 
+@packs_columns
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Keep the first document of each group of equal texts, with all columns of ``docs``.
 

@@ -31,9 +31,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of what they decode to."""
-    ranks = bpe.read_ranks(spark)
-    decoded = bpe.decode_documents(bpe.encode_documents(read_documents(spark, folder), ranks), ranks)
-    return decoded.select(
+    return bpe.round_trip(read_documents(spark, folder), bpe.read_ranks(spark)).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

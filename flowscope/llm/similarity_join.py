@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.llm.common import likely_in, text_slices
+from flowscope.llm.common import likely_in, packs_columns, text_slices
 from flowscope.llm.components import connected_components
 from flowscope.llm.words import run_hashes, word_hashes, word_spans
 from flowscope.sources.stage import Workspace
@@ -372,6 +372,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
         F.coalesce("n_links", F.lit(0)).alias("n_links"), "digest")
 
 
+@packs_columns
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` that name their group of near-duplicates, with all their columns."""
     others = Workspace(docs.sparkSession).stage(

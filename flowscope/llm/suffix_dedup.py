@@ -166,9 +166,14 @@ def _repeated(rows: pa.Table, done: int) -> tuple[pa.RecordBatch, np.ndarray]:
     joined = found[1:] & found[:-1] & (owner[1:] == owner[:-1])
     heads, tails = np.flatnonzero(found & ~np.r_[False, joined][:len(found)]), np.flatnonzero(
         found & ~np.r_[joined, False][:len(found)])
-    row = np.concatenate([copies, owner[heads]])
-    start = np.concatenate([np.zeros(len(copies), np.int64), inner[heads]])
-    stop = np.concatenate([lengths[copies], inner[tails] + WINDOW])
+    # They hold for every row with these bytes: a document can have them several times.
+    other = np.flatnonzero(docs[first[codes]] == docs)
+    counts = np.bincount(codes[owner[heads]], minlength=len(first))
+    each = counts[codes[other]]
+    ranges = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each - (np.cumsum(counts) - counts)[codes[other]], each)
+    row = np.concatenate([copies, np.repeat(other, each)])
+    start = np.concatenate([np.zeros(len(copies), np.int64), inner[heads][ranges]])
+    stop = np.concatenate([lengths[copies], inner[tails][ranges] + WINDOW])
     row, start, stop = (x[row >= done] for x in (row, start, stop))
     return pa.RecordBatch.from_arrays(
         [pa.array(docs[row]), pa.array(digests[row]), pa.array((begins[row] + start).astype(np.int32)),
