@@ -41,8 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode each text, and decode the ids again as the text that a model will see."""
-    ranks = bpe.read_ranks(spark)
-    return bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, bpe.read_ranks(spark)).select(
         "doc_id", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
