@@ -156,7 +156,7 @@ def label_coverage(types: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def typed_transfers(transfers: DataFrame, types: DataFrame, types_bounded: bool = False,
-                    sender_types: bool = True) -> DataFrame:
+                    sender_types: bool = True, times: bool = False) -> DataFrame:
     """Every transfer with the account types of both ends and its calendar date.
 
     ``types`` is broadcast when its checked size allows (``types_bounded``
@@ -165,7 +165,8 @@ def typed_transfers(transfers: DataFrame, types: DataFrame, types_bounded: bool
     all fees, an exchange wallet) are joined against a broadcast of their
     few type rows and only the rest is shuffled.  With
     ``sender_types=False`` only the receiver is looked up and ``from_type``
-    is NULL, which saves a join where the sender type is unused.
+    is NULL, which saves a join where the sender type is unused.  With
+    ``times`` the time ``ts`` is kept beside the date.
     """
     small = types_bounded or fits_broadcast(types)
     receivers = (types.select(F.col("address").alias("_to"), F.col("user_type").alias("to_type")), "to_account", "_to")
@@ -177,4 +178,4 @@ def typed_transfers(transfers: DataFrame, types: DataFrame, types_bounded: bool
         typed = lookup_join(transfers.withColumn("from_type", F.lit(None).cast("string")), *receivers, "left", small, hot)
     return (typed
             .select(F.to_date("ts").alias("date"), "block_num", "tid", "transfer_type", "from_type",
-                    "from_account", "to_account", "to_type", "value"))
+                    "from_account", "to_account", "to_type", "value", *(["ts"] if times else [])))

@@ -32,6 +32,34 @@ def daily_price(candles: DataFrame, start: dt.date | str | None = None,
             .select("date", "high", "low", ((F.col("high") + F.col("low")) / 2).alias("average")))
 
 
+def transfer_prices(transfers: DataFrame, candles: DataFrame) -> DataFrame:
+    """Value each of ``transfers`` at the midpoint of the latest candle that is not after it.
+
+    Each day gets its own candles and the last one before it, so the right one
+    is found among a few after a join on the day, also behind gaps.  Transfers
+    after the last day with candles look there.  Adds ``candle_time``,
+    ``price`` and ``worth``, null before the first candle; repeated candles
+    change nothing.
+    """
+    time = F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, date)")
+    points = candles.select(time.cast("date").alias("day"), F.struct(
+        time.alias("candle_time"), ((F.col("high") + F.col("low")) / 2).alias("price")).alias("candle")).distinct()
+    by_day = points.groupBy("day").agg(F.array_sort(F.collect_list("candle")).alias("candles"))
+    days = points.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    # One row per day, so one task can carry the last candle on.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.join(by_day, "day", "left").select("day", F.concat(
+        F.array(F.last(F.element_at("candles", -1), ignorenulls=True).over(earlier)),
+        F.coalesce("candles", F.array().cast(by_day.schema["candles"].dataType))).alias("candles"))
+    end = points.agg(F.max("day")).first()[0]
+    day = F.least(F.col("ts").cast("date"), F.lit(end).cast("date"))
+    latest = F.array_max(F.filter("candles", lambda c: c["candle_time"] <= F.col("ts")))
+    return (transfers.withColumn("day", day).join(F.broadcast(known), "day", "left").withColumn("latest", latest)
+            .select(*transfers.columns, "latest.candle_time", "latest.price",
+                    (F.col("value") * F.col("latest.price")).alias("worth")))
+
+
 def weights_vs_price(weights: DataFrame, price: DataFrame, scale: float = 100.0) -> DataFrame:
     """Component weight series beside ``average / scale`` on days that have a price."""
     p = price.select("date", (F.col("average") / F.lit(float(scale))).alias("price"))

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.operators import forecast, graph, labels, ledger, market, matrix, reach, spectral
+from flowscope.operators import cycles, forecast, graph, importance, labels, ledger, market, matrix, reach, spectral
 from flowscope.sources.stage import Workspace
 from flowscope.sources.tables import TableSet
 
@@ -92,12 +92,14 @@ class LedgerRun:
         Unless the typed table is written anyway, the edges are built from
         receiver types only: the peer filter never looks at the sender type.
         """
-        if self.write_typed:
-            peer = self.peer
-        else:
-            receivers_typed = labels.typed_transfers(self.transfers, self.account_types, sender_types=False)
-            peer = graph.peer_transfers(receivers_typed, graph.tainted_tids(self.transfers))
-        return self.workspace.stage(graph.merge_split_transactions(peer), "edges")
+        return self.workspace.stage(
+            lambda: graph.merge_split_transactions(self.peer if self.write_typed else self.peer_by_receiver), "edges")
+
+    @property
+    def peer_by_receiver(self) -> DataFrame:
+        """Peer transfers with their times, without the type of the sender."""
+        typed = labels.typed_transfers(self.transfers, self.account_types, sender_types=False, times=True)
+        return graph.peer_transfers(typed, graph.tainted_tids(self.transfers))
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -214,11 +216,12 @@ class LedgerRun:
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return market.align_price(self.spine, self.price, self.price_fill)
+        """Price of each day, written once for all fits; in a folder of its own, as it depends on the run's settings."""
+        return Workspace(self.spark).stage(market.align_price(self.spine, self.price, self.price_fill), "aligned")
 
     @cached_property
     def coefs(self) -> DataFrame:
-        return market.price_projection(self.u, self.aligned)
+        return Workspace(self.spark).stage(market.price_projection(self.u, self.aligned), "coefs")
 
     @cached_property
     def ranked(self) -> DataFrame:
@@ -367,9 +370,9 @@ def ambiguous_tids(spark: SparkSession, folder: str) -> DataFrame:
     return graph.ambiguous_tids(LedgerRun(spark, folder).transfers_lazy)
 
 
-def peer_edges(spark: SparkSession, folder: str) -> DataFrame:
+def peer_edges(spark: SparkSession, folder: str, transfers_table: str | None = None) -> DataFrame:
     """One edge per contract-free transaction; typed transfers and edges are written."""
-    return LedgerRun(spark, folder, write_typed=True).edges
+    return LedgerRun(spark, folder, write_typed=True, transfers_table=transfers_table).edges
 
 
 def subgraph_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,13 +410,14 @@ def encode_edges(spark: SparkSession, folder: str) -> DataFrame:
     return LedgerRun(spark, folder).encoded
 
 
-def core_daily_edges(spark: SparkSession, folder: str) -> DataFrame:
+def core_daily_edges(spark: SparkSession, folder: str, transfers_table: str | None = None) -> DataFrame:
     """Raw ledger to daily transaction counts between core accounts, with node ids.
 
     Writes account types, edges, members, both cores, the node index and the
-    daily edge table on the way.
+    daily edge table on the way.  ``transfers_table`` names a table that
+    :func:`ledger_ingest` has written, to start from.
     """
-    run = LedgerRun(spark, folder)
+    run = LedgerRun(spark, folder, transfers_table=transfers_table)
     return run.daily.select("core", "date", "from_id", "to_id", "num_transactions")
 
 
@@ -591,3 +595,22 @@ def price_forecast(spark: SparkSession, folder: str, cutoff: str = "2021-12-01",
     days = target.stage(lambda: forecast.price_forecast(run.edges, run.price, cutoff, run.workspace, k), "price_forecast")
     target.stage(lambda: forecast.forecast_errors(days), "price_forecast_errors")
     return days
+
+
+def account_importance(spark: SparkSession, folder: str, transfers_table: str | None = None) -> DataFrame:
+    """Standing of every account in the peer network, by whom it receives from and how these stand."""
+    run = LedgerRun(spark, folder, transfers_table=transfers_table)
+    return importance.account_importance(run.edges, run.workspace)
+
+
+def money_cycles(spark: SparkSession, folder: str, window_hours: int = 24, transfers_table: str | None = None) -> DataFrame:
+    """Accounts whose payment comes back through two others within ``window_hours``."""
+    run = LedgerRun(spark, folder, transfers_table=transfers_table)
+    return cycles.money_cycles(cycles.timed_edges(run.peer_by_receiver), run.workspace, window_hours)
+
+
+def transfer_prices(spark: SparkSession, folder: str, transfers_table: str | None = None) -> DataFrame:
+    """Every ledger transfer valued at the market price of its time."""
+    run = LedgerRun(spark, folder, transfers_table=transfers_table)
+    return market.transfer_prices(run.transfers_lazy.select(
+        "ts", "tid", "transfer_type", "from_account", "to_account", "value"), run.raw["price_candles"])

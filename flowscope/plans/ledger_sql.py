@@ -327,3 +327,31 @@ compared AS (
 SELECT *, coalesce(stated_transactions = listed_transactions AND listed_transactions = moved_transactions
                    AND miner_rewarded, false) AS agrees
 FROM compared"""
+
+TRANSFER_PRICES = "WITH " + _TRANSFERS + """,
+candles AS (
+  SELECT DISTINCT make_timestamp(date * 1000000) AS candle_time, (high + low) / 2 AS price FROM price_candles)
+SELECT t.ts, t.tid, t.transfer_type, t.from_account, t.to_account, t.value, c.candle_time, c.price,
+       t.value * c.price AS worth
+FROM transfers t ASOF LEFT JOIN candles c ON t.ts >= c.candle_time"""
+
+MONEY_CYCLES = "WITH " + _EDGES + """,
+kept AS (
+  SELECT t.tid, min(t.ts) AS ts FROM transfers t JOIN (
+    SELECT DISTINCT tid, date, transfer_type, from_account, to_account, value FROM peer) p
+  ON t.tid = p.tid AND CAST(t.ts AS DATE) = p.date AND t.transfer_type = p.transfer_type AND t.value = p.value
+     AND t.from_account IS NOT DISTINCT FROM p.from_account AND t.to_account = p.to_account
+  WHERE t.ts <> TIMESTAMP '1970-01-01 00:00:00' GROUP BY t.tid),
+timed AS (
+  SELECT e.from_account, e.to_account, k.ts FROM edges e JOIN kept k USING (tid) WHERE e.from_account <> e.to_account),
+found AS (
+  SELECT a.from_account AS first_account, b.from_account AS second_account, c.from_account AS third_account,
+         a.ts AS first_start, min(c.ts) AS third, a.tid
+  FROM (SELECT row_number() OVER () AS tid, * FROM timed) a
+  JOIN timed b ON b.from_account = a.to_account AND b.ts BETWEEN a.ts AND a.ts + INTERVAL 24 HOUR
+  JOIN timed c ON c.from_account = b.to_account AND c.to_account = a.from_account
+              AND c.ts BETWEEN b.ts AND a.ts + INTERVAL 24 HOUR
+  GROUP BY ALL)
+SELECT first_account, second_account, third_account, count(*) AS num_starts, min(first_start) AS first_start,
+       CAST(min(epoch(third) - epoch(first_start)) AS BIGINT) AS fastest_seconds
+FROM found GROUP BY ALL"""

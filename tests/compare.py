@@ -31,7 +31,7 @@ def spark_frame(df) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if type(v) is _dt.date:
         return _dt.datetime(v.year, v.month, v.day)
