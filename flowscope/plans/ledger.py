@@ -17,7 +17,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.operators import cycles, forecast, graph, importance, labels, ledger, market, matrix, reach, spectral
+from flowscope.operators import (cycles, forecast, graph, importance, labels, ledger, lots, market, matrix, reach,
+                                 spectral)
 from flowscope.sources.stage import Workspace
 from flowscope.sources.tables import TableSet
 
@@ -614,3 +615,8 @@ def transfer_prices(spark: SparkSession, folder: str, transfers_table: str | Non
     run = LedgerRun(spark, folder, transfers_table=transfers_table)
     return market.transfer_prices(run.transfers_lazy.select(
         "ts", "tid", "transfer_type", "from_account", "to_account", "value"), run.raw["price_candles"])
+
+
+def spent_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """Which earlier receipts each payment spends, first in, first out, in exact wei."""
+    return lots.spent_lots(TableSet(spark, folder)["ledger_transfers"], Workspace(spark))
