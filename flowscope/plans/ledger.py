@@ -234,17 +234,19 @@ class LedgerRun:
 # ``folder`` with the default thresholds.
 
 def ledger_ingest(spark: SparkSession, folder: str, target: str | None = None,
-                  checkpoint: str | None = None) -> DataFrame:
+                  checkpoint: str | None = None, file_format: str = "parquet",
+                  rejected: str | None = None) -> DataFrame:
     """Clean the raw transfer export into the transfers table (written, then read back).
 
-    With the same ``target`` and ``checkpoint`` as an earlier run, only files
+    The export may be JSON lines (``file_format="json"``); unreadable ones go
+    to the table ``rejected`` if it is given.  With the same ``target`` and ``checkpoint`` as an earlier run, only files
     that are new since then are added.  Without them, each run writes a table
     of its own.
     """
     from flowscope.streaming.ingest import ingest_transfers
     ws = Workspace(spark)
     return ingest_transfers(spark, folder, target or ws.path("transfers"),
-                            checkpoint or ws.path("transfers_checkpoint"))
+                            checkpoint or ws.path("transfers_checkpoint"), file_format, rejected)
 
 
 def wei_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,43 +13,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowscope.operators.ledger import clean_transfers
-from flowscope.sources.tables import RAW_SCHEMAS, table_path
+from flowscope.sources.tables import RAW_SCHEMAS, parse_json_lines, table_path
 
 # Bounds a batch, whatever the size of the export.
 FILES_PER_BATCH = 1000
 
 
-def transfer_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """Cleaned transfers as a streaming DataFrame over a folder of Parquet exports.
+def export_stream(spark: SparkSession, source: str, file_glob: str | None = None,
+                  max_files_per_trigger: int = FILES_PER_BATCH, lines: bool = False) -> DataFrame:
+    """A folder of exports as a stream of typed rows, or of text ``lines``.
 
     ``file_glob`` restricts the folder's files by name (for folders that
     also hold other tables); new matching files are picked up as they land.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS["ledger_transfers"])
+    reader = spark.readStream
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     # Files are taken however old they are; by default, one a week older than the newest would be skipped.
     reader = reader.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files_per_trigger)
-    return clean_transfers(reader.parquet(source))
+    return reader.text(source) if lines else reader.schema(RAW_SCHEMAS["ledger_transfers"]).parquet(source)
 
 
-def run_transfer_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
-    """Append every not-yet-ingested export file of ``source`` to the table at ``target``."""
-    query = (transfer_stream(spark, source, file_glob, max_files_per_trigger).writeStream
-             .format("parquet").outputMode("append")
+def transfer_stream(spark: SparkSession, source: str, file_glob: str | None = None,
+                    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Cleaned transfers as a streaming DataFrame over a folder of Parquet exports."""
+    return clean_transfers(export_stream(spark, source, file_glob, max_files_per_trigger))
+
+
+def append_new(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Append every row of ``stream`` that ``checkpoint`` does not know yet to the table at ``target``."""
+    query = (stream.writeStream.format("parquet").outputMode("append")
              .option("path", target).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def ingest_transfers(spark: SparkSession, folder: str, target: str, checkpoint: str) -> DataFrame:
-    """Ingest ``<folder>/ledger_transfers.parquet`` into ``target`` and read the table back."""
-    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, "ledger_transfers"))
+def run_transfer_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
+                        file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
+    """Append every not-yet-ingested export file of ``source`` to the table at ``target``."""
+    append_new(transfer_stream(spark, source, file_glob, max_files_per_trigger), target, checkpoint)
+
+
+def ingest_transfers(spark: SparkSession, folder: str, target: str, checkpoint: str, file_format: str = "parquet",
+                     rejected: str | None = None) -> DataFrame:
+    """Ingest ``<folder>/ledger_transfers.<file_format>`` into ``target`` and read the table back.
+
+    The format is ``parquet`` or ``json`` (one object per line).  Lines that
+    cannot be read are left out; with ``rejected`` they are appended to the
+    table of that path.
+    """
+    if file_format not in ("parquet", "json"):
+        raise ValueError("file_format must be 'parquet' or 'json'")
+    table = spark._jvm.org.apache.hadoop.fs.Path(
+        f"{table_path(folder, 'ledger_transfers').removesuffix('.parquet')}.{file_format}")
     files = table.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.getFileStatus(table).isDirectory():
-        run_transfer_ingest(spark, table.toString(), target, checkpoint)
-    else:  # a stream reads folders, so pick the one file out of its folder
-        run_transfer_ingest(spark, folder, target, checkpoint, file_glob=table.getName())
+    # A stream reads folders, so one file is picked out of its folder.
+    place = (table.toString(), None) if files.getFileStatus(table).isDirectory() else (folder, table.getName())
+    if file_format == "parquet":
+        run_transfer_ingest(spark, place[0], target, checkpoint, file_glob=place[1])
+    else:
+        good, bad = parse_json_lines(export_stream(spark, *place, lines=True), RAW_SCHEMAS["ledger_transfers"])
+        append_new(clean_transfers(good), target, checkpoint)
+        if rejected is not None:
+            append_new(bad, rejected, f"{checkpoint.rstrip('/')}-rejected")
     return spark.read.parquet(target)

@@ -42,3 +42,19 @@ def test_single_file_export(spark, tables_dir):
     from flowscope.plans.ledger import ledger_ingest
     folder = os.path.join(tables_dir, "sf0.001")
     assert ledger_ingest(spark, folder).count() == spark.read.parquet(table_path(folder, "ledger_transfers")).count()
+
+
+def test_json_lines_are_ingested_like_parquet(spark, tables_dir, tmp_path):
+    """The same export as JSON lines, with two made-up broken ones, arrives in two runs."""
+    from flowscope.plans.ledger import ledger_ingest
+    source = os.path.join(tables_dir, "sf0.001")
+    want = ledger_ingest(spark, source).collect()
+    folder = tmp_path / "ledger_transfers.json"
+    spark.read.parquet(f"{source}/ledger_transfers.parquet").repartition(2).write.json(str(folder))
+    target, checkpoint, rejected = (str(tmp_path / name) for name in ("table", "checkpoint", "rejected"))
+    first = ledger_ingest(spark, str(tmp_path), target, checkpoint, "json", rejected)
+    assert sorted(map(str, first.collect())) == sorted(map(str, want))
+    (folder / "late.json").write_text('{"block_number": 7, "type": "FEE", "value": "0x1"}\n{"block_number": \nnot json\n\n')
+    second = ledger_ingest(spark, str(tmp_path), target, checkpoint, "json", rejected)
+    assert second.count() == len(want) + 1
+    assert sorted(r.line for r in spark.read.parquet(rejected).collect()) == ["not json", '{"block_number": ']
