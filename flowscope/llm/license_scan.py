@@ -9,7 +9,8 @@ from difflib import SequenceMatcher
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from flowscope.llm.common import text_slices
 
 # Wording of common notices by SPDX identifier; pass your own to look for others.
 TEMPLATES: list[tuple[str, str]] = [
@@ -48,6 +49,9 @@ for _id, _name, _version in [
                    " as published by the Free Software Foundation."),
                   *[(f"{_id}-only", f"under the GNU {_name}{v}") for v in (
                       f", version {_version}", f" v{_version}", *([f" v{_version}.0", f", version {_version}.0"] * (_version != "2.1")))]]
+for _name, _versions in {"GPL": ["2", "3"], "LGPL": ["2.1", "3"], "AGPL": ["3"]}.items():
+    TEMPLATES += [(f"{_name}-{_version if '.' in _version else _version + '.0'}-only", f"under {_the}{_name}{_gap}{_version}")
+                  for _version in _versions for _the in ("", "the ") for _gap in ("v", " v", " version ", "-")]
 for _id, _name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
                    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
@@ -55,6 +59,8 @@ for _id, _name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), (
         _old = _name.replace("NoDerivatives", "NoDerivs") if _version == "3.0" else _name
         TEMPLATES += [(f"CC-{_id}-{_version}", f"under a Creative Commons {_old} {_version} {_port} License"),
                       (f"CC-{_id}-{_version}", f"under the Creative Commons {_old} {_version} {_port} License"),
+                      (f"CC-{_id}-{_version}", f"under a Creative Commons {_old} {_version} License"),
+                      (f"CC-{_id}-{_version}", f"under the Creative Commons {_old} {_version} License"),
                       (f"CC-{_id}-{_version}", f"under CC {_id} {_version}"), (f"CC-{_id}-{_version}", f"under CC-{_id}-{_version}")]
 TEMPLATES += [(_id, f"under the {_name}") for _id, _names in {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
@@ -86,6 +92,8 @@ TEMPLATES += [
 TELLING = {"affero", "lesser", "noncommercial", "sharealike", "noderivatives", "noderivs"}
 # The usual words of a notice.  They are rare elsewhere, so they are looked for first.
 USUAL = r"licen[cs]ed?|unlicense|permission|permitted|redistribut\w*"
+# Words that notices may have between "under the" and the name of the license; they are passed over.
+PASSED = re.compile(r"(?i)\bunder\s+the\s+(terms\s+(?:and\s+conditions\s+)?of\s+the\s+)")
 TAG = "SPDX-License-Identifier"
 _NAME = r"\(*[A-Za-z0-9](?:[\w.:-]*\w)?\+?\)*"
 TAGGED = re.compile(rf"(?i:{TAG}):[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)")
@@ -128,6 +136,7 @@ class Scanner:
             self.templates.append((name, [w for w, _, _ in words], zstandard.ZstdCompressor(level=3, dict_data=known)))
         self.reach = max((len(words) for _, words, _ in self.templates), default=0)
         self.cues = sorted({cue for _, words, _ in self.templates for cue in self._cues(words)})
+        self.parts = [cue.casefold() for cue in [TAG, *self.cues]]
         self.cue = re.compile(rf"(?i)(?<!\w)(?:{'|'.join(map(re.escape, [TAG, *self.cues]))})(?!\w)")
 
     def _cues(self, words: list[str]) -> list[str]:
@@ -136,11 +145,17 @@ class Scanner:
 
     @staticmethod
     def words(text: str, start: int = 0) -> list[tuple[str, int, int]]:
-        return [(m[0].lower(), m.start() + start, m.end() + start) for m in re.finditer(r"[\w.-]*\w", text)]
+        passed = [m.span(1) for m in PASSED.finditer(text)]
+        return [(m[0].lower(), m.start() + start, m.end() + start) for m in re.finditer(r"[\w.-]*\w", text)
+                if not any(low <= m.start() < high for low, high in passed)]
 
     def scan(self, text: str | None) -> list[Finding]:
         """Every notice in ``text``, in order; notices do not overlap."""
         found: list[Finding] = []
+        folded = (text or "").casefold()
+        # Most texts have no cue at all, which plain searches find out much faster than the pattern.
+        if not any(part in folded for part in self.parts):
+            return found
         for cue in self.cue.finditer(text or ""):
             if found and cue.start() < found[-1].end:
                 continue
@@ -240,7 +255,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
 
     def scan(batches):
         scanner = Scanner(used, tolerance)
-        for batch in batches:
+        for batch in text_slices(batches):
             ids = batch.column("doc_id")
             rows = [(i, f) for i, text in enumerate(batch.column("text").to_pylist()) for f in scanner.scan(text)]
             yield pa.RecordBatch.from_arrays(
@@ -251,6 +266,5 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                 ["doc_id", "license", "start", "length", "saved_bytes", "differences", "wording"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    cues = "|".join(map(re.escape, [TAG, *Scanner(used, tolerance).cues]))
-    return docs.select("doc_id", "text").where(F.col("text").rlike(f"(?iu){cues}")).mapInArrow(
+    return docs.select("doc_id", "text").where("text is not null").mapInArrow(
         scan, f"doc_id {kind}, license string, start long, length long, saved_bytes long, differences int, wording string")

@@ -139,6 +139,11 @@ ENDORSE = "3. Neither the name of the author may be used to endorse or promote p
     (GNU_HEADER.format("Lesser General Public License", 3), "LGPL-3.0-or-later"),
     (GNU_HEADER.format("Lesser General Public License", "2.1"), "LGPL-2.1-or-later"),
     ("It is licensed under the GNU General Public License, version 3 or later.", "GPL-3.0-or-later"),
+    ("This project is licensed under the terms of the MIT license.", "MIT"),
+    ("It is released under the terms of the GNU General Public License, version 2.", "GPL-2.0-only"),
+    ("Text is available under the Creative Commons Attribution-ShareAlike 4.0 License.", "CC-BY-SA-4.0"),
+    ("Licensed under GPLv3.", "GPL-3.0-only"),
+    ("Licensed under the LGPL v2.1 or later.", "LGPL-2.1-or-later"),
     (BSD.format(""), "BSD-2-Clause"),
     (BSD.format(ENDORSE), "BSD-3-Clause"),
     ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
