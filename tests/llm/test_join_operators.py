@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from flowscope.llm import similarity_join
+from flowscope.llm import similarity_join, vector_search
 from flowscope.llm.components import connected_components
 from flowscope.llm.similarity_join import keep_one_of_each, near_duplicates
 from flowscope.llm.substring_dedup import remove_repeated_passages
@@ -144,3 +144,25 @@ def test_highest_products(spark):
     few = table.where("vec_id < 3")
     assert [(r.rank, r.query_id) for r in top_products(few, few.where("vec_id = 0")).collect()] == [(1, 0), (2, 0)]
     assert top_products(table.limit(0), table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block", [150, 20_000])
+def test_highest_products_of_odd_vectors(spark, monkeypatch, block):
+    """Very large components, several lengths, repeated identifiers and products beyond a long, in one tree or several."""
+    monkeypatch.setattr(vector_search, "BLOCK", block)
+    draw = random.Random(8)
+    rows = [(i, [draw.randint(-99, 99) for _ in range(draw.choice([3, 4, 4, 4]))]) for i in range(900)]
+    rows += [(i, [draw.randint(-10**15, 10**15) for _ in range(4)]) for i in range(890, 925)]
+    rows += [(i % 300, [draw.randint(-99, 99) for _ in range(4)]) for i in range(600, 800)]
+    rows += [(940, [2**62] * 4), (941, [2**62] * 4), (960, [-(2**62)] * 4), (961, []), (980, []), (981, [7] * 9)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = top_products(table, table.where("vec_id % 20 = 0")).collect()
+    best = {}
+    for q, query in rows:
+        for i, vector in rows if q % 20 == 0 else ():
+            if i != q and len(vector) == len(query):
+                product = min(max(sum(a * b for a, b in zip(query, vector)), 1 - 2**63), 2**63 - 1)
+                best.setdefault(q, {})[i] = max(product, best.get(q, {}).get(i, -2**63))
+    want = {(q, rank, i, score) for q, found in best.items()
+            for rank, (i, score) in enumerate(sorted(found.items(), key=lambda f: (-f[1], f[0]))[:20], 1)}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
