@@ -17,8 +17,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.operators import (cycles, forecast, graph, importance, labels, ledger, lots, market, matrix, reach,
-                                 spectral)
+from flowscope.operators import (activity, cores, cycles, forecast, graph, importance, labels, ledger, lots, market,
+                                 matrix, reach, spectral)
 from flowscope.sources.stage import Workspace
 from flowscope.sources.tables import TableSet
 
@@ -622,3 +622,33 @@ def transfer_prices(spark: SparkSession, folder: str, transfers_table: str | Non
 def spent_lots(spark: SparkSession, folder: str) -> DataFrame:
     """Which earlier receipts each payment spends, first in, first out, in exact wei."""
     return lots.spent_lots(TableSet(spark, folder)["ledger_transfers"], Workspace(spark))
+
+
+def dense_cores(spark: SparkSession, folder: str, transfers_table: str | None = None) -> DataFrame:
+    """Number of partners and core number of every account in the peer network."""
+    run = LedgerRun(spark, folder, transfers_table=transfers_table)
+    return cores.core_numbers(run.edges, run.workspace)
+
+
+def accounts_in_range(spark: SparkSession, folder: str, ranges: list[tuple[dt.date, dt.date]] | None = None,
+                      output: str | None = None) -> DataFrame:
+    """Estimate the distinct active accounts of each range of dates, by default the 30 days up to each active date.
+
+    ``output`` names a folder for the summaries.  If they are there already,
+    the ledger is not read again.
+    """
+    workspace = Workspace(spark, output)
+    daily = workspace.stage(lambda: activity.daily_summaries(
+        activity.active_accounts(LedgerRun(spark, folder).transfers_lazy)), "daily_accounts")
+    blocks = workspace.stage(lambda: activity.block_summaries(daily), "block_accounts")
+    wanted = activity.trailing_ranges(daily) if ranges is None else spark.createDataFrame(
+        ranges, "first_date date, last_date date")
+    return activity.accounts_in_ranges(blocks, wanted)
+
+
+def accounts_in_range_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured error of :func:`accounts_in_range`: estimate and exact number for the 30 days up to each active date."""
+    exact = activity.exact_trailing_accounts(activity.active_accounts(LedgerRun(spark, folder).transfers_lazy))
+    error = F.when(F.col("exact") > 0, F.abs(F.col("accounts") / F.col("exact") - 1)).otherwise(F.col("accounts"))
+    return accounts_in_range(spark, folder).join(exact, "last_date").select(
+        "first_date", "last_date", "accounts", "exact", error.alias("error"))
