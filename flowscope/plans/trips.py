@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowscope.operators import trips as T
 from flowscope.sources.stage import Workspace
 from flowscope.sources.tables import TableSet
+from flowscope.streaming.ingest import export_place, export_stream
+from flowscope.streaming.sessions import follow_sessions
 
 
 def _trips(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -97,3 +99,10 @@ def relocation_flows(spark: SparkSession, folder: str, file_format: str = "parqu
 def station_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Bikes standing at each station at every full hour."""
     return T.station_occupancy(_trips(spark, folder))
+
+
+def live_bike_sessions(spark: SparkSession, folder: str, pause_minutes: int = 60,
+                       files_per_batch: int = 1000) -> DataFrame:
+    """Spells of use of every bike, followed over a stream of trips that may come late and in any order."""
+    exports = export_stream(spark, *export_place(spark, folder, "bike_trips"), files_per_batch, table="bike_trips")
+    return follow_sessions(T.clean_trips(exports), Workspace(spark), pause_minutes)

@@ -174,3 +174,18 @@ SELECT end_station AS from_station, next_station AS to_station, count(*) AS num_
 FROM followed LEFT JOIN places a ON a.station_name = end_station LEFT JOIN places b ON b.station_name = next_station
 WHERE next_station <> end_station
 GROUP BY ALL"""
+
+LIVE_BIKE_SESSIONS = "WITH " + _TRIPS + r""",
+used AS (
+  SELECT DISTINCT * FROM trips
+  WHERE bike_id <> 0 AND start_time <> TIMESTAMP '1970-01-01' AND end_time <> TIMESTAMP '1970-01-01' AND end_time >= start_time),
+placed AS (
+  SELECT *, max(end_time) OVER (PARTITION BY bike_id ORDER BY start_time, end_time, trip_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+  FROM used),
+numbered AS (
+  SELECT *, sum(CASE WHEN start_time <= reached + INTERVAL 60 MINUTE THEN 0 ELSE 1 END)
+              OVER (PARTITION BY bike_id ORDER BY start_time, end_time, trip_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM placed)
+SELECT bike_id, min(start_time) AS session_start, max(end_time) AS session_end, count(*) AS num_trips
+FROM numbered GROUP BY bike_id, session"""

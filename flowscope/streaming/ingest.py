@@ -20,8 +20,9 @@ FILES_PER_BATCH = 1000
 
 
 def export_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                  max_files_per_trigger: int = FILES_PER_BATCH, lines: bool = False) -> DataFrame:
-    """A folder of exports as a stream of typed rows, or of text ``lines``.
+                  max_files_per_trigger: int = FILES_PER_BATCH, lines: bool = False,
+                  table: str = "ledger_transfers") -> DataFrame:
+    """A folder of exports as a stream of typed rows of ``table``, or of text ``lines``.
 
     ``file_glob`` restricts the folder's files by name (for folders that
     also hold other tables); new matching files are picked up as they land.
@@ -31,7 +32,15 @@ def export_stream(spark: SparkSession, source: str, file_glob: str | None = None
         reader = reader.option("pathGlobFilter", file_glob)
     # Files are taken however old they are; by default, one a week older than the newest would be skipped.
     reader = reader.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(source) if lines else reader.schema(RAW_SCHEMAS["ledger_transfers"]).parquet(source)
+    return reader.text(source) if lines else reader.schema(RAW_SCHEMAS[table]).parquet(source)
+
+
+def export_place(spark: SparkSession, folder: str, table: str, file_format: str = "parquet") -> tuple[str, str | None]:
+    """Folder and file name pattern of an export, which is a folder of files or a single one."""
+    export = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(folder, table).removesuffix('.parquet')}.{file_format}")
+    files = export.getFileSystem(spark._jsc.hadoopConfiguration())
+    # A stream reads folders, so one file is picked out of its folder.
+    return (export.toString(), None) if files.getFileStatus(export).isDirectory() else (folder, export.getName())
 
 
 def transfer_stream(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -64,11 +73,7 @@ def ingest_transfers(spark: SparkSession, folder: str, target: str, checkpoint:
     """
     if file_format not in ("parquet", "json"):
         raise ValueError("file_format must be 'parquet' or 'json'")
-    table = spark._jvm.org.apache.hadoop.fs.Path(
-        f"{table_path(folder, 'ledger_transfers').removesuffix('.parquet')}.{file_format}")
-    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
-    # A stream reads folders, so one file is picked out of its folder.
-    place = (table.toString(), None) if files.getFileStatus(table).isDirectory() else (folder, table.getName())
+    place = export_place(spark, folder, "ledger_transfers", file_format)
     if file_format == "parquet":
         run_transfer_ingest(spark, place[0], target, checkpoint, file_glob=place[1])
     else:
