@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from flowscope.operators import (activity, cores, cycles, forecast, graph, importance, labels, ledger, lots, market,
                                  matrix, reach, spectral)
+from flowscope.sources.matrix_text import read_matrix_text, store_factors, write_matrix_text
 from flowscope.sources.stage import Workspace
 from flowscope.sources.tables import TableSet
+from flowscope.sources.views import sql_over_views
 
 LEDGER_TABLES = ("ledger_transfers", "ledger_blocks", "ledger_transactions", "dao_accounts")
 
@@ -652,3 +654,43 @@ def accounts_in_range_error(spark: SparkSession, folder: str) -> DataFrame:
     error = F.when(F.col("exact") > 0, F.abs(F.col("accounts") / F.col("exact") - 1)).otherwise(F.col("accounts"))
     return accounts_in_range(spark, folder).join(exact, "last_date").select(
         "first_date", "last_date", "accounts", "exact", error.alias("error"))
+
+
+TYPE_ACTIVITY = """
+SELECT user_type, rank, coalesce(num_sent, 0) AS num_sent, coalesce(value_sent, 0) AS value_sent,
+       coalesce(num_received, 0) AS num_received, coalesce(value_received, 0) AS value_received
+FROM type_hierarchy LEFT JOIN (
+  SELECT user_type, sum(sent) AS num_sent, sum(sent * value) AS value_sent,
+         sum(received) AS num_received, sum(received * value) AS value_received
+  FROM (SELECT stack(2, from_type, 1, 0, to_type, 0, 1) AS (user_type, sent, received), value FROM typed_transfers)
+  GROUP BY user_type) USING (user_type)"""
+
+
+def type_activity(spark: SparkSession, folder: str, transfers_table: str | None = None) -> DataFrame:
+    """What accounts of each type sent and received: transfers and value, with a row for every type."""
+    run = LedgerRun(spark, folder, transfers_table=transfers_table)
+    tables = {"type_hierarchy": labels.type_hierarchy(spark), "typed_transfers": run.typed}
+    return sql_over_views(spark, tables, TYPE_ACTIVITY)
+
+
+def snapshot_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write each core's normalized matrix and its factors as text, for tools that read plain files.
+
+    ``target`` gets the new folders ``matrix``, ``u``, ``s`` and ``v``; by
+    default they are written under the checkpoint folder.  In ``u`` the rows
+    without a date stand for every day without edges.  Returns what the files
+    hold when they are read back: ``part``, ``core``, ``num_rows`` and
+    ``norm``, the root of the sum of squares.
+    """
+    run = LedgerRun(spark, folder)
+    target = (target or run.workspace.path("text")).rstrip("/")
+    write_matrix_text(run.cells_idx, f"{target}/matrix", ["core", "day_idx"])
+    u = run.u.join(F.broadcast(run.spine), "day_idx", "left")
+    stored = store_factors(spark, {"u": u, "s": run.s, "v": run.v}, target)
+    values = {"matrix": read_matrix_text(spark, f"{target}/matrix", {"core": "string", "day_idx": "int"}).select("core", "value"),
+              "u": stored["u"].select("core", "weight"), "s": stored["s"].select("core", "sigma"),
+              "v": stored["v"].select("core", "loading")}
+    parts = [df.toDF("core", "value").groupBy(F.lit(name).alias("part"), "core").agg(
+        F.count(F.lit(1)).alias("num_rows"), F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+        for name, df in values.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])

@@ -355,3 +355,11 @@ found AS (
 SELECT first_account, second_account, third_account, count(*) AS num_starts, min(first_start) AS first_start,
        CAST(min(epoch(third) - epoch(first_start)) AS BIGINT) AS fastest_seconds
 FROM found GROUP BY ALL"""
+
+TYPE_ACTIVITY = "WITH " + _ACCOUNT_TYPES + r"""
+SELECT user_type, rank,
+       (SELECT count(*) FROM typed WHERE from_type = user_type) AS num_sent,
+       (SELECT coalesce(sum(value), 0) FROM typed WHERE from_type = user_type) AS value_sent,
+       (SELECT count(*) FROM typed WHERE to_type = user_type) AS num_received,
+       (SELECT coalesce(sum(value), 0) FROM typed WHERE to_type = user_type) AS value_received
+FROM (VALUES ('mint', 0), ('dao', 1), ('contract', 2), ('miner', 3), ('uncle', 4), ('user', 5)) AS t(user_type, rank)"""

@@ -21,7 +21,7 @@ def _located(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_load(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
-    """Clean the raw trip lines (``parquet``, ``csv`` or ``json``) and write the trips table."""
+    """Clean the raw trip lines (``parquet``, ``csv``, ``txt`` or ``json``) and write the trips table."""
     return Workspace(spark).stage(_trips(spark, folder, file_format), "trips")
 
 

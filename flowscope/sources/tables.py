@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowscope.sources.text import scan_csv_headerless, scan_csv_inferred, scan_csv_trimmed, scan_json
+
 S, L, I, D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
 
 
@@ -76,25 +78,33 @@ def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "
 
     ``file_format`` is ``parquet``, ``csv`` (``<name>.csv``: comma text with
     double quotes and without a header line; header lines inside the data are
-    left to the cleaning step) or ``json`` (``<name>.json``: one object per
-    line).  JSON lines that cannot be read are left out; with ``rejected``
-    they are written as a new table of that path.
+    left to the cleaning step), ``txt`` (``<name>.txt``: the same, but quotes
+    have no meaning and missing fields are empty) or ``json`` (``<name>.json``:
+    one object per line).  JSON lines that cannot be read are left out; with
+    ``rejected`` they are written as a new table of that path.
+
+    A table without a declared schema gets the types that Spark infers; its
+    comma text starts with a header line.
     """
-    if file_format not in ("parquet", "csv", "json"):
-        raise ValueError("file_format must be 'parquet', 'csv' or 'json'")
+    if file_format not in ("parquet", "csv", "txt", "json"):
+        raise ValueError("file_format must be 'parquet', 'csv', 'txt' or 'json'")
     path = table_path(folder, name)
     if file_format != "parquet":
         path = f"{path.removesuffix('.parquet')}.{file_format}"
+    if name not in RAW_SCHEMAS and file_format != "parquet":
+        return scan_json(spark, path) if file_format == "json" else scan_csv_inferred(spark, path)
     if file_format == "json":
         good, bad = parse_json_lines(spark.read.text(path), RAW_SCHEMAS[name])
         if rejected is not None:
             bad.write.mode("errorifexists").parquet(rejected)
         return good
+    if file_format != "parquet":
+        schema = RAW_SCHEMAS[name]
+        scan = scan_csv_headerless if file_format == "csv" else scan_csv_trimmed
+        return scan(spark, path, schema.names).select(*[F.col(f.name).cast(f.dataType) for f in schema])
     reader = spark.read
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
-    if file_format == "csv":
-        return reader.option("escape", '"').csv(path)
     return reader.parquet(path)
 
 

@@ -44,8 +44,8 @@ def trim_fields(raw: DataFrame, columns: list[str], header_token: str | None = N
 
 
 def scan_csv_headerless(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Headerless comma text with every field trimmed (NULLs stay NULL)."""
-    raw = spark.read.schema(_string_schema(columns)).csv(path)
+    """Headerless comma text, in which quotes are doubled, with every field trimmed (NULLs stay NULL)."""
+    raw = spark.read.schema(_string_schema(columns)).option("escape", '"').csv(path)
     return raw.select([trimmed(F.col(c)).alias(c) for c in columns])
 
 
