@@ -32,14 +32,15 @@ def type_hierarchy(spark: SparkSession) -> DataFrame:
 
 def rank_name(rank: Column) -> Column:
     """Account type name for a rank column (NULL stays NULL)."""
-    return F.element_at(F.array(*[F.lit(n) for n in ACCOUNT_TYPES]), rank + 1)
+    # An array of constants alone would give a name for a NULL rank.
+    return F.when(rank.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in ACCOUNT_TYPES]), rank + 1))
 
 
 def _typed(t: str) -> Column:
     return F.col("transfer_type") == t
 
 
-def _sender_rank() -> Column:
+def sender_rank() -> Column:
     """Rank a transfer proposes for its sender (NULL when none)."""
     depth = F.col("depth")
     return (F.when(_typed("CREATION") & (depth > 0), F.lit(RANK_CONTRACT))
@@ -48,7 +49,7 @@ def _sender_rank() -> Column:
             .when(_typed("FEE"), F.lit(RANK_USER)))
 
 
-def _receiver_rank() -> Column:
+def receiver_rank() -> Column:
     """Rank a transfer proposes for its receiver (NULL when none)."""
     depth = F.col("depth")
     return (F.when(_typed("CREATION") & (depth == 0), F.lit(RANK_CONTRACT))
@@ -61,8 +62,8 @@ def role_evidence(transfers: DataFrame) -> DataFrame:
     """Sender and receiver evidence of ranks 2-5 from one pass: ``(address, rank)``, may repeat."""
     roles = (transfers.where(F.col("transfer_type").isin("CREATION", "SELFDESTRUCT", "FEE", "UNCLE"))
              .select(F.explode(F.array(
-                 F.struct(F.col("from_account").alias("address"), _sender_rank().alias("rank")),
-                 F.struct(F.col("to_account").alias("address"), _receiver_rank().alias("rank"))))
+                 F.struct(F.col("from_account").alias("address"), sender_rank().alias("rank")),
+                 F.struct(F.col("to_account").alias("address"), receiver_rank().alias("rank"))))
                  .alias("e"))
              .select("e.address", "e.rank"))
     return roles.where(F.col("address").isNotNull() & F.col("rank").isNotNull())

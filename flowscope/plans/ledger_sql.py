@@ -293,7 +293,7 @@ SELECT date, count(*) AS num_transactions, count(DISTINCT from_account) AS num_s
        count(DISTINCT to_account) AS num_receivers, sum(value) AS value_moved
 FROM edges GROUP BY date"""
 
-ACCOUNT_BALANCES = "WITH " + _TRANSFERS + """,
+_DAILY_AMOUNTS = """,
 amounts AS (
   SELECT from_address, to_address, CASE WHEN has_prefix THEN coalesce(wei_exact, 0) ELSE 0 END AS wei,
          CAST(coalesce(CASE WHEN regexp_full_match(coalesce(head, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
@@ -303,7 +303,9 @@ daily AS (
   SELECT account, date, sum(received) AS received, sum(sent) AS sent FROM (
     SELECT from_address AS account, date, 0 AS received, wei AS sent FROM amounts
     UNION ALL SELECT to_address, date, wei, 0 FROM amounts)
-  WHERE account IS NOT NULL GROUP BY ALL)
+  WHERE account IS NOT NULL GROUP BY ALL)"""
+
+ACCOUNT_BALANCES = "WITH " + _TRANSFERS + _DAILY_AMOUNTS + """
 SELECT account, date, received, sent, sum(received - sent) OVER (PARTITION BY account ORDER BY date) AS balance
 FROM daily"""
 
@@ -363,3 +365,9 @@ SELECT user_type, rank,
        (SELECT count(*) FROM typed WHERE to_type = user_type) AS num_received,
        (SELECT coalesce(sum(value), 0) FROM typed WHERE to_type = user_type) AS value_received
 FROM (VALUES ('mint', 0), ('dao', 1), ('contract', 2), ('miner', 3), ('uncle', 4), ('user', 5)) AS t(user_type, rank)"""
+
+# Type, balance and last date of every account after all transfers.
+ACCOUNTS_AT_THE_END = "WITH " + _ACCOUNT_TYPES + _DAILY_AMOUNTS + """,
+held AS (SELECT account, sum(received - sent) AS balance, max(date) AS last_date FROM daily GROUP BY account)
+SELECT coalesce(account, address) AS account, user_type, coalesce(balance, 0) AS balance, last_date
+FROM account_types FULL JOIN held ON address = account"""
