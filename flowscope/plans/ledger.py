@@ -17,8 +17,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.operators import (activity, cores, cycles, forecast, graph, importance, labels, ledger, lots, market,
-                                 matrix, reach, spectral)
+from flowscope.operators import (activity, communities, cores, cycles, forecast, graph, importance, labels, ledger,
+                                 lots, market, matrix, reach, spectral)
 from flowscope.sources.matrix_text import read_matrix_text, store_factors, write_matrix_text
 from flowscope.sources.stage import Workspace
 from flowscope.sources.tables import TableSet
@@ -632,6 +632,20 @@ def dense_cores(spark: SparkSession, folder: str, transfers_table: str | None =
     return cores.core_numbers(run.edges, run.workspace)
 
 
+def account_communities(spark: SparkSession, folder: str, transfers_table: str | None = None,
+                        output: str | None = None) -> DataFrame:
+    """Groups of accounts in the peer network that deal mostly with each other.
+
+    Writes the groups and the modularity they reach as tables
+    ``account_communities`` and ``communities_modularity`` in ``output``, by
+    default a new folder under the checkpoint folder.
+    """
+    run, target = LedgerRun(spark, folder, transfers_table=transfers_table), Workspace(spark, output)
+    found = target.stage(lambda: communities.account_communities(run.edges, run.workspace), "account_communities")
+    target.stage(lambda: communities.modularity(run.edges, found), "communities_modularity")
+    return found
+
+
 def accounts_in_range(spark: SparkSession, folder: str, ranges: list[tuple[dt.date, dt.date]] | None = None,
                       output: str | None = None) -> DataFrame:
     """Estimate the distinct active accounts of each range of dates, by default the 30 days up to each active date.
