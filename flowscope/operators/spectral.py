@@ -191,45 +191,50 @@ def singular_values(eig: DataFrame) -> DataFrame:
     return eig.groupBy("core", "component").agg(F.first("sigma").alias("sigma"))
 
 
-# Largest number of per-day weight rows (days with edges, both cores) that
-# are broadcast into the V computation; each row holds r <= D doubles.
-MAX_BROADCAST_DAYS = 4000
+# Largest number of per-day weight rows (both cores) that are broadcast into
+# the V computation; each row holds the weights of one block of components.
+MAX_BROADCAST_DAYS = 50_000
+# Components that are summed side by side in one row.
+COMPONENT_BLOCK = 32
 
 
 def right_vectors(eig: DataFrame, cells_idx: DataFrame, columns: DataFrame | None = None,
                   cores: tuple[str, ...] = CORES) -> DataFrame:
     """V = P^T U S^-1 as ``(core, col_idx, component, loading)``.
 
-    Each day's row of U S^-1 is one array (r values); every cell scales its
-    day's array, and each column sums the arrays of its at most D cells.
-    So the shuffle carries one row per cell rather than one per cell and
-    component.  No centring term is needed because every kept u is
-    orthogonal to the ones vector.
+    The components are cut into blocks, and each day's row of U S^-1 into one
+    array per block.  Every cell scales its day's arrays, and plain sums per
+    column and component add them up, inside each task before the shuffle; so
+    memory does not grow with the number of days that a column has.  No
+    centring term is needed because every kept u is orthogonal to the ones
+    vector.
 
     Columns without cells in a core have loading 0 there.  Given the pruned
     ``columns``, V has their rows too, and the node pair of every column as
     ``from_id`` and ``to_id``; otherwise those rows are left out.
     """
-    per_day = (eig.where(F.col("day_idx") >= 0)
-               .groupBy("core", "day_idx")
-               .agg(F.array_sort(F.collect_list(F.struct(
-                   "component", (F.col("weight") / F.col("sigma")).alias("w")))).alias("_ws"))
-               .select("core", "day_idx", F.transform("_ws", lambda e: e["w"]).alias("_w")))
-    scaled = (cells_idx.join(broadcast_if_small(per_day, MAX_BROADCAST_DAYS), ["core", "day_idx"])
-              .select("core", "col_idx", F.transform("_w", lambda w: w * F.col("value")).alias("_c")))
-    summed = (scaled.groupBy("core", "col_idx").agg(F.collect_list("_c").alias("_cs"))
-              .select("core", "col_idx", F.aggregate(
-                  F.slice("_cs", 2, F.greatest(F.size("_cs") - 1, F.lit(1))), F.col("_cs")[0],
-                  lambda acc, a: F.zip_with(acc, a, lambda x, y: x + y)).alias("_v")))
+    block = F.floor((F.col("component") - 1) / COMPONENT_BLOCK).cast("int")
+    place = (F.col("component") - 1) % COMPONENT_BLOCK
+    per_day = (eig.where(F.col("day_idx") >= 0).groupBy("core", "day_idx", block.alias("_block"))
+               .agg(F.array(*[F.coalesce(F.max(F.when(place == i, F.col("weight") / F.col("sigma"))), F.lit(0.0))
+                              for i in range(COMPONENT_BLOCK)]).alias("_w")))
+    sums = [F.sum(F.col("_w")[i] * F.col("value")) for i in range(COMPONENT_BLOCK)]
+    summed = (cells_idx.join(broadcast_if_small(per_day, MAX_BROADCAST_DAYS), ["core", "day_idx"])
+              .groupBy("core", "col_idx", "_block").agg(F.array(*sums).alias("_v")))
+    ranks = eig.groupBy("core").agg(F.max("component").alias("_rank"))
     pair = []
     if columns is not None:
         pair = ["from_id", "to_id"]
-        ranks = eig.groupBy("core").agg(F.max("component").alias("_rank"))
-        every = columns.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "col_idx", *pair)
-        summed = (every.join(F.broadcast(ranks), "core").join(summed, ["core", "col_idx"], "left")
-                  .withColumn("_v", F.coalesce("_v", F.array_repeat(F.lit(0.0), F.col("_rank")))))
-    return (summed.select("core", "col_idx", *pair, F.posexplode("_v").alias("_pos", "loading"))
-            .select("core", "col_idx", *pair, (F.col("_pos") + 1).cast("int").alias("component"), "loading"))
+        blocks = F.explode(F.sequence(F.lit(0), F.floor((F.col("_rank") - 1) / COMPONENT_BLOCK).cast("int")))
+        every = (columns.select(F.explode(F.array(*[F.lit(c) for c in cores])).alias("core"), "col_idx", *pair)
+                 .join(F.broadcast(ranks.select("core", blocks.alias("_block"))), "core"))
+        summed = (every.join(summed, ["core", "col_idx", "_block"], "left")
+                  .withColumn("_v", F.coalesce("_v", F.array_repeat(F.lit(0.0), COMPONENT_BLOCK))))
+    # The last block is padded.
+    return (summed.select("core", "col_idx", *pair, "_block", F.posexplode("_v").alias("_pos", "loading"))
+            .withColumn("component", (F.col("_block") * COMPONENT_BLOCK + F.col("_pos") + 1).cast("int"))
+            .join(F.broadcast(ranks), "core").where(F.col("component") <= F.col("_rank"))
+            .select("core", "col_idx", *pair, "component", "loading"))
 
 
 def expand_u(u: DataFrame, spine: DataFrame, components: DataFrame | None = None,
