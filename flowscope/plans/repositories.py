@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowscope.operators import related
 from flowscope.operators import repositories as R
 from flowscope.sources.stage import Workspace
 from flowscope.sources.tables import TableSet
@@ -82,3 +83,8 @@ def contributions_by_creation_year(spark: SparkSession, folder: str) -> DataFram
 def repository_bus_factor(spark: SparkSession, folder: str) -> DataFrame:
     """How few people made half of all contributions to each repository."""
     return R.repository_bus_factor(_contribs(spark, folder))
+
+
+def related_repositories(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every repository the ``k`` most like it, judged by the people who contribute to both."""
+    return related.related_repositories(_contribs(spark, folder), Workspace(spark), k)

@@ -90,3 +90,15 @@ ranked AS (
 SELECT repository, count(*) AS num_contributors, max(total)::BIGINT AS total_contributions,
        count(*) FILTER (2 * before < total) AS bus_factor, max(share) / max(total)::DOUBLE AS top_share
 FROM ranked GROUP BY repository"""
+
+# Compares every pair of repositories that share a login.
+RELATED_REPOSITORIES = "WITH " + _CONTRIBS + """,
+people AS (SELECT DISTINCT repository, login FROM contribs WHERE contributions >= 1),
+sizes AS (SELECT repository, count(*) AS size FROM people GROUP BY repository),
+shared AS (SELECT a.repository, b.repository AS related, count(*) AS num_shared FROM people a JOIN people b USING (login)
+           WHERE a.repository <> b.repository GROUP BY ALL),
+scored AS (SELECT s.repository, related, num_shared, num_shared / (x.size + y.size - num_shared) AS similarity
+           FROM shared s JOIN sizes x ON s.repository = x.repository JOIN sizes y ON s.related = y.repository),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY repository ORDER BY similarity DESC, num_shared DESC, related) AS position
+           FROM scored)
+SELECT repository, position, related, num_shared, similarity FROM ranked WHERE position <= 10"""
