@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowscope.functions.joins import spread
 from flowscope.sources.stage import Workspace
 
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
@@ -31,7 +32,8 @@ def money_cycles(edges: DataFrame, workspace: Workspace, window_hours: int = 24)
     between two accounts are one row with all their times.  Triangles of
     accounts are found from the member with the fewest partners, so a hub with
     many payments is looked up but never paired with itself.  The times then
-    decide which triangles are cycles, and in which order.
+    decide which triangles are cycles, and in which order.  No side of a join
+    passes through the driver.
 
     ``edges`` has ``from_account``, ``to_account`` and ``ts``; edges that lack
     one of them are left out.  Returns for each ordered cycle of accounts
@@ -54,14 +56,14 @@ def money_cycles(edges: DataFrame, workspace: Workspace, window_hours: int = 24)
         return partners.select("frame", F.col("account").alias(name), F.struct("count", "account").alias(f"{name}_rank"))
 
     ranked = workspace.stage(
-        sides.join(rank("one"), ["frame", "one"]).join(rank("two"), ["frame", "two"])
+        sides.join(spread(rank("one")), ["frame", "one"]).join(spread(rank("two")), ["frame", "two"])
         .select("frame", F.least("one_rank", "two_rank")["account"].alias("quiet"),
                 F.greatest("one_rank", "two_rank").alias("busy")), "sides")
     # The third side of a triangle starts at the quieter of the two others.
     triangles = workspace.stage(
-        ranked.withColumnRenamed("busy", "middle").join(ranked, ["frame", "quiet"]).where("middle < busy")
+        ranked.withColumnRenamed("busy", "middle").join(spread(ranked), ["frame", "quiet"]).where("middle < busy")
         .select("frame", "quiet", F.col("middle.account").alias("middle"), F.col("busy.account").alias("busy"))
-        .join(ranked.select("frame", F.col("quiet").alias("middle"), F.col("busy.account").alias("busy")),
+        .join(spread(ranked.select("frame", F.col("quiet").alias("middle"), F.col("busy.account").alias("busy"))),
               ["frame", "middle", "busy"]), "triangles")
     a, b, c = "first_account", "second_account", "third_account"
     turns = [("quiet", "middle", "busy"), ("middle", "busy", "quiet"), ("busy", "quiet", "middle"),
@@ -70,8 +72,8 @@ def money_cycles(edges: DataFrame, workspace: Workspace, window_hours: int = 24)
         F.struct(*[F.col(name).alias(place) for name, place in zip(turn, (a, b, c))]) for turn in turns])).alias("turn")
     ).select("frame", "turn.*")
     for leg, (payer, payee) in enumerate(((a, b), (b, c), (c, a))):
-        orders = orders.join(pairs.select("frame", F.col("payer").alias(payer), F.col("payee").alias(payee),
-                                          F.col("times").alias(f"times{leg}")), ["frame", payer, payee])
+        orders = orders.join(spread(pairs.select("frame", F.col("payer").alias(payer), F.col("payee").alias(payee),
+                                                 F.col("times").alias(f"times{leg}"))), ["frame", payer, payee])
     begins = F.filter("times0", lambda t: t < (F.col("frame") + 1) * window)
     closed = F.filter(F.transform(begins, lambda t: F.struct(
         t.alias("start"), (_not_before(F.col("times2"), _not_before(F.col("times1"), t)) - t).alias("seconds"))),
