@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowscope.functions.joins import spread
 from flowscope.sources.stage import Workspace
 
 
@@ -35,8 +36,8 @@ def core_numbers(edges: DataFrame, workspace: Workspace) -> DataFrame:
     accounts = workspace.stage(pairs.groupBy("account").agg(partners.alias("num_partners")), "degrees")
     # An account with one partner has core number 1 and lifts nobody above 1, so its pairs are not needed.
     several = accounts.where("num_partners > 1").select("account")
-    inner = workspace.stage(pairs.where("account != partner").join(several, "account", "left_semi")
-                            .join(several.withColumnRenamed("account", "partner"), "partner", "left_semi"), "inner_partners")
+    inner = workspace.stage(pairs.where("account != partner").join(spread(several), "account", "left_semi")
+                            .join(spread(several.withColumnRenamed("account", "partner")), "partner", "left_semi"), "inner_partners")
     state = workspace.stage(inner.groupBy("account").agg(F.count(F.lit(1)).cast("int").alias("core"))
                             .withColumn("fell", F.lit(True)), "cores0")
     turn = 0
@@ -44,7 +45,7 @@ def core_numbers(edges: DataFrame, workspace: Workspace) -> DataFrame:
         turn += 1
         state = workspace.stage(_lower(state, inner, first=turn == 1), f"cores{turn}")
     least = F.least("num_partners", F.lit(1)).cast("int")
-    return accounts.join(state, "account", "left").select(
+    return accounts.join(spread(state), "account", "left").select(
         "account", "num_partners", F.coalesce("core", least).alias("core_number"))
 
 
@@ -54,13 +55,13 @@ def _lower(state: DataFrame, inner: DataFrame, first: bool) -> DataFrame:
     if not first:
         fell = state.where("fell").select(F.col("account").alias("partner"), F.col("core").alias("theirs"))
         # A partner that is still at least as deep as the account changes nothing for it.
-        touched = (inner.join(fell, "partner").groupBy("account").agg(F.min("theirs").alias("theirs"))
-                   .join(state, "account").where("theirs < core").select("account"))
-        asked = inner.join(touched, "account", "left_semi")
+        touched = (inner.join(spread(fell), "partner").groupBy("account").agg(F.min("theirs").alias("theirs"))
+                   .join(spread(state), "account").where("theirs < core").select("account"))
+        asked = inner.join(spread(touched), "account", "left_semi")
     theirs = state.select(F.col("account").alias("partner"), F.col("core").alias("theirs"))
-    values = asked.join(theirs, "partner").groupBy("account", "theirs").count()
+    values = asked.join(spread(theirs), "partner").groupBy("account", "theirs").count()
     deepest_first = Window.partitionBy("account").orderBy(F.desc("theirs"))
     support = F.least(F.col("theirs"), F.sum("count").over(deepest_first)).cast("int")
     lowered = values.withColumn("support", support).groupBy("account").agg(F.max("support").alias("lowered"))
-    return state.join(lowered, "account", "left").select(
+    return state.join(spread(lowered), "account", "left").select(
         "account", F.coalesce("lowered", "core").alias("core"), F.coalesce(F.col("lowered") < F.col("core"), F.lit(False)).alias("fell"))
