@@ -7,6 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowscope.functions.joins import spread
 from flowscope.sources.stage import Workspace
 
 
@@ -40,7 +41,7 @@ def account_importance(edges: DataFrame, workspace: Workspace, damping: float =
     accounts = workspace.stage(ends.groupBy("account").agg(
         F.sum("sent").alias("sent"), F.sum("received").alias("received")), "accounts")
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = (pairs.join(accounts, F.col("from_account") == F.col("account"))
+    links = (pairs.join(spread(accounts), F.col("from_account") == F.col("account"))
              .select("account", "to_account", (damping * F.col("edges") / F.col("sent")).alias("share"))
              .repartition(partitions, "account").persist(StorageLevel.MEMORY_AND_DISK))
     state = accounts.select("account", F.lit(0.0).alias("x"), F.lit(1.0).alias("missing"))
@@ -52,14 +53,14 @@ def account_importance(edges: DataFrame, workspace: Workspace, damping: float =
     finally:
         links.unpersist()
     total = state.agg(F.sum("x")).first()[0]
-    return accounts.join(state, "account").select("account", (F.col("x") / F.lit(total)).alias("score"), "sent", "received")
+    return accounts.join(spread(state), "account").select("account", (F.col("x") / F.lit(total)).alias("score"), "sent", "received")
 
 
 def _round(state: DataFrame, links: DataFrame, workspace: Workspace, steps: int, turn: int) -> DataFrame:
     """Add to ``x`` the best combination of what is missing and its images under ``links``."""
     images = [state.select("account", F.col("missing").alias("value"))]
     for step in range(steps):
-        image = (links.join(images[-1], "account").groupBy(F.col("to_account").alias("account"))
+        image = (links.join(spread(images[-1]), "account").groupBy(F.col("to_account").alias("account"))
                  .agg(F.sum(F.col("share") * F.col("value")).alias("value")))
         images.append(workspace.stage(image, f"image{turn}_{step}"))
     rows = state.select("account", "x", F.lit(0).alias("step"), F.col("missing").alias("value"))

@@ -6,6 +6,7 @@ import pytest
 
 from flowscope.operators.cores import core_numbers
 from flowscope.operators.cycles import money_cycles
+from flowscope.operators.importance import account_importance
 from flowscope.sources.stage import Workspace
 
 
@@ -25,7 +26,7 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [money_cycles, core_numbers])
+@pytest.mark.parametrize("job", [money_cycles, core_numbers, account_importance])
 def test_network_joins_do_not_broadcast(spark, job):
     start = dt.datetime(2021, 5, 1)
     ring = [(a, b, start + dt.timedelta(hours=i)) for i, (a, b) in enumerate(["ab", "bc", "ca", "ad", "db"])]
