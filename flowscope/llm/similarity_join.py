@@ -21,8 +21,11 @@ PERCENT = 80
 FREQUENT = 0.002
 # Texts that one task compares with each other.
 BLOCK = 500
-# Sets that meet at one shingle are compared by their outlines, unless more meet there than this.
+# Sets that meet at one shingle are compared by their outlines, in pairs of blocks of about this size.
 MEETING = 2000
+# A shingle of more texts than this is counted by a product of matrices, so many shingles at a time.
+FEW = 32
+COLUMNS = 2048
 # Buckets of an outline, which counts the shingles of a set by hash.
 BUCKETS = 64
 # Larger sets are described in parts, as an outline of 64 buckets tells little about them.
@@ -59,85 +62,45 @@ def least_overlap(size: int, other: np.ndarray | int) -> np.ndarray | int:
     return -(-PERCENT * (size + other) // (100 + PERCENT))
 
 
-class Trie:
-    """Ordered sets in a prefix tree whose edges hold runs of elements.
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of ``sets`` share, as a matrix.
 
-    Nodes lie in arrays, parents before children, so that a search handles a
-    whole level at once.
+    An element of few sets adds to each pair of them.  Those of many sets are
+    counted together, as a product of matrices.
     """
-
-    def __init__(self, sets: list[np.ndarray]):
-        self.size = np.array([len(s) for s in sets])
-        order = sorted(range(len(sets)), key=lambda i: sets[i].tobytes())
-        nodes: list[tuple[int, int, int, int, int]] = []  # parent, set that spells the edge, start, end, level
-        self.leaf = np.zeros(len(sets), dtype=np.int64)
-        stack = [(order, 0, -1, 0)]
-        while stack:
-            members, depth, parent, level = stack.pop()
-            first, last = sets[members[0]], sets[members[-1]]
-            short = min(len(sets[i]) for i in members)
-            # Members are sorted, so what the first and the last share, all share.
-            differ = np.flatnonzero(first[depth:short] != last[depth:short])
-            end = depth + int(differ[0]) if len(differ) else short
-            nodes.append((parent, members[0], depth, end, level))
-            here = len(nodes) - 1
-            ended = [i for i in members if len(sets[i]) == end]
-            self.leaf[ended] = here
-            rest = [i for i in members if len(sets[i]) > end]
-            at = 0
-            for stop in range(1, len(rest) + 1):
-                if stop == len(rest) or sets[rest[stop]][end] != sets[rest[at]][end]:
-                    stack.append((rest[at:stop], end, here, level + 1))
-                    at = stop
-        table = np.array(nodes, dtype=np.int64).reshape(-1, 5)
-        # By level, so that parents come before their children.
-        by_level = np.argsort(table[:, 4], kind="stable")
-        place = np.empty(len(table), dtype=np.int64)
-        place[by_level] = np.arange(len(table))
-        table = table[by_level]
-        self.parent = np.where(table[:, 0] >= 0, place[table[:, 0]], -1)
-        self.leaf = place[self.leaf]
-        self.depth = table[:, 3]
-        self.levels = np.searchsorted(table[:, 4], np.arange(table[-1, 4] + 2))
-        # Elements are numbered, so that a probe can mark its own in an array.
-        self.known, self.elements = np.unique(
-            np.concatenate([sets[s][a:b] for _, s, a, b, _ in table]), return_inverse=True)
-        self.marks = np.zeros(len(self.known), dtype=bool)
-        self.ends = np.cumsum(table[:, 3] - table[:, 2])
-        self.starts = self.ends - (table[:, 3] - table[:, 2])
-        # Shortest and longest set below each node.
-        self.least = np.full(len(table), np.iinfo(np.int64).max)
-        self.most = np.zeros(len(table), dtype=np.int64)
-        np.minimum.at(self.least, self.leaf, self.size)
-        np.maximum.at(self.most, self.leaf, self.size)
-        for a, b in reversed(list(zip(self.levels[1:], self.levels[2:]))):
-            np.minimum.at(self.least, self.parent[a:b], self.least[a:b])
-            np.maximum.at(self.most, self.parent[a:b], self.most[a:b])
-
-    def similar(self, probe: np.ndarray) -> np.ndarray:
-        """Which sets are similar to ``probe``, one of the sets.
-
-        Walks down level by level.  The overlap of a shared prefix is counted
-        once.  A subtree is left when even all elements that remain below it,
-        or in the probe, could not make up the overlap needed.
-        """
-        own = np.searchsorted(self.known, probe)
-        self.marks[own] = True
-        hits = np.concatenate([[0], np.cumsum(self.marks[self.elements])])
-        self.marks[own] = False
-        overlap = hits[self.ends] - hits[self.starts]
-        alive = np.zeros(len(self.parent), dtype=bool)
-        for a, b in zip(self.levels, self.levels[1:]):
-            if a:
-                overlap[a:b] += overlap[self.parent[a:b]]
-            reach = overlap[a:b] + np.minimum(len(probe) - overlap[a:b], self.most[a:b] - self.depth[a:b])
-            alive[a:b] = reach >= least_overlap(len(probe), self.least[a:b])
-            if a:
-                alive[a:b] &= alive[self.parent[a:b]]
-            if not alive[a:b].any():
-                alive[b:] = False
-                break
-        return np.flatnonzero(alive[self.leaf] & (overlap[self.leaf] >= least_overlap(len(probe), self.size)))
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(element, kind="stable")
+    owner, element, count = owner[order], element[order], count[element[order]]
+    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    few = (count > 1) & (count <= FEW)
+    at, of = element[few], owner[few]
+    for step in range(1, FEW):
+        i = np.flatnonzero(at[step:] == at[:-step])
+        if not len(i):
+            break
+        shared += np.bincount(of[i] * len(sets) + of[i + step], minlength=shared.size).reshape(shared.shape)
+    shared += shared.T
+    many = count > FEW
+    _, column = np.unique(element[many], return_inverse=True)
+    of = owner[many]
+    for start in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        first, last = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        has[of[first:last], column[first:last] - start] = 1
+        shared += has @ has.T
+    return shared
+
+
+def first_connected(near: np.ndarray) -> np.ndarray:
+    """For each row of the symmetric matrix ``near``, the first row that it is connected to."""
+    first = np.full(len(near), -1)
+    for i in range(len(near)):
+        new = np.array([i]) if first[i] < 0 else np.zeros(0, dtype=np.int64)
+        while len(new):
+            first[new] = i
+            new = np.flatnonzero(near[new].any(axis=0) & (first < 0))
+    return first
 
 
 def _frequent_shingles(texts: DataFrame, documents: int) -> np.ndarray:
@@ -264,31 +227,17 @@ def _links(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], ["a", "b"])
 
 
-def _compare(frequent: np.ndarray):
-    """Join the texts of one pair of blocks by a trie."""
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("node").reset_index(drop=True)
-        sets = [in_order(*shingles(text), frequent) for text in pdf["text"]]
-        trie, block, copies = Trie(sets), pdf["block"].to_numpy(), pdf["copies"].to_numpy()
-        within = pdf["left"].iloc[0] == pdf["right"].iloc[0]
-        root, links = np.arange(len(sets)), np.zeros(len(sets), dtype=np.int64)
-
-        def top(i):
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        for i, probe in enumerate(sets):
-            found = trie.similar(probe)
-            found = found[(found != i) & (within | (block[found] != block[i]))]
-            links[i] = copies[found].sum()
-            for j in found:
-                a, b = top(i), top(j)
-                root[max(a, b)] = min(a, b)
-        nodes = pdf["node"].to_numpy()
-        return pd.DataFrame({"node": nodes, "first": nodes[[top(i) for i in range(len(sets))]], "links": links})
-    return compare
+def _compare(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Link the similar texts of one pair of blocks."""
+    pdf = pdf.sort_values("node")
+    nodes, block, copies = (pdf[c].to_numpy() for c in ("node", "block", "copies"))
+    sets = [shingles(text)[0] for text in pdf["text"]]
+    size = np.array([len(s) for s in sets])
+    near = overlaps(sets) >= least_overlap(size[:, None], size)
+    np.fill_diagonal(near, False)
+    if pdf["left"].iloc[0] != pdf["right"].iloc[0]:
+        near &= block[:, None] != block
+    return pd.DataFrame({"node": nodes, "first": nodes[first_connected(near)], "links": near @ copies})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -299,8 +248,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     2. Sets that meet and whose outlines allow them to be similar, directly or
        through others, form a cluster.  Only their texts are gathered, once
        per node, in blocks of about ``BLOCK``.
-    3. Each pair of a cluster's blocks is joined by a prefix tree, which finds
-       every link between different sets.
+    3. Each pair of a cluster's blocks counts the shingles that its sets share,
+       which finds every link between different sets.
     4. Connected components of the links give the groups.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
@@ -336,13 +285,19 @@ def _grouped(docs: DataFrame) -> DataFrame:
         described.where("key is not null").select(
             "key", "unit", "least", F.count(F.lit(1)).over(same).alias("n"), F.min("unit").over(same).alias("smallest"),
             F.max(F.col("least").isNotNull()).over(same).alias("crowd"))
-        .where("n > 1 or least is not null").withColumn("crowd", F.col("crowd") | (F.col("n") > MEETING)), "meeting")
+        .where("n > 1 or least is not null"), "meeting")
     # Crowds are linked as a star, whatever their outlines say; that only makes clusters larger.
     stars = meeting.where("crowd").select(F.explode(F.array("least", "smallest")).alias("b"), F.col("unit").alias("a"))
     # Large sets also link their parts to themselves, as links in a crowd are between parts.
     stars = stars.where("b is not null").unionAll(units.where("unit != node").select("unit", "node").join(
         stars.select(F.explode(F.array("a", "b")).alias("unit")).distinct(), "unit"))
-    close = (meeting.where("not crowd").select("key", "unit").join(units, "unit").drop("unit")
+    # Many unrelated texts may share a common phrase, so no number of sets at a shingle is a reason to link them.
+    parts_of_key = F.ceil(F.col("n") / MEETING).cast("int")
+    block, other = F.pmod(F.xxhash64("key", "unit"), parts_of_key), F.explode(F.sequence(F.lit(0), parts_of_key - 1))
+    pair = F.xxhash64("key", F.least("_block", "_other"), F.greatest("_block", "_other"))
+    close = (meeting.where("not crowd").select("key", "unit", "n").join(units, "unit")
+             .select("key", "n", *units.drop("unit").columns, block.alias("_block"), other.alias("_other"))
+             .withColumn("key", F.when(F.col("n") > MEETING, pair).otherwise(F.col("key"))).drop("n", "_block", "_other")
              .repartition("key").sortWithinPartitions("key").mapInArrow(_link_close, "a long, b long"))
     clusters = workspace.stage(connected_components(
         stars.toDF("a", "b").unionAll(close)), "clusters")
@@ -358,7 +313,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
         "node", "component", "block", "copies", "text",
         F.least("block", "_other").alias("left"), F.greatest("block", "_other").alias("right"))
     found = workspace.stage(pairs.groupBy("component", "left", "right").applyInPandas(
-        _compare(frequent), "node long, first long, links long"), "found")
+        _compare, "node long, first long, links long"), "found")
 
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("first").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

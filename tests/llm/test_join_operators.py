@@ -122,6 +122,26 @@ def test_one_large_group_of_near_copies(documents):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_a_common_phrase_does_not_gather_unrelated_texts(documents, monkeypatch):
+    # Long words put the phrase at the start of each set, as if it were rare.
+    phrase = " ".join(f"acommonphrase{i}" for i in range(5))
+    rows = [(i, f"{phrase} " + " ".join(f"u{i}x{j}" for j in range(40))) for i in range(60)]
+    rows.append((60, f"{rows[7][1]} end"))
+    gathered = {}
+
+    class Spy(similarity_join.Workspace):
+        def stage(self, df, name, partition_by=None):
+            gathered[name] = super().stage(df, name, partition_by)
+            return gathered[name]
+
+    monkeypatch.setattr(similarity_join, "Workspace", Spy)
+    monkeypatch.setattr(similarity_join, "_frequent_shingles", lambda texts, count: np.zeros(0, dtype=np.int64))
+    monkeypatch.setattr(similarity_join, "MEETING", 10)
+    got = near_duplicates(documents(rows)).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in got) == groups_by_brute_force(rows)
+    assert gathered["members"].count() == 2
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
