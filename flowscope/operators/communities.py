@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.indexing import dense_index
@@ -12,6 +12,8 @@ from flowscope.sources.stage import Workspace
 # Turns in which the accounts or groups of one level may move, and the share of them that must move for another turn.
 MAX_TURNS = 12
 LEAST_MOVES = 0.01
+# A network of at most this many links (a few MB) is one partition, so that its many short turns need no shuffles.
+ONE_PARTITION_LINKS = 250_000
 
 
 def account_communities(edges: DataFrame, workspace: Workspace) -> DataFrame:
@@ -25,12 +27,14 @@ def account_communities(edges: DataFrame, workspace: Workspace) -> DataFrame:
        accounts picked by a hash may move, so that two of them don't swap places.
     2. Groups become the nodes of a smaller network, with the edges between
        them summed, and move in the same way until none joins another.
+       Two groups that swap places are not picked together for ever.
     3. The accounts get a last chance to move on their own.
     4. A group that isn't connected inside is split into its parts.
 
     Gains are compared in whole numbers and ties go to the group that has the
-    larger first account, so reruns agree.  Each turn is written, and hubs are
-    summed per neighbouring group inside each task.
+    larger first account, so reruns agree.  Each half of a turn is written, as
+    the next one reads it more than once, and hubs are summed per neighbouring
+    group inside each task.
 
     Returns ``account``, ``community`` (smallest account of the group) and
     ``num_members``.
@@ -47,19 +51,25 @@ def account_communities(edges: DataFrame, workspace: Workspace) -> DataFrame:
 
     single = workspace.stage(links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("ends"))
                              .withColumn("label", F.col("node")), "single")
-    nodes, level_links, groups, level = single, links, None, 0
+    first_options = workspace.stage(_options(single, links, small), "options0")
+    count = single.count()
+    nodes, level_links, options, groups, level, draw = single, links, first_options, None, 0, 0
     while True:
-        moved = _move(nodes, level_links, num_ends, workspace, f"level{level}")
+        moved = _move(nodes, options, num_ends, workspace, f"level{level}", draw)
         named = moved.select(F.col("node").alias("label"), F.col("label").alias("_next"))
         groups = workspace.stage(moved.select("node", "label") if groups is None else _look_up(
             groups, named, "label", small).select("node", F.col("_next").alias("label")), f"groups{level}")
-        if not moved.where("node != label").head(1):
+        if not moved.where("node != label").head(1) or draw == MAX_TURNS:
             break
         level += 1
         nodes = workspace.stage(moved.groupBy(F.col("label").alias("node")).agg(F.sum("ends").alias("ends"))
                                 .withColumn("label", F.col("node")), f"nodes{level}")
+        # Groups that only swapped places would do so again and again if the same ones were picked to move.
+        count, before = nodes.count(), count
+        draw += count == before
         level_links = workspace.stage(_between(level_links, moved, small), f"links{level}")
-    settled = _move(single.drop("label").join(groups, "node"), links, num_ends, workspace, "last")
+        options = workspace.stage(_options(nodes, level_links, small), f"options{level}")
+    settled = _move(single.drop("label").join(groups, "node"), first_options, num_ends, workspace, "last")
     parts = _connected_parts(settled, links, workspace, small)
     sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("num_members"))
     named = sizes.join(accounts.toDF("community", "part"), "part")
@@ -102,39 +112,59 @@ def _between(links: DataFrame, nodes: DataFrame, small: bool) -> DataFrame:
     return named.where("_a != _b").groupBy(F.col("_a").alias("a"), F.col("_b").alias("b")).agg(F.sum("weight").alias("weight"))
 
 
-def _move(nodes: DataFrame, links: DataFrame, num_ends: int, workspace: Workspace, name: str) -> DataFrame:
-    """Let the ``nodes`` (``node``, ``ends``, ``label``) move between groups until hardly any does."""
+def _options(nodes: DataFrame, links: DataFrame, small: bool) -> DataFrame:
+    """Links (``node``, ``b``, ``weight``) with the ``ends`` of their node, and one of weight 0 from each node to itself.
+
+    Through the latter, a node's own group is always an option.
+    """
+    itself = nodes.select("node", F.col("node").alias("b"), F.lit(0).cast("bigint").alias("weight"), "ends")
+    return _look_up(links.withColumnRenamed("a", "node"), nodes.select("node", "ends"), "node", small).unionByName(itself)
+
+
+def _move(nodes: DataFrame, options: DataFrame, num_ends: int, workspace: Workspace, name: str, draw: int = 0) -> DataFrame:
+    """Let the ``nodes`` (``node``, ``ends``, ``label``) move between groups until hardly any does.
+
+    Another ``draw`` picks other nodes to move in each half of a turn.
+    """
     count = nodes.count()
     small = count <= MAX_BROADCAST_ROWS
+    together = options.count() <= ONE_PARTITION_LINKS
+    if together:
+        nodes, options = nodes.coalesce(1), options.coalesce(1)
     for turn in range(MAX_TURNS):
-        before = nodes.select("node", F.col("label").alias("_before"))
+        nodes = nodes.withColumn("before", F.col("label"))
         for half in (0, 1):
-            nodes = _half_turn(nodes, links, num_ends, F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == half, small)
-        moved = nodes.join(before, "node").withColumn("moved", F.col("label") != F.col("_before")).drop("_before")
-        written = workspace.stage(moved, f"{name}turn{turn}")
-        nodes = written.drop("moved")
-        if written.where("moved").count() <= LEAST_MOVES * count:
+            may_move = F.pmod(F.xxhash64("node", F.lit(turn + draw * MAX_TURNS)), F.lit(2)) == half
+            nodes = _half_turn(nodes, options, num_ends, may_move, small, together)
+            if half or not together:
+                nodes = workspace.stage(nodes, f"{name}turn{turn}half{half}")
+        nodes = nodes.coalesce(1) if together else nodes
+        if nodes.where("label != before").count() <= LEAST_MOVES * count:
             break
-    return nodes
+    return nodes.drop("before")
 
 
-def _half_turn(nodes: DataFrame, links: DataFrame, num_ends: int, may_move, small: bool) -> DataFrame:
+def _half_turn(nodes: DataFrame, options: DataFrame, num_ends: int, may_move: Column, small: bool, together: bool) -> DataFrame:
     """Move each node that may to the group where it gains the most."""
-    totals = nodes.groupBy("label").agg(F.sum("ends").alias("total"))
-    movers = nodes.where(may_move).select("node", "ends", F.col("label").alias("own"))
-    around = _look_up(links.withColumnRenamed("a", "node").where(may_move), nodes.select(F.col("node").alias("b"), "label"), "b", small)
-    # The own group is always an option, even without a link to it.
-    options = (around.select("node", "label", "weight")
-               .unionByName(movers.select("node", F.col("own").alias("label"), F.lit(0).cast("bigint").alias("weight")))
-               .groupBy("node", "label").agg(F.sum("weight").alias("weight")))
-    stays = F.col("label") == F.col("own")
+    if together:
+        groups = nodes.withColumn("total", F.sum("ends").over(Window.partitionBy("label")))
+    else:
+        groups = _look_up(nodes, nodes.groupBy("label").agg(F.sum("ends").alias("total")), "label", small)
+    groups = groups.select(F.col("node").alias("b"), "label", "total", "before")
+    itself = F.col("node") == F.col("b")
+    # Nodes that may not move have their own group as the only option.
+    rows = options.where(may_move | itself)
+    around = rows.join(groups.hint("shuffle_hash"), "b") if together else _look_up(rows, groups, "b", small)
+    stays = F.col("stays")
     others = F.col("total") - F.when(stays, F.col("ends")).otherwise(0)
     gain = (F.col("weight").cast("decimal(19,0)") * F.lit(num_ends).cast("decimal(18,0)")
             - F.col("ends").cast("decimal(19,0)") * others.cast("decimal(18,0)"))
-    best = (_look_up(_look_up(options, totals, "label", small), movers, "node", small)
-            .groupBy("node").agg(F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "label")).alias("best")))
-    return nodes.join(best, "node", "left").select(
-        "node", "ends", F.coalesce("best.label", "label").alias("label"))
+    return (around.groupBy("node", "label").agg(
+                F.sum("weight").alias("weight"), F.max("ends").alias("ends"), F.max("total").alias("total"),
+                F.max(itself).alias("stays"), F.max(F.when(itself, F.col("before"))).alias("before"))
+            .groupBy("node").agg(F.max("ends").alias("ends"), F.max("before").alias("before"),
+                                 F.max(F.struct(gain.alias("gain"), stays, "label")).alias("best"))
+            .select("node", "ends", "best.label", "before"))
 
 
 def _connected_parts(nodes: DataFrame, links: DataFrame, workspace: Workspace, small: bool) -> DataFrame:

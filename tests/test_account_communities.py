@@ -61,6 +61,12 @@ def test_groups_are_connected_and_hubs_do_not_swallow_them(spark):
     assert by_hand(edges, {a: c for a, (c, _) in got.items()}) > 0.25
 
 
+def test_groups_that_swap_places_join_in_the_end(spark):
+    # Among so many pairs, some are still picked to move at the same time when hardly any account moves.
+    _, _, got = groups(spark, [(f"a{i:03d}", f"b{i:03d}") for i in range(600)])
+    assert got == {f"{side}{i:03d}": (f"a{i:03d}", 2) for i in range(600) for side in "ab"}
+
+
 def test_network_without_edges(spark):
     table, found, got = groups(spark, [("a", "a"), (None, "b")])
     assert got == {} and modularity(table, found).first().asDict() == {"modularity": None, "num_groups": 0, "num_edges": 0}
