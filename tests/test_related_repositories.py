@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 from compare import compare, data_dir, duck_frame, spark_frame
 
+from flowscope.operators import related
 from flowscope.operators.related import related_repositories
 from flowscope.plans import repositories, repositories_sql
 from flowscope.sources.stage import Workspace
@@ -36,6 +37,28 @@ def test_busy_logins_change_the_plan_only(spark, busy):
     assert len(got) == len(set(got)) and set(got) == all_pairs(rows, 4)
 
 
+@pytest.mark.parametrize("wide", [0, 1, 3])
+def test_wide_repositories_change_the_plan_only(spark, wide):
+    # Made-up contributions: repositories of one to eight people, some of whom are nearly everywhere.
+    draw = random.Random(wide)
+    rows = [(f"r{i:02d}", f"p{int(40 * draw.random() ** 3)}", 1) for i in range(60) for _ in range(draw.randint(1, 8))]
+    table = spark.createDataFrame(rows, "repository string, login string, contributions int")
+    got = [tuple(r) for r in related_repositories(table, Workspace(spark), 4, 5, wide).collect()]
+    assert len(got) == len(set(got)) and set(got) == all_pairs(rows, 4)
+
+
+def test_no_busy_login_pairs_all_its_repositories(spark, monkeypatch):
+    # Made-up contributions: 80 people, each with 20 repositories of their own and 2 shared with the next.
+    rows = [(f"r{p}-{i}", f"p{p}", 1) for p in range(80) for i in range(22)]
+    rows += [(f"r{p}-{i}", f"p{(p + 1) % 80}", 1) for p in range(80) for i in range(2)]
+    table = spark.createDataFrame(rows, "repository string, login string, contributions int")
+    made, pairs = [], related._direct_pairs
+    monkeypatch.setattr(related, "_direct_pairs", lambda members: made.append(pairs(members)) or made[0])
+    got = {tuple(r) for r in related_repositories(table, Workspace(spark), 4, 10).collect()}
+    assert got == all_pairs(rows, 4)
+    assert made[0].count() == 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_sql(spark, scale):
     folder = data_dir(scale)
